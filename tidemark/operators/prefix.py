@@ -35,6 +35,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 DEFAULT_MAX_HOT_KEYS = 100_000
+# Session setting that overrides the default chunk size for every job.
+ROWS_PER_CHUNK_CONF = "tidemark.prefix.rowsPerChunk"
+
+
+def rows_per_chunk_of(df: DataFrame, rows_per_chunk: int | None) -> int:
+    """The chunk size to use: the argument, else the session setting, else the default."""
+    if rows_per_chunk:
+        return rows_per_chunk
+    value = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
+    return int(value) if value else DEFAULT_ROWS_PER_CHUNK
 
 
 @dataclass(frozen=True)
@@ -55,8 +65,11 @@ class Running:
         return _MERGE[self.kind](col)
 
     def combine(self, inner: Column, prev: Column) -> Column:
-        if self.kind in ("count", "sum"):
+        if self.kind == "count":
             return F.coalesce(inner, F.lit(0)) + F.coalesce(prev, F.lit(0))
+        if self.kind == "sum":
+            total = F.coalesce(inner, F.lit(0)) + F.coalesce(prev, F.lit(0))
+            return F.when(inner.isNotNull() | prev.isNotNull(), total)
         if self.kind == "max":
             return F.greatest(inner, prev)
         return F.least(inner, prev)
@@ -101,7 +114,7 @@ def _key_columns(keys: list[str]) -> tuple[list[Column], list[str]]:
 
 
 def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  rows_per_chunk: int | None = None,
                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS):
     """Add null-safe key stand-ins, a ``_hot`` flag and a ``_chunk`` number.
 
@@ -111,6 +124,7 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
     get chunk 0. Returns the frame, the names of the key stand-in columns
     and the number of chunks.
     """
+    rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
     stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
@@ -138,7 +152,7 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 aggs: dict[str, Running], *, inclusive: bool = True,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                rows_per_chunk: int | None = None,
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Add one column per entry of ``aggs``: its value over the key's rows so far.
 

@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import exact_int_mean, exact_sum
-from tidemark.operators.prefix import (
-    DEFAULT_ROWS_PER_CHUNK, assign_chunks, count_of, prefix_scan,
-)
+from tidemark.operators.prefix import assign_chunks, count_of, prefix_scan
 
 
 def _c(x: Column | str) -> Column:
@@ -185,7 +183,7 @@ def window_traffic_summary(clicks: DataFrame, size_ms: int = 10_000) -> DataFram
 
 
 def session_user_count(clicks: DataFrame, gap_ms: int = 2_000,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = None) -> DataFrame:
     """Clicks per user session; a gap larger than ``gap_ms`` ends a session.
 
     Two-level plan that keeps a hot user from landing in one task: rows of

@@ -11,22 +11,27 @@ from tidemark.functions.render import render_event
 # interval this bounds file size and age (Spark closes files at every trigger).
 DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 
+# Marker for null fields in CSV tables, distinct from the empty string.
+NULL_MARK = "\\N"
+
 
 def write_csv_table(df: DataFrame, path: str, schema: str) -> None:
     """Write ``df`` as headerless comma-separated files with the declared ``schema``.
 
     Columns are cast to the schema first, so the files match the table
-    declaration; null is written as an empty field and an empty string as
-    ``""``, which read back as null and as the empty string.
+    declaration. Null is written as ``\\N`` and the empty string as ``""``, so
+    both read back unchanged with :func:`read_csv_table`.
     """
     cols = [c.strip().split(" ", 1) for c in schema.split(",")]
     out = df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
-    out.write.mode("errorifexists").option("header", "false").csv(path)
+    (out.write.mode("errorifexists").option("header", "false")
+     .option("nullValue", NULL_MARK).csv(path))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by :func:`write_csv_table` with its declared schema."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return (spark.read.schema(schema).option("header", "false")
+            .option("nullValue", NULL_MARK).csv(path))
 
 
 def rendered_clicks(clicks: DataFrame) -> DataFrame:
