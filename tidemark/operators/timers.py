@@ -44,9 +44,13 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
 
     Ticks are ``f + k * period`` (k >= 1) up to the horizon (default: the
     greatest ts_ms), where ``f`` is the ts_ms of the user's first click by seq.
-    Clicks are first counted per (user, first tick that includes them); ticks
-    are then generated per user (bounded by horizon / period) and the counts
-    summed cumulatively over them, so no user's raw clicks meet in one task.
+
+    Clicks are combined per (user, ts_ms), then per (user, first tick k that
+    includes them); a running sum over those few rows per user gives the
+    count at each k where it changes. Each such row then expands, without
+    any further shuffle, into the ticks until the next change. The large
+    output (users x ticks) is generated in place; only the small per-tick
+    table is shuffled, and a hot user brings at most one row per tick.
     """
     base = clicks.select("user_name", "seq", "ts_ms")
     if horizon_ms is None:
@@ -54,23 +58,25 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
     if horizon_ms is None:
         return clicks.sparkSession.createDataFrame([], "user_name string, tick_ms bigint, pv bigint")
     first = base.groupBy("user_name").agg(F.min_by("ts_ms", "seq").alias("_f"))
-    # Clicks are combined per (user, ts_ms) before meeting the per-user first
-    # time, so a hot user brings at most one row per distinct millisecond.
     per_ms = base.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per user on the right side; joined on the null-safe user key.
     per_tick = (per_ms.join(first, per_ms["user_name"].eqNullSafe(first["user_name"]))
                 .select(per_ms["user_name"], "ts_ms", "_n", "_f")
                 .withColumn("_k", F.greatest(F.lit(1).cast("bigint"), F.ceil(
                     (F.col("ts_ms") - F.col("_f")) / F.lit(period_ms)).cast("bigint")))
-                .groupBy("user_name", "_k").agg(F.sum("_n").alias("_n")))
-    n_ticks = F.floor((F.lit(horizon_ms) - F.col("_f")) / F.lit(period_ms)).cast("bigint")
-    ticks = (first.where(n_ticks >= 1)
-             .select("user_name", "_f", F.explode(F.sequence(F.lit(1).cast("bigint"), n_ticks)).alias("_k")))
-    joined = ticks.join(per_tick, (ticks["user_name"].eqNullSafe(per_tick["user_name"]))
-                        & (ticks["_k"] == per_tick["_k"]), "left").select(
-        ticks["user_name"], ticks["_f"], ticks["_k"], F.coalesce(per_tick["_n"], F.lit(0)).alias("_n"))
-    w = Window.partitionBy("user_name").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select("user_name", (F.col("_f") + F.col("_k") * F.lit(period_ms)).alias("tick_ms"),
-                         F.sum("_n").over(w).cast("bigint").alias("pv"))
+                .groupBy("user_name", "_f", "_k").agg(F.sum("_n").alias("_n")))
+    w = Window.partitionBy("user_name").orderBy("_k")
+    last_k = F.floor((F.lit(horizon_ms) - F.col("_f")) / F.lit(period_ms)).cast("bigint")
+    segments = (per_tick
+                .withColumn("_pv", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_next", F.lead("_k").over(w))
+                .withColumn("_last", F.least(F.coalesce(F.col("_next") - 1, last_k), last_k))
+                .where(F.col("_k") <= F.col("_last")))
+    ticks = segments.select("user_name", "_f", "_pv", F.explode(
+        F.sequence(F.col("_k"), F.col("_last"))).alias("_tick"))
+    return ticks.select("user_name",
+                        (F.col("_f") + F.col("_tick") * F.lit(period_ms)).alias("tick_ms"),
+                        F.col("_pv").cast("bigint").alias("pv"))
 
 
 def expiring_last_event(clicks: DataFrame, ttl: dt.timedelta = dt.timedelta(hours=1),

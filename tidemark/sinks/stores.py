@@ -99,30 +99,34 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 # --- batched delivery ------------------------------------------------------
 
 class FolderTarget:
-    """A delivery target that stores each received group as one JSON-lines file.
+    """A delivery target that appends received groups to a JSON-lines file.
 
-    Files are written under a temporary name and renamed when complete, so a
-    reader never sees a partial group. Re-sent groups add files; readers
-    drop repeats by ``seq``.
+    Each task (and each retry of it) writes its own file; every group is
+    written as complete lines tagged with a group id and flushed to the
+    file system before ``send`` returns, which is the moment of delivery.
+    Re-sent groups add lines; readers drop repeats by ``seq``.
     """
 
     def __init__(self, path: str) -> None:
         self.path = path
+        self._fh = None
 
     def open(self) -> "FolderTarget":
         os.makedirs(self.path, exist_ok=True)
+        self._fh = open(os.path.join(self.path, f"{uuid.uuid4().hex}.json"), "a", encoding="utf-8")
         return self
 
     def send(self, rows: list[dict]) -> None:
-        name = uuid.uuid4().hex
-        tmp = os.path.join(self.path, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for r in rows:
-                fh.write(json.dumps(r, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(self.path, f"{name}.json"))
+        group = uuid.uuid4().hex
+        self._fh.write("".join(json.dumps({**r, "group_id": group}, ensure_ascii=False) + "\n"
+                               for r in rows))
+        self._fh.flush()
+        os.fsync(self._fh.fileno())
 
     def close(self) -> None:
-        return None
+        if self._fh is not None:
+            self._fh.close()
+            self._fh = None
 
 
 def deliver_in_groups(df: DataFrame, target_factory: Callable, threshold: int = 10) -> None:
@@ -132,6 +136,11 @@ def deliver_in_groups(df: DataFrame, target_factory: Callable, threshold: int =
     waits for more rows to arrive.
     """
     cols = df.columns
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # A batch read from few files arrives in few partitions; spread the
+        # delivery over all cores.
+        df = df.repartition(cores)
 
     def per_task(rows):
         target = target_factory().open()
@@ -160,6 +169,10 @@ def stream_in_groups(stream: DataFrame, target_factory: Callable, checkpoint: st
 
 
 def read_folder_target(spark, path: str, schema: str) -> DataFrame:
-    """Rows a :class:`FolderTarget` received, one per distinct ``seq``."""
-    got = spark.read.schema(schema).json(path)
+    """Rows a :class:`FolderTarget` received, one per distinct ``seq``.
+
+    A line cut short by a crash is dropped; its group was not delivered and
+    is sent again after the restart.
+    """
+    got = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
     return got.dropDuplicates(["seq"])
