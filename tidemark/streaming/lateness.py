@@ -9,8 +9,12 @@ delay). A row is ``on_time`` while the watermark is before its window end,
 Every row is tagged exactly once; on-time and late rows update the count,
 too-late rows are written to a separate output.
 
-A key's state is dropped once the watermark passes its window end plus the
-lateness, so state is bounded by the windows still open for corrections.
+A key's state is dropped when it is next seen after the watermark passed
+its window end plus the lateness. On continuously triggered streams an idle
+timeout also revisits untouched keys, so state stays bounded by the windows
+still open for corrections. Bounded replays (``availableNow``) run without
+the timeout, because a processing-time timeout keeps scheduling empty
+micro-batches and the replay would never finish.
 """
 
 from __future__ import annotations
@@ -28,14 +32,15 @@ TAGGED_SCHEMA = ("seq long, user_name string, url string, ts_ms long, window_sta
                  "window_end_ms long, watermark_ms long, tag string, cnt long")
 
 
-def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int):
+def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int | None):
     def tag_rows(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
         url, start = key
         end = start + size_ms
         wm = state.getCurrentWatermarkMs()
+        closed = wm >= end + lateness_ms
         if state.hasTimedOut:
-            if wm >= end + lateness_ms + delay_ms:
+            if closed:
                 state.remove()
             else:
                 state.setTimeoutDuration(idle_ms)
@@ -55,8 +60,12 @@ def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int):
             if tag != "too_late":
                 count += 1
             counts.append(count)
-        state.update((count,))
-        state.setTimeoutDuration(idle_ms)
+        if closed:
+            state.remove()
+        else:
+            state.update((count,))
+            if idle_ms:
+                state.setTimeoutDuration(idle_ms)
         yield pd.DataFrame({
             "seq": rows["seq"].values, "user_name": rows["user_name"].values,
             "url": [url] * len(rows), "ts_ms": rows["ts_ms"].values,
@@ -66,15 +75,19 @@ def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int):
 
 
 def tag_late_rows(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000,
-                  lateness_ms: int = 60_000, idle_ms: int = 600_000) -> DataFrame:
-    """Tag each click of a stream and carry its window's corrected count."""
+                  lateness_ms: int = 60_000, idle_ms: int | None = 600_000) -> DataFrame:
+    """Tag each click of a stream and carry its window's corrected count.
+
+    ``idle_ms`` is the processing-time timeout that revisits idle keys to
+    drop closed windows; ``None`` turns it off (for bounded replays).
+    """
     timed = (clicks.select("seq", "user_name", "url", "ts_ms")
              .withColumn("et", F.timestamp_millis("ts_ms"))
              .withWatermark("et", f"{delay_ms} milliseconds")
              .withColumn("window_start_ms", tumble_start("ts_ms", size_ms)))
     return timed.groupBy("url", "window_start_ms").applyInPandasWithState(
         _tagger(size_ms, lateness_ms, delay_ms, idle_ms), TAGGED_SCHEMA, "cnt long", "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+        GroupStateTimeout.ProcessingTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout)
 
 
 def start_late_data_url_count(clicks: DataFrame, counts_path: str, late_path: str,
@@ -86,7 +99,8 @@ def start_late_data_url_count(clicks: DataFrame, counts_path: str, late_path: st
     batch overwrites its earlier attempt. The final count of a window is its
     largest emitted ``cnt``.
     """
-    tagged = tag_late_rows(clicks, size_ms, delay_ms, lateness_ms)
+    tagged = tag_late_rows(clicks, size_ms, delay_ms, lateness_ms,
+                           idle_ms=None if available_now else 600_000)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
