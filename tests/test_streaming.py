@@ -101,3 +101,61 @@ def test_late_rows_tagged_per_batch(spark):
     assert counts == {0: 4, 10000: 2, 70000: 2}
     late = [(r["seq"], r["watermark_ms"]) for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [(9, 70000)]
+
+
+def test_ingest_and_log_counts_stream(spark, data_root):
+    from tidemark.plans import text as ptext
+    from tidemark.sources.tables import click_log
+    from tidemark.sources.text import read_text, write_lines_by_file
+    from tidemark.streaming import ingest
+    data_dir = f"{data_root}/sf0.001"
+    src, out = scratch(), scratch()
+    write_lines_by_file(click_log(spark, data_dir), f"{src}/lines")
+    lines = read_text(spark, f"{src}/lines", streaming=True, schema="value string, file_name string",
+                      max_files_per_trigger=1)
+    run_to_end(ingest.start_click_log_ingest(lines, f"{out}/clicks", f"{out}/rejects",
+                                             f"{out}/ckpt", available_now=True))
+    got = spark.read.parquet(f"{out}/clicks").select("user_name", "url", "ts_ms", "file_name")
+    assert _rows(got) == _rows(ptext.click_log_ingest(spark, data_dir))
+    total = spark.read.parquet(f"{out}/rejects").count() + got.count()
+    assert total == click_log(spark, data_dir).count()
+
+
+def test_word_count_stream_final_counts(spark, data_root):
+    from tidemark.operators import wordcount
+    from tidemark.sources.tables import text_lines
+    from tidemark.streaming import ingest
+    lines = text_lines(spark, f"{data_root}/sf0.001")
+    src, out = scratch(), scratch()
+    write_slices(lines, src, "line_id", 4)
+    stream = read_slices(spark, src, lines.schema)
+    run_to_end(ingest.start_word_count(stream, f"{out}/data", f"{out}/ckpt", available_now=True))
+    got = ingest.latest_word_counts(spark, f"{out}/data")
+    assert _rows(got) == _rows(wordcount.batch_word_count(lines))
+
+
+def test_pattern_stream_picks_up_new_rules(spark):
+    from tidemark.streaming import patterns
+    src, out, rules_dir = scratch(), scratch(), scratch()
+    schema = "seq long, user_id string, action string, ts_ms long"
+    rule_schema = "rule_id long, action1 string, action2 string, valid_from_ms long"
+    spark.createDataFrame([(1, "login", "pay", 0)], rule_schema).write.parquet(f"{rules_dir}/r1")
+    spark.createDataFrame([(1, "Alice", "login", 1000), (2, "Alice", "pay", 2000),
+                           (3, "Bob", "login", 3000)], schema).coalesce(1).write.parquet(f"{src}/s1")
+
+    def run():
+        def rules():
+            return spark.read.option("recursiveFileLookup", "true").parquet(rules_dir)
+
+        q = patterns.start_pattern_match(read_slices(spark, src, schema), rules, f"{out}/m",
+                                         f"{out}/ckpt", available_now=True)
+        run_to_end(q)
+
+    run()
+    # A new rule arrives while the job runs, then Bob's next action.
+    spark.createDataFrame([(2, "login", "order", 2500)], rule_schema).write.parquet(f"{rules_dir}/r2")
+    spark.createDataFrame([(4, "Bob", "order", 4000)], schema).coalesce(1).write.parquet(f"{src}/s2")
+    run()
+    got = sorted((r["user_id"], r["rule_id"], r["prev_seq"], r["seq"])
+                 for r in spark.read.parquet(f"{out}/m").collect())
+    assert got == [("Alice", 1, 1, 2), ("Bob", 2, 3, 4)]
