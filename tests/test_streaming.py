@@ -159,3 +159,65 @@ def test_pattern_stream_picks_up_new_rules(spark):
     got = sorted((r["user_id"], r["rule_id"], r["prev_seq"], r["seq"])
                  for r in spark.read.parquet(f"{out}/m").collect())
     assert got == [("Alice", 1, 1, 2), ("Bob", 2, 3, 4)]
+
+
+def _feed(spark, rows, schema, path):
+    """Write rows as one file per row, in order, for one-row micro-batches."""
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], schema).coalesce(1).write.parquet(f"{path}/slice-{i:05d}")
+
+
+def test_stream_reconcile_payments(spark):
+    from tidemark.streaming import joins as sjoins
+    app_src, prov_src, out = scratch(), scratch(), scratch()
+    app_schema = "order_id string, origin string, ts_ms long"
+    prov_schema = "order_id string, origin string, status string, ts_ms long"
+    far = SENTINEL_TS
+    _feed(spark, [("order-1", "app", 1000), ("order-2", "app", 2000), ("order-3", "app", 3500),
+                  ("zz-end", "app", far)], app_schema, app_src)
+    _feed(spark, [("order-1", "x", "success", 3000), ("order-3", "x", "success", 4000),
+                  ("zz-end", "x", "success", far)], prov_schema, prov_src)
+    result = sjoins.reconcile_payments(read_slices(spark, app_src, app_schema),
+                                       read_slices(spark, prov_src, prov_schema), delay="1 second")
+    q = (result.writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = sorted((r["order_id"], r["outcome"]) for r in spark.read.parquet(f"{out}/d").collect()
+                 if r["order_id"] != "zz-end")
+    assert got == [("order-1", "matched"), ("order-2", "provider_missing"), ("order-3", "matched")]
+
+
+def test_stream_interval_join(spark):
+    from tidemark.streaming import joins as sjoins
+    o_src, c_src, out = scratch(), scratch(), scratch()
+    o_schema = "order_id string, user_name string, ts_ms long"
+    _feed(spark, [("o1", "Mary", 5000), ("o2", "Alice", 5000), ("o3", "Bob", 20000),
+                  ("o4", "Alice", 20000), ("o5", "Cary", 51000)], o_schema, o_src)
+    _feed(spark, [(1, "Bob", "./x", 2000), (2, "Alice", "./x", 3000), (3, "Alice", "./x", 3500),
+                  (4, "Bob", "./x", 2500), (5, "Alice", "./x", 36000), (6, "Bob", "./x", 30000),
+                  (7, "Bob", "./x", 23000), (8, "Bob", "./x", 33000)],
+          "seq long, user_name string, url string, ts_ms long", c_src)
+    joined = sjoins.interval_join(read_slices(spark, o_src, o_schema),
+                                  read_slices(spark, c_src, "seq long, user_name string, url string, ts_ms long"),
+                                  delay="1 minute")
+    q = (joined.writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = sorted((r["order_id"], r["click_ts_ms"]) for r in spark.read.parquet(f"{out}/d").collect())
+    assert got == [("o2", 3000), ("o2", 3500), ("o3", 23000), ("o3", 30000)]
+
+
+def test_stream_event_time_followups(spark):
+    from tidemark.streaming import timers as stimers
+    src, out = scratch(), scratch()
+    schema = "seq long, user_name string, url string, ts_ms long"
+    _feed(spark, [(1, "Mary", "./home", 1000), (2, "Alice", "./cart", 11000),
+                  (3, "Bob", "./cart", 11001), (4, "end", "./x", SENTINEL_TS)], schema, src)
+    q = (stimers.event_time_followup(read_slices(spark, src, schema), 10_000)
+         .writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    rows = spark.read.parquet(f"{out}/d").collect()
+    follow = sorted(r["at_ms"] for r in rows if r["kind"] == "followup")
+    assert follow == [11000, 21000, 21001]
+    assert sum(1 for r in rows if r["kind"] == "arrival") == 4
