@@ -221,3 +221,40 @@ def test_stream_event_time_followups(spark):
     follow = sorted(r["at_ms"] for r in rows if r["kind"] == "followup")
     assert follow == [11000, 21000, 21001]
     assert sum(1 for r in rows if r["kind"] == "arrival") == 4
+
+
+def test_stream_periodic_pv_equals_batch(spark, clicks):
+    from tidemark.operators import timers
+    from tidemark.streaming import timers as stimers
+    src, out = scratch(), scratch()
+    horizon = clicks.agg(F.max("ts_ms")).first()[0]
+    write_slices(clicks, src, "seq", 4)
+    # A row that moves the watermark exactly to the horizon at the end of the replay.
+    end = spark.createDataFrame([(2**62, "end-of-input", "./x", horizon + 3_600_000)], clicks.schema)
+    end.coalesce(1).write.parquet(f"{src}/slice-99999")
+    q = (stimers.periodic_pv(read_slices(spark, src, clicks.schema), 10_000, "1 hour")
+         .writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = spark.read.parquet(f"{out}/d").where(~F.col("user_name").eqNullSafe("end-of-input"))
+    want = timers.periodic_pv(clicks, 10_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_expiring_last_event(spark, data_root):
+    from tidemark.operators import timers
+    from tidemark.streaming import expiry
+    table = click_events(spark, f"{data_root}/sf0.001")
+    src, out = scratch(), scratch()
+    write_slices(table, src, "seq", 4)
+    q = (expiry.last_event_changes(read_slices(spark, src, table.schema), 3_600_000)
+         .writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = expiry.current_entries(spark.read.parquet(f"{out}/d"))
+    want = timers.expiring_last_event(table)
+    got_users = {r["user_name"] for r in got.collect()}
+    want_rows = {r["user_name"]: r["seq"] for r in want.collect()}
+    # Entries idle for more than the ttl are deleted; the live ones are the batch result.
+    assert got_users == set(want_rows)
+    assert {r["user_name"]: r["seq"] for r in got.collect()} == want_rows

@@ -47,3 +47,58 @@ def event_time_followup(clicks: DataFrame, delay_ms: int = 10_000,
     follow = due.groupBy("user_name", "at_ms").applyInPandasWithState(
         _fire, FOLLOWUP_SCHEMA, "pending boolean", "append", GroupStateTimeout.EventTimeTimeout)
     return arrivals.unionByName(follow)
+
+
+PERIODIC_SCHEMA = "user_name string, tick_ms long, pv long"
+PERIODIC_STATE = "first_ms long, next_k long, base long, pending string"
+
+
+def _periodic(period_ms: int):
+    def report(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        import json
+        if state.exists:
+            first_ms, next_k, base, pending = state.get
+            pending = {int(k): v for k, v in json.loads(pending).items()}
+        else:
+            first_ms = None
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+            if first_ms is None:
+                first_ms, next_k, base, pending = int(rows["ts_ms"].iloc[0]), 1, 0, {}
+            for ts in rows["ts_ms"]:
+                # The first tick that includes this click.
+                k = max(1, -((first_ms - int(ts)) // period_ms))
+                if k < next_k:
+                    base += 1
+                else:
+                    pending[k] = pending.get(k, 0) + 1
+        wm = state.getCurrentWatermarkMs()
+        ticks, counts = [], []
+        while first_ms + next_k * period_ms <= wm:
+            base += pending.pop(next_k, 0)
+            ticks.append(first_ms + next_k * period_ms)
+            counts.append(base)
+            next_k += 1
+        state.update((first_ms, next_k, base, json.dumps(pending)))
+        state.setTimeoutTimestamp(first_ms + next_k * period_ms)
+        if ticks:
+            yield pd.DataFrame({"user_name": [key[0]] * len(ticks), "tick_ms": ticks, "pv": counts})
+    return report
+
+
+def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, watermark_delay: str = "1 minute") -> DataFrame:
+    """Per user, cumulative page views every ``period_ms`` of event time from its first click.
+
+    One repeating event-time timer per user; each firing emits every tick
+    the watermark has passed, so an idle user keeps reporting while other
+    traffic moves event time on. State per user holds the first time, the
+    next tick and click counts folded by the tick that first includes them,
+    so it is bounded by the ticks ahead of the watermark, not by clicks.
+    """
+    timed = (clicks.select("seq", "user_name", "ts_ms")
+             .withColumn("et", F.timestamp_millis("ts_ms"))
+             .withWatermark("et", watermark_delay))
+    return timed.groupBy("user_name").applyInPandasWithState(
+        _periodic(period_ms), PERIODIC_SCHEMA, PERIODIC_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
