@@ -104,3 +104,9 @@ SELECT a.seq, a.prev_seq, a.user_id, r.rule_id, r.action1, r.action2
 FROM a JOIN r ON a.ts_ms >= r.valid_from_ms AND (r.valid_to IS NULL OR a.ts_ms < r.valid_to)
 WHERE a.prev_seq IS NOT NULL AND a.prev_action = r.action1 AND a.action = r.action2
 """
+
+
+def reconcile_payments_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments replayed through the per-order reconciliation state machine."""
+    from tidemark.operators.reconcile import reconcile_payments_stateful as run
+    return run(app_payments(spark, data_dir), provider_payments(spark, data_dir), 5_000, 0)

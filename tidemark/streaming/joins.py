@@ -9,6 +9,7 @@ event time, and waiting rows survive restarts in the checkpoint.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,46 @@ def reconcile_payments(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5
                .otherwise(F.lit("app_missing")))
     return j.select(F.coalesce("a_id", "p_id").alias("order_id"), outcome.alias("outcome"),
                     "app_ts_ms", "provider_ts_ms")
+
+
+def _reconcile_stream(app_wait_ms: int, provider_wait_ms: int):
+    from tidemark.operators.reconcile import OrderState, ordered, RESULT_COLUMNS
+
+    def run(key, batches, state):
+        order_id = key[0]
+        st = OrderState.from_json(state.get[0]) if state.exists else OrderState()
+        out: list = []
+        wm = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            events = pd.concat(list(batches), ignore_index=True)
+            for e in ordered(events).itertuples(index=False):
+                st.on_event(e.side, int(e.ts_ms), None if pd.isna(e.status) else e.status,
+                            out, order_id, app_wait_ms, provider_wait_ms)
+        st.fire(wm, out, order_id, inclusive=True)
+        if st.app is None and st.provider is None and not st.timers:
+            state.remove()
+        else:
+            state.update((st.to_json(),))
+            if st.timers:
+                state.setTimeoutTimestamp(st.timers[0])
+        if out:
+            yield pd.DataFrame(out, columns=RESULT_COLUMNS).astype(
+                {"app_ts_ms": "Int64", "provider_ts_ms": "Int64", "at_ms": "int64"})
+    return run
+
+
+def reconcile_payments_stateful(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5_000,
+                                provider_wait_ms: int = 0, delay: str = "0 seconds") -> DataFrame:
+    """The per-order reconciliation state machine on two live feeds.
+
+    State per order holds the waiting records and pending timers; timers
+    fire as the watermark passes them. Rows behind the watermark are not
+    delivered to the state machine (Spark drops them for event-time timers).
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from tidemark.operators.reconcile import RESULT_SCHEMA, tagged_events
+    events = (tagged_events(app, provider).withColumn("et", F.timestamp_millis("ts_ms"))
+              .withWatermark("et", delay))
+    return events.groupBy("order_id").applyInPandasWithState(
+        _reconcile_stream(app_wait_ms, provider_wait_ms), RESULT_SCHEMA, "state string",
+        "append", GroupStateTimeout.EventTimeTimeout)
