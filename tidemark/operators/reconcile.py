@@ -12,9 +12,9 @@ provider record). Timers are not cancelled by a match, so a timer set by an
 earlier record can report a later, overwriting record before its own wait
 ends.
 
-Each order is an independent group of a handful of records, so the state
-machine runs per group (``applyInPandas``) with no skew: order ids are
-nearly unique. The same core drives the streaming form with keyed state
+Each order is an independent group of a handful of records, so there is no
+skew: order ids are nearly unique. The batch form sorts each partition by
+order and time and runs the state machine in one pass per partition. The same core drives the streaming form with keyed state
 and event-time timers (:mod:`tidemark.streaming.joins`).
 """
 
@@ -90,22 +90,50 @@ def ordered(events: pd.DataFrame) -> pd.DataFrame:
     return events.assign(_r=rank).sort_values(["ts_ms", "_r"], kind="stable")
 
 
-def reconcile_group(app_wait_ms: int, provider_wait_ms: int):
-    def run(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
-        order_id = key[0]
-        state, out = OrderState(), []
-        for e in ordered(events).itertuples(index=False):
-            state.on_event(e.side, int(e.ts_ms), None if pd.isna(e.status) else e.status,
-                           out, order_id, app_wait_ms, provider_wait_ms)
-        # End of input: every pending timer fires.
-        state.fire(2**62, out, order_id, inclusive=True)
-        return pd.DataFrame(out, columns=RESULT_COLUMNS).astype(
-            {"app_ts_ms": "Int64", "provider_ts_ms": "Int64", "at_ms": "int64"})
+def _replay_partition(app_wait_ms: int, provider_wait_ms: int):
+    """Run the state machine over a partition sorted by (order_id, ts_ms, side)."""
+
+    def run(batches):
+        current, state, out = None, None, []
+        for batch in batches:
+            for order_id, side, ts, status in zip(batch["order_id"], batch["side"],
+                                                  batch["ts_ms"], batch["status"]):
+                if order_id != current:
+                    if state is not None:
+                        # End of the order's input: every pending timer fires.
+                        state.fire(2**62, out, current, inclusive=True)
+                    current, state = order_id, OrderState()
+                state.on_event(side, int(ts), None if pd.isna(status) else status,
+                               out, order_id, app_wait_ms, provider_wait_ms)
+            if out:
+                yield _frame(out)
+                out = []
+        if state is not None:
+            state.fire(2**62, out, current, inclusive=True)
+        if out:
+            yield _frame(out)
+
     return run
 
 
+def _frame(rows: list) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=RESULT_COLUMNS).astype(
+        {"app_ts_ms": "Int64", "provider_ts_ms": "Int64", "at_ms": "int64"})
+
+
 def reconcile_payments_stateful(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5_000,
                                 provider_wait_ms: int = 0) -> DataFrame:
-    """Replay both feeds through the per-order state machine (batch form)."""
-    return (tagged_events(app, provider).groupBy("order_id")
-            .applyInPandas(reconcile_group(app_wait_ms, provider_wait_ms), RESULT_SCHEMA))
+    """Replay both feeds through the per-order state machine (batch form).
+
+    Events are hash-partitioned by order id and sorted by (order id, time,
+    side) inside each partition; one Arrow-batched pass per partition then
+    runs the state machine order by order, so Python is entered once per
+    batch of rows, not once per order.
+    """
+    events = tagged_events(app, provider).withColumn(
+        "_side_rank", F.when(F.col("side") == "app", 0).otherwise(1))
+    n = app.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return (events.repartition(int(n), "order_id")
+            .sortWithinPartitions("order_id", "ts_ms", "_side_rank")
+            .select("order_id", "side", "ts_ms", "status")
+            .mapInPandas(_replay_partition(app_wait_ms, provider_wait_ms), RESULT_SCHEMA))
