@@ -258,3 +258,37 @@ def test_stream_expiring_last_event(spark, data_root):
     # Entries idle for more than the ttl are deleted; the live ones are the batch result.
     assert got_users == set(want_rows)
     assert {r["user_name"]: r["seq"] for r in got.collect()} == want_rows
+
+
+def _replay(spark, clicks, build):
+    src, out = scratch(), scratch()
+    _with_sentinel(spark, clicks, src, 4)
+    q = (build(read_slices(spark, src, clicks.schema)).writeStream.outputMode("append")
+         .format("parquet").option("path", f"{out}/d").option("checkpointLocation", f"{out}/c")
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return spark.read.parquet(f"{out}/d")
+
+
+def test_stream_window_family_equals_batch(spark, clicks):
+    got = _replay(spark, clicks, lambda s: swindows.windowed_counts(s, ["user_name"], 10_000, 5_000, "1 hour"))
+    got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = windows.sliding_user_count(clicks, 10_000, 5_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+    got = _replay(spark, clicks, lambda s: swindows.session_counts(s, 2_000, "1 hour"))
+    got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = windows.session_user_count(clicks, 2_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+    got = _replay(spark, clicks, lambda s: swindows.window_avg_timestamp(s, 10_000, "1 hour"))
+    got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = windows.window_avg_timestamp(clicks, 10_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_distinct_visitors_equals_batch(spark, clicks):
+    got = _replay(spark, clicks, lambda s: swindows.window_uv(s, 10_000, 2_000, "1 hour"))
+    got = got.where(F.col("window_start_ms") < SENTINEL_TS - 20_000)
+    want = windows.sliding_pv_per_uv(clicks, 10_000, 2_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)

@@ -4,7 +4,6 @@ routing, SQL views, per-user counts, user-defined functions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import running, transforms, udfs
 from tidemark.sources.tables import click_events, user_actions

@@ -61,3 +61,61 @@ def start_sliding_top_urls(clicks: DataFrame, path: str, checkpoint: str, size_m
               .option("checkpointLocation", checkpoint).foreachBatch(rank_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def windowed_counts(clicks: DataFrame, keys: list[str], size_ms: int = 10_000,
+                    slide_ms: int | None = None, delay: str = "2 seconds") -> DataFrame:
+    """Rows per (keys, tumbling or sliding window), emitted once per closed window."""
+    timed = with_event_time(clicks, delay)
+    win = (F.window("et", f"{size_ms} milliseconds", f"{slide_ms} milliseconds") if slide_ms
+           else F.window("et", f"{size_ms} milliseconds"))
+    counts = timed.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(*keys, *_bounds(), "cnt")
+
+
+def window_avg_timestamp(clicks: DataFrame, size_ms: int = 10_000,
+                         delay: str = "2 seconds") -> DataFrame:
+    """Exact integer mean ts_ms and count per (user, tumbling window) on a stream."""
+    from tidemark.functions.numeric import exact_int_mean, exact_sum
+    timed = with_event_time(clicks, delay)
+    agg = timed.groupBy(F.window("et", f"{size_ms} milliseconds").alias("window"), "user_name").agg(
+        exact_sum("ts_ms").alias("_s"), F.count(F.lit(1)).alias("cnt"))
+    return agg.select("user_name", *_bounds(), exact_int_mean(F.col("_s"), F.col("cnt"))
+                      .alias("avg_ts_ms"), "cnt")
+
+
+def session_counts(clicks: DataFrame, gap_ms: int = 2_000, delay: str = "2 seconds") -> DataFrame:
+    """Clicks per user session (``gap_ms`` of inactivity ends one), per closed session.
+
+    Spark's session window ends at the last click plus the gap, as the batch
+    form does; clicks exactly one gap apart share a session.
+    """
+    timed = with_event_time(clicks, delay)
+    # Spark merges sessions whose gap is strictly less than the gap; one extra
+    # millisecond makes clicks exactly one gap apart join, as in batch.
+    sessions = timed.groupBy(F.session_window("et", f"{gap_ms + 1} milliseconds").alias("s"),
+                             "user_name").agg(F.count(F.lit(1)).alias("cnt"),
+                                              F.min("ts_ms").alias("session_start_ms"),
+                                              F.max("ts_ms").alias("_last"))
+    return sessions.select("user_name", "session_start_ms",
+                           (F.col("_last") + F.lit(gap_ms)).alias("session_end_ms"), "cnt")
+
+
+def window_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
+              delay: str = "2 seconds") -> DataFrame:
+    """Page views and exact distinct users per closed window, in two chained aggregates.
+
+    Distinct aggregates are not supported on streams; counting per (window,
+    user) first and then per window is, and keeps the result exact.
+    """
+    timed = with_event_time(clicks, delay)
+    win = (F.window("et", f"{size_ms} milliseconds", f"{slide_ms} milliseconds") if slide_ms
+           else F.window("et", f"{size_ms} milliseconds"))
+    per_user = timed.groupBy(win.alias("window"), "user_name").agg(F.count(F.lit(1)).alias("_n"))
+    # The first level's window column carries the event time into the second level.
+    per_window = per_user.groupBy("window").agg(F.sum("_n").alias("pv"),
+                                                F.count("user_name").alias("uv"))
+    return per_window.select(*_bounds(), "pv", "uv",
+                             F.try_divide(F.col("pv").cast("double"),
+                                          F.nullif(F.col("uv"), F.lit(0)).cast("double"))
+                             .alias("pv_per_uv"))
