@@ -77,6 +77,11 @@ def test_running_profile_stream_survives_restart(spark, clicks):
         _rows(want_profile)
     want_nth = running.every_nth_average(clicks, 5)
     assert _rows(srunning.every_nth_average(profile, 5).select(*want_nth.columns)) == _rows(want_nth)
+    for batch_fn, stream_fn in [(running.running_max, srunning.running_max),
+                                (running.running_max_by, srunning.running_max_by),
+                                (running.running_user_count, srunning.running_user_count)]:
+        want = batch_fn(clicks)
+        assert _rows(stream_fn(profile).select(*want.columns)) == _rows(want)
     want_log = running.count_changelog(clicks)
     assert _rows(srunning.count_changelog(profile).select(*want_log.columns)) == _rows(want_log)
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 PROFILE_SCHEMA = ("seq long, user_name string, url string, ts_ms long, cnt long, url_cnt long, "
-                  "first_url string, avg_ts_ms long")
-STATE_SCHEMA = "cnt long, url_cnt long, ts_sum string, first_url string"
+                  "first_url string, avg_ts_ms long, max_ts_ms long, best_seq long, "
+                  "best_url string, best_ts_ms long")
+STATE_SCHEMA = ("cnt long, url_cnt long, ts_sum string, first_url string, best_seq long, "
+                "best_url string, best_ts_ms long")
 
 
 def _trunc_div(total: int, n: int) -> int:
@@ -33,16 +35,25 @@ def _update_profile(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
     if state.exists:
-        cnt, url_cnt, ts_sum, first_url = state.get
+        cnt, url_cnt, ts_sum, first_url, best_seq, best_url, best_ts = state.get
         ts_sum = int(ts_sum)
+        best = (best_ts, -best_seq, best_url)
     else:
         cnt, url_cnt, ts_sum = 0, 0, 0
         first_url = rows["url"].iloc[0]
         first_url = None if pd.isna(first_url) else first_url
+        best = None
     n = len(rows)
     counts = [cnt + i for i in range(1, n + 1)]
     url_counts = list(accumulate((0 if pd.isna(u) else 1 for u in rows["url"]), initial=url_cnt))[1:]
     sums = list(accumulate((int(t) for t in rows["ts_ms"]), initial=ts_sum))[1:]
+    # The click with the greatest ts_ms so far; the earlier arrival wins ties.
+    bests = []
+    for seq, url, ts in zip(rows["seq"], rows["url"], rows["ts_ms"]):
+        here = (int(ts), -int(seq), None if pd.isna(url) else url)
+        if best is None or here[:2] > best[:2]:
+            best = here
+        bests.append(best)
     out = pd.DataFrame({
         "seq": rows["seq"].astype("int64").values,
         "user_name": [key[0]] * n,
@@ -52,8 +63,12 @@ def _update_profile(key: tuple, batches: Iterator[pd.DataFrame],
         "url_cnt": url_counts,
         "first_url": [first_url] * n,
         "avg_ts_ms": [_trunc_div(s, c) for s, c in zip(sums, counts)],
+        "max_ts_ms": [b[0] for b in bests],
+        "best_seq": [-b[1] for b in bests],
+        "best_url": [b[2] for b in bests],
+        "best_ts_ms": [b[0] for b in bests],
     })
-    state.update((counts[-1], url_counts[-1], str(sums[-1]), first_url))
+    state.update((counts[-1], url_counts[-1], str(sums[-1]), first_url, -best[1], best[2], best[0]))
     yield out
 
 
@@ -82,6 +97,15 @@ def running_user_count(profile: DataFrame) -> DataFrame:
     return profile.select("seq", "user_name", "cnt")
 
 
+def running_max(profile: DataFrame) -> DataFrame:
+    return profile.select("seq", "user_name", F.col("first_url").alias("url"), "max_ts_ms")
+
+
+def running_max_by(profile: DataFrame) -> DataFrame:
+    return profile.select("seq", "user_name", "best_seq", F.col("best_url").alias("url"),
+                          F.col("best_ts_ms").alias("ts_ms"))
+
+
 def count_changelog(profile: DataFrame) -> DataFrame:
     """``+I`` / ``-U`` / ``+U`` rows of the per-user URL count, from the profile stream."""
     named = profile.where(F.col("user_name").isNotNull())
