@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import time
 import uuid
 from collections import Counter
 
@@ -24,25 +25,29 @@ class RecordingClient:
         os.makedirs(path, exist_ok=True)
         self.fh = open(os.path.join(path, uuid.uuid4().hex), "w", encoding="utf-8")
 
+    def _log(self, *call):
+        self.fh.write(json.dumps([time.time_ns(), *call]) + "\n")
+
     def hset(self, name, key, value):
-        self.fh.write(json.dumps(["hset", name, key, value]) + "\n")
+        self._log("hset", name, key, value)
 
     def hdel(self, name, key):
-        self.fh.write(json.dumps(["hdel", name, key]) + "\n")
+        self._log("hdel", name, key)
 
     def bulk(self, index, docs):
-        self.fh.write(json.dumps(["bulk", index, docs]) + "\n")
+        self._log("bulk", index, docs)
 
     def close(self):
         self.fh.close()
 
 
 def calls(path):
+    """All recorded calls in the order they were made."""
     out = []
     for name in glob.glob(os.path.join(path, "*")):
         with open(name, encoding="utf-8") as fh:
             out += [json.loads(line) for line in fh]
-    return out
+    return [c[1:] for c in sorted(out, key=lambda c: c[0])]
 
 
 def clicks(spark):

@@ -297,3 +297,45 @@ def test_stream_distinct_visitors_equals_batch(spark, clicks):
     got = got.where(F.col("window_start_ms") < SENTINEL_TS - 20_000)
     want = windows.sliding_pv_per_uv(clicks, 10_000, 2_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_history_join_and_exports(spark, data_root):
+    from tests.test_sinks import RecordingClient, calls
+    from tidemark.operators import joins
+    from tidemark.sinks import files, stores
+    from tidemark.sources.tables import app_payments, provider_payments
+    from tidemark.streaming import joins as sjoins
+    data_dir = f"{data_root}/sf0.001"
+    app, prov = app_payments(spark, data_dir), provider_payments(spark, data_dir)
+    a_src, p_src, out = scratch(), scratch(), scratch()
+    write_slices(app, a_src, "ts_ms", 3)
+    write_slices(prov, p_src, "ts_ms", 3)
+    joined = sjoins.history_join(read_slices(spark, a_src, app.schema),
+                                 read_slices(spark, p_src, prov.schema))
+    q = (joined.writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    want = joins.history_join(app, prov)
+    assert _rows(spark.read.parquet(f"{out}/d").select(*want.columns)) == _rows(want)
+
+    table = click_events(spark, data_dir)
+    c_src, rec = scratch(), scratch()
+    write_slices(table, c_src, "seq", 3)
+    run_to_end(stores.start_hash_export(read_slices(spark, c_src, table.schema),
+                                        lambda: RecordingClient(rec), f"{out}/hc", available_now=True))
+    state = {}
+    for op in calls(rec):
+        if op[0] == "hset":
+            state[op[2]] = op[3]
+        else:
+            state.pop(op[2], None)
+    want = {r["user_name"]: r["url"] for r in stores.latest_url_per_user(table).collect()
+            if r["url"] is not None}
+    assert state == want
+
+    run_to_end(files.stream_csv_table(read_slices(spark, c_src, table.schema).where(
+        F.col("user_name") == "kiosk-lobby-3").select("url", "user_name"), f"{out}/csv",
+        f"{out}/cc", "url string, user_name string", available_now=True))
+    back = files.read_csv_table(spark, f"{out}/csv", "url string, user_name string")
+    want_rows = table.where(F.col("user_name") == "kiosk-lobby-3").select("url", "user_name")
+    assert _rows(back) == _rows(want_rows)

@@ -68,3 +68,15 @@ def stream_text_parts(lines: DataFrame, path: str, checkpoint: str,
 def read_text_parts(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the finished part files under ``path``."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+def stream_csv_table(df: DataFrame, path: str, checkpoint: str, schema: str,
+                     available_now: bool = False):
+    """Append a stream to a declared CSV table (same encoding as :func:`write_csv_table`)."""
+    cols = [c.strip().split(" ", 1) for c in schema.split(",")]
+    out = df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
+    writer = (out.writeStream.format("csv").option("path", path)
+              .option("checkpointLocation", checkpoint).option("header", "false")
+              .option("nullValue", NULL_MARK))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -176,3 +176,30 @@ def read_folder_target(spark, path: str, schema: str) -> DataFrame:
     """
     got = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
     return got.dropDuplicates(["seq"])
+
+
+def start_hash_export(stream: DataFrame, client_factory: Callable, checkpoint: str,
+                      hash_name: str = "clicks", available_now: bool = False,
+                      interval: str = "10 seconds"):
+    """Keep the store hash up to date from a click stream.
+
+    Each micro-batch writes every user's last-arrived URL of that batch;
+    later batches overwrite earlier values, so the hash ends with each
+    user's last-arrived URL. A replayed batch writes the same values again.
+    """
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _id: write_hash(latest_url_per_user(batch),
+                                                          client_factory, hash_name)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def start_index_export(stream: DataFrame, client_factory: Callable, checkpoint: str,
+                       index: str = "clicks", available_now: bool = False,
+                       interval: str = "10 seconds"):
+    """Index the documents of a click stream in bulk requests, keyed by seq."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _id: index_documents(click_documents(batch),
+                                                               client_factory, index)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

@@ -101,3 +101,17 @@ def reconcile_payments_stateful(app: DataFrame, provider: DataFrame, app_wait_ms
     return events.groupBy("order_id").applyInPandasWithState(
         _reconcile_stream(app_wait_ms, provider_wait_ms), RESULT_SCHEMA, "state string",
         "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def history_join(app: DataFrame, provider: DataFrame) -> DataFrame:
+    """Every app record with every provider record of the same order, over all history.
+
+    No time bound applies, so both sides stay in state without expiry, as
+    the job requires; state grows with the number of payment records.
+    """
+    a = app.select("order_id", F.col("ts_ms").alias("app_ts_ms"))
+    p = provider.select(F.col("order_id").alias("p_order_id"),
+                        F.col("status").alias("provider_status"),
+                        F.col("ts_ms").alias("provider_ts_ms"))
+    return a.join(p, a["order_id"] == p["p_order_id"], "inner").select(
+        "order_id", "app_ts_ms", "provider_status", "provider_ts_ms")
