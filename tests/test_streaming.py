@@ -339,3 +339,42 @@ def test_stream_history_join_and_exports(spark, data_root):
     back = files.read_csv_table(spark, f"{out}/csv", "url string, user_name string")
     want_rows = table.where(F.col("user_name") == "kiosk-lobby-3").select("url", "user_name")
     assert _rows(back) == _rows(want_rows)
+
+
+def test_stream_union_and_top_users(spark, data_root, clicks):
+    from tidemark.operators import transforms
+    from tidemark.plans import text as ptext
+    from tidemark.sources.tables import click_log
+    from tidemark.streaming import ranking as sranking
+    from tidemark.streaming import union as sunion
+    from tidemark.sources import click_log as click_log_mod
+    data_dir = f"{data_root}/sf0.001"
+    logs = click_log(spark, data_dir)
+    l_src, c_src, out = scratch(), scratch(), scratch()
+    # Two micro-batches per input: the second batch runs under the watermark
+    # that the first one set.
+    log_halves = [logs.where(F.pmod(F.xxhash64("line"), F.lit(2)) == i) for i in (0, 1)]
+    mid = clicks.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    click_halves = [clicks.where(F.col("seq") <= mid), clicks.where(F.col("seq") > mid)]
+    for i in (0, 1):
+        log_halves[i].coalesce(1).write.parquet(f"{l_src}/slice-{i:05d}")
+        click_halves[i].coalesce(1).write.parquet(f"{c_src}/slice-{i:05d}")
+    merged = sunion.union_streams(read_slices(spark, l_src, logs.schema),
+                                  read_slices(spark, c_src, clicks.schema))
+    q = (merged.writeStream.format("parquet").option("path", f"{out}/u")
+         .option("checkpointLocation", f"{out}/uc").trigger(availableNow=True).start())
+    run_to_end(q)
+    want = ptext.union_streams(spark, data_dir)
+    assert _rows(spark.read.parquet(f"{out}/u").select(*want.columns)) == _rows(want)
+    first_logs, _ = click_log_mod.split_parsed(click_log_mod.parse_click_lines(log_halves[0]), [])
+    expected = transforms.merged_watermark(first_logs, click_halves[0]).first()["watermark_ms"]
+    # Spark's watermark is max - delay; the reported form subtracts one more millisecond.
+    assert sunion.reported_watermark_ms(q) - 1 == expected
+
+    q = sranking.start_top_users(read_slices(spark, c_src, clicks.schema), f"{out}/t",
+                                 f"{out}/tc", 2, available_now=True)
+    run_to_end(q)
+    got = spark.read.parquet(f"{out}/t")
+    last = got.agg(F.max("batch")).first()[0]
+    want = ranking.top_users(clicks, 2)
+    assert _rows(got.where(F.col("batch") == last).select(*want.columns)) == _rows(want)

@@ -24,6 +24,11 @@ def top_users(clicks: DataFrame, n: int = 2) -> DataFrame:
     Ties go to the smaller user name by code points; the null user sorts last.
     """
     counts = clicks.groupBy("user_name").agg(F.count("url").alias("cnt"))
+    return rank_user_counts(counts, n)
+
+
+def rank_user_counts(counts: DataFrame, n: int = 2) -> DataFrame:
+    """The first ``n`` rows of a (user_name, cnt) table by count, numbered 1..n."""
     top = counts.orderBy(F.desc("cnt"), F.asc_nulls_last("user_name")).limit(n)
     # At most n rows remain, so one ordered window over them is cheap.
     w = Window.orderBy(F.desc("cnt"), F.asc_nulls_last("user_name"))
