@@ -22,7 +22,7 @@ def render_millis(ts_ms: Column | str) -> Column:
     ts_ms = _c(ts_ms)
     seconds = F.date_format(F.timestamp_millis(ts_ms), "yyyy-MM-dd HH:mm:ss")
     frac = F.lpad(F.pmod(ts_ms, F.lit(1000)).cast("string"), 3, "0")
-    frac = F.regexp_replace(frac, "0+$", "")
+    frac = F.regexp_replace(frac, "0+\\z", "")
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)
     return F.concat(seconds, F.lit("."), frac)
 

@@ -33,7 +33,8 @@ def java_split(s: Column | str, sep: str) -> Column:
     """
     s = F.col(s) if isinstance(s, str) else s
     quoted = _java_regex_literal(sep)
-    stripped = F.regexp_replace(s, "(" + quoted + ")+$", "")
+    # \z is the absolute end; $ would also match before a final line break.
+    stripped = F.regexp_replace(s, "(" + quoted + ")+\\z", "")
     return (F.when(s == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))
@@ -46,7 +47,7 @@ def trim_control(s: Column | str) -> Column:
     control characters.
     """
     s = F.col(s) if isinstance(s, str) else s
-    return F.regexp_replace(s, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(s, "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def utf16_length(s: Column | str) -> Column:

@@ -32,8 +32,8 @@ def user_hash(spark: SparkSession, clicks: DataFrame, name: str = "jvm_string_ha
 SPLIT_URL_SQL_BODY = (
     "SELECT pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) DIV 2 AS INT) AS length "
     "FROM (SELECT posexplode(CASE WHEN u = '' THEN array('') "
-    "WHEN regexp_replace(u, '[?]+$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-    "ELSE split(regexp_replace(u, '[?]+$', ''), '[?]', -1) END) AS (pos, word))"
+    "WHEN regexp_replace(u, '[?]+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+    "ELSE split(regexp_replace(u, '[?]+\\\\z', ''), '[?]', -1) END) AS (pos, word))"
 )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.strings import trim_control
 
 CLICK_SCHEMA = "user_name string, url string, ts_ms bigint"
-_INTEGER = "^[+-]?[0-9]+$"
+_INTEGER = "\\A[+-]?[0-9]+\\z"
 
 
 def _field(parts: Column, i: int) -> Column:
