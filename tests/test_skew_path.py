@@ -46,3 +46,18 @@ def test_rebalance_is_even_with_chunks(spark, data_root, small_chunks):
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
     assert all(r["p"] == r["part"] for r in df.select(
         F.spark_partition_id().alias("p"), "part").distinct().collect())
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_results_do_not_depend_on_partition_count(spark, data_root, small_chunks, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        data_dir = f"{data_root}/sf0.001"
+        con = duck(data_dir)
+        for module, job in [(running, "most_active_user"), (lateness, "late_data_url_count"),
+                            (windows, "session_user_count"), (text, "streaming_word_count")]:
+            df = getattr(module, job)(spark, data_dir)
+            assert_same(df, con, getattr(module, f"{job.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
