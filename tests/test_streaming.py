@@ -378,3 +378,36 @@ def test_stream_union_and_top_users(spark, data_root, clicks):
     last = got.agg(F.max("batch")).first()[0]
     want = ranking.top_users(clicks, 2)
     assert _rows(got.where(F.col("batch") == last).select(*want.columns)) == _rows(want)
+
+
+def test_stream_count_window_leader_and_fragments(spark, clicks):
+    from tidemark.operators import lateness
+    from tidemark.streaming import lateness as slateness
+    src, out = scratch(), scratch()
+    write_slices(clicks, src, "seq", 3)
+    profile = srunning.running_profile(read_slices(spark, src, clicks.schema))
+    q = (profile.writeStream.format("parquet").option("path", f"{out}/p")
+         .option("checkpointLocation", f"{out}/pc").trigger(availableNow=True).start())
+    run_to_end(q)
+    want = windows.count_window(clicks, 10, 2)
+    got = srunning.count_window(spark.read.parquet(f"{out}/p"), 10, 2)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+    run_to_end(srunning.start_most_active_user(read_slices(spark, src, clicks.schema), f"{out}/m",
+                                               f"{out}/mc", available_now=True))
+    leaders = spark.read.parquet(f"{out}/m")
+    last = leaders.where(F.col("batch") == leaders.agg(F.max("batch")).first()[0]).first()
+    final = running.most_active_user(clicks).orderBy(F.desc("seq")).first()
+    assert (last["leader"], last["leader_cnt"]) == (final["leader"], final["leader_cnt"])
+
+    # One row per micro-batch, so the stream's watermark equals the batch audit's.
+    rows = [(s, "u", "./home", t) for s, t in LATE]
+    lsrc = scratch()
+    for seq, _, _, ts in rows:
+        spark.createDataFrame([(seq, "u", "./home", ts)], clicks.schema).coalesce(1).write.parquet(
+            f"{lsrc}/slice-{seq:05d}")
+    run_to_end(slateness.start_timer_window_count(read_slices(spark, lsrc, clicks.schema),
+                                                  f"{out}/f", f"{out}/fc", available_now=True))
+    got = slateness.final_fragments(spark, f"{out}/f")
+    want = lateness.timer_window_count(spark.createDataFrame(rows, clicks.schema), 10_000, 0)
+    assert _rows(got.select(*want.columns)) == _rows(want)

@@ -123,3 +123,37 @@ def final_counts(spark, counts_path: str) -> DataFrame:
     """The latest corrected count per (URL, window) from the count updates."""
     return (spark.read.parquet(counts_path)
             .groupBy("url", "window_start_ms", "window_end_ms").agg(F.max("cnt").alias("cnt")))
+
+
+def start_timer_window_count(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
+                             delay_ms: int = 0, available_now: bool = False):
+    """URL counts per window with no lateness: timely rows form fragment 0, and each
+    row arriving after its window closed is its own fragment (``fragment`` = seq).
+
+    Per micro-batch, fragment-0 counts are written as updates (the final count
+    of a window is its largest) and late rows as single-row fragments.
+    """
+    tagged = tag_late_rows(clicks, size_ms, delay_ms, 0,
+                           idle_ms=None if available_now else 600_000)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        timely = (batch.where(F.col("tag") == "on_time")
+                  .groupBy("url", "window_start_ms", "window_end_ms")
+                  .agg(F.max("cnt").alias("cnt"))
+                  .select("url", "window_start_ms", "window_end_ms",
+                          F.lit(0).cast("bigint").alias("fragment"), "cnt"))
+        late = batch.where(F.col("tag") != "on_time").select(
+            "url", "window_start_ms", "window_end_ms", F.col("seq").alias("fragment"),
+            F.lit(1).cast("bigint").alias("cnt"))
+        timely.unionByName(late).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def final_fragments(spark, path: str) -> DataFrame:
+    """Window fragments after all updates: the largest count per fragment."""
+    return (spark.read.parquet(path)
+            .groupBy("url", "window_start_ms", "window_end_ms", "fragment")
+            .agg(F.max("cnt").alias("cnt")))

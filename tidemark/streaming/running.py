@@ -117,3 +117,32 @@ def count_changelog(profile: DataFrame) -> DataFrame:
            .otherwise(F.array().cast("array<struct<op:string,cnt:bigint>>")))
     return (named.select("seq", "user_name", F.explode(ops).alias("c"))
             .select("seq", F.col("c.op").alias("op"), "user_name", F.col("c.cnt").alias("cnt")))
+
+
+def count_window(profile: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """At every ``slide``-th click of a user, the count of its last ``size`` clicks."""
+    return profile.where(F.col("cnt") % slide == 0).select(
+        "user_name", F.col("seq").alias("end_seq"), F.col("cnt").alias("row_num"),
+        F.least(F.col("cnt"), F.lit(size)).alias("cnt"))
+
+
+def start_most_active_user(clicks: DataFrame, path: str, checkpoint: str,
+                           available_now: bool = False, interval: str = "10 seconds"):
+    """The current leader after each micro-batch: most clicks, latest update on ties.
+
+    Per-user counts and last seq are an updating aggregate (one state row per
+    user); in complete mode each micro-batch picks the leader from that small
+    table and writes it to ``batch=<id>``.
+    """
+    counts = (clicks.where(F.col("user_name").isNotNull()).groupBy("user_name")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("seq")))
+
+    def lead(batch: DataFrame, batch_id: int) -> None:
+        (batch.orderBy(F.desc("cnt"), F.desc("seq")).limit(1)
+         .select("seq", F.col("user_name").alias("leader"), F.col("cnt").alias("leader_cnt"))
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(lead))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
