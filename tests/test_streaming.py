@@ -411,3 +411,15 @@ def test_stream_count_window_leader_and_fragments(spark, clicks):
     got = slateness.final_fragments(spark, f"{out}/f")
     want = lateness.timer_window_count(spark.createDataFrame(rows, clicks.schema), 10_000, 0)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_moving_average_equals_batch(spark, clicks):
+    src, out = scratch(), scratch()
+    _with_sentinel(spark, clicks, src, 4)
+    q = (srunning.moving_avg_rows(read_slices(spark, src, clicks.schema), 3, "1 hour")
+         .writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = spark.read.parquet(f"{out}/d").where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = running.moving_avg_rows(clicks, 3)
+    assert _rows(got.select(*want.columns)) == _rows(want)

@@ -146,3 +146,46 @@ def start_most_active_user(clicks: DataFrame, path: str, checkpoint: str,
               .foreachBatch(lead))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+MOVING_SCHEMA = "seq long, user_name string, ts_ms long, avg_ts_ms long"
+MOVING_STATE = "pending string, recent string"
+
+
+def _moving(preceding: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        import json
+        pending, recent = ([], []) if not state.exists else (
+            [tuple(p) for p in json.loads(state.get[0])], json.loads(state.get[1]))
+        if not state.hasTimedOut:
+            for batch in batches:
+                pending += [(int(t), int(s)) for t, s in zip(batch["ts_ms"], batch["seq"])]
+        pending.sort()
+        wm = state.getCurrentWatermarkMs()
+        out = []
+        while pending and pending[0][0] <= wm:
+            ts, seq = pending.pop(0)
+            recent = (recent + [ts])[-(preceding + 1):]
+            out.append((seq, key[0], ts, _trunc_div(sum(recent), len(recent))))
+        state.update((json.dumps(pending), json.dumps(recent)))
+        if pending:
+            state.setTimeoutTimestamp(pending[0][0])
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "user_name", "ts_ms", "avg_ts_ms"])
+    return run
+
+
+def moving_avg_rows(clicks: DataFrame, preceding: int = 3, delay: str = "1 minute") -> DataFrame:
+    """Per user in event-time order, the integer mean ts_ms of each click and up to
+    ``preceding`` clicks before it.
+
+    Clicks wait in state until the watermark passes them, so they are taken
+    in (ts_ms, seq) order; state keeps the waiting clicks and the last
+    ``preceding + 1`` timestamps per user.
+    """
+    timed = (clicks.select("seq", "user_name", "ts_ms")
+             .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", delay))
+    return timed.groupBy("user_name").applyInPandasWithState(
+        _moving(preceding), MOVING_SCHEMA, MOVING_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
