@@ -423,3 +423,30 @@ def test_stream_moving_average_equals_batch(spark, clicks):
     got = spark.read.parquet(f"{out}/d").where(~F.col("user_name").eqNullSafe("sentinel"))
     want = running.moving_avg_rows(clicks, 3)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_processing_time_followups(spark):
+    import time
+    from tidemark.streaming import timers as stimers
+    src, out = scratch(), scratch()
+    schema = "seq long, user_name string, url string, ts_ms long"
+    _feed(spark, [(1, "Mary", "./home", 1000), (2, "Bob", "./cart", 900)], schema, src)
+    q = (stimers.processing_time_followup(read_slices(spark, src, schema), 1_000)
+         .writeStream.format("parquet").option("path", f"{out}/d")
+         .option("checkpointLocation", f"{out}/c").trigger(processingTime="500 milliseconds").start())
+    deadline = time.time() + 60
+    while time.time() < deadline:
+        time.sleep(1)
+        try:
+            rows = spark.read.parquet(f"{out}/d").collect()
+        except Exception:
+            continue
+        if sum(1 for r in rows if r["kind"] == "followup") == 2:
+            break
+    q.stop()
+    rows = spark.read.parquet(f"{out}/d").collect()
+    arrivals = {r["user_name"]: r["at_ms"] for r in rows if r["kind"] == "arrival"}
+    follow = {r["user_name"]: r["at_ms"] for r in rows if r["kind"] == "followup"}
+    assert set(arrivals) == {"Mary", "Bob"}
+    # Each follow-up is due one delay after its arrival on the processing clock.
+    assert follow == {u: t + 1_000 for u, t in arrivals.items()}

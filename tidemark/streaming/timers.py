@@ -102,3 +102,42 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, watermark_delay: str
     return timed.groupBy("user_name").applyInPandasWithState(
         _periodic(period_ms), PERIODIC_SCHEMA, PERIODIC_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+def _processing_followups(delay_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        import json
+        user = key[0]
+        now = state.getCurrentProcessingTimeMs()
+        due = set(json.loads(state.get[0])) if state.exists else set()
+        rows = []
+        if not state.hasTimedOut:
+            for batch in batches:
+                for seq in batch["seq"]:
+                    rows.append(("arrival", user, now, int(seq)))
+            due.add(now + delay_ms)
+        for t in sorted(t for t in due if t <= now):
+            rows.append(("followup", user, t, None))
+            due.discard(t)
+        if due:
+            state.update((json.dumps(sorted(due)),))
+            state.setTimeoutDuration(max(1, min(due) - now))
+        else:
+            state.remove()
+        if rows:
+            yield pd.DataFrame(rows, columns=["kind", "user_name", "at_ms", "seq"]).astype(
+                {"seq": "Int64"})
+    return run
+
+
+def processing_time_followup(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Arrival rows stamped with the processing clock, and a follow-up ``delay_ms`` later.
+
+    Arrivals of one user in one micro-batch share the batch's clock reading,
+    so they share one follow-up. Run it with a processing-time trigger: a
+    processing-time timeout keeps an ``availableNow`` run from ending.
+    """
+    return clicks.select("seq", "user_name").groupBy("user_name").applyInPandasWithState(
+        _processing_followups(delay_ms), FOLLOWUP_SCHEMA, "due string", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
