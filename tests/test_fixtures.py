@@ -316,3 +316,10 @@ def test_sessions_merge_at_exact_gap(spark):
     got = sorted((r["user_name"] or "", r["session_start_ms"], r["session_end_ms"], r["cnt"])
                  for r in windows.session_user_count(clicks, 2_000).collect())
     assert got == [("", 1000, 4500, 2), ("u", 1000, 5000, 2), ("u", 5001, 7001, 1)]
+
+
+def test_window_apply_hook_equals_native(spark, twelve):
+    hooked = windows.window_apply(twelve, "url", 10_000, windows.distinct_visitors_fn,
+                                  windows.WINDOW_APPLY_SCHEMA)
+    native = windows.window_distinct_visitors(twelve, "url", 10_000)
+    assert Counter(map(tuple, hooked.collect())) == Counter(map(tuple, native.collect()))

@@ -450,3 +450,34 @@ def test_stream_processing_time_followups(spark):
     assert set(arrivals) == {"Mary", "Bob"}
     # Each follow-up is due one delay after its arrival on the processing clock.
     assert follow == {u: t + 1_000 for u, t in arrivals.items()}
+
+
+def test_stream_log_counts_and_index_export(spark, data_root):
+    from tests.test_sinks import RecordingClient, calls
+    from tidemark.plans import text as ptext
+    from tidemark.sinks import stores
+    from tidemark.sources.tables import click_log
+    from tidemark.sources.text import read_text, write_lines_by_file
+    from tidemark.streaming import ingest
+    data_dir = f"{data_root}/sf0.001"
+    src, out = scratch(), scratch()
+    write_lines_by_file(click_log(spark, data_dir), f"{src}/lines")
+    # A last file far ahead in time closes every window.
+    end = spark.createDataFrame([("end, ./end, 4102444800000", "zz-end")], "line string, file_name string")
+    end.write.mode("append").partitionBy("file_name").text(f"{src}/lines")
+    lines = read_text(spark, f"{src}/lines", streaming=True, schema="value string, file_name string")
+    for q in ingest.start_log_url_view_count(lines, f"{out}/counts", f"{out}/rejects", f"{out}/ckpt",
+                                             delay="1 hour", available_now=True):
+        run_to_end(q)
+    got = spark.read.parquet(f"{out}/counts").where(F.col("url") != "./end")
+    want = ptext.log_url_view_count(spark, data_dir)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+    table = click_events(spark, data_dir)
+    c_src, rec = scratch(), scratch()
+    write_slices(table, c_src, "seq", 2)
+    run_to_end(stores.start_index_export(read_slices(spark, c_src, table.schema),
+                                         lambda: RecordingClient(rec), f"{out}/ic", available_now=True))
+    sent = {d[0]: d[1] for c in calls(rec) for d in c[2]}
+    want = {r["doc_id"]: r["body"] for r in stores.click_documents(table).collect()}
+    assert sent == want

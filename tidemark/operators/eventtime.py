@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def event_time(ts_ms_col: str = "ts_ms"):
-    """Exact event time: the timestamp of the epoch milliseconds."""
-    return F.timestamp_millis(F.col(ts_ms_col))
-
-
 def event_time_seconds(ts_ms_col: str = "ts_ms"):
     """Event time truncated toward zero to whole seconds."""
     secs = F.col(ts_ms_col) / 1000

@@ -38,8 +38,3 @@ def rebalance_rows(df: DataFrame, n: int = 4, order_col: str = "seq") -> DataFra
     """
     numbered = prefix_scan(df, [], [order_col], {"_pos": count_of("*")})
     return place_by(numbered, n, F.pmod(F.col("_pos") - 1, F.lit(n))).drop("_pos")
-
-
-def partition_sizes(df: DataFrame) -> DataFrame:
-    """Rows per physical partition, to check a layout."""
-    return df.groupBy(F.spark_partition_id().alias("pid")).count()

@@ -53,22 +53,6 @@ def with_sliding(df: DataFrame, size_ms: int, slide_ms: int,
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
 
 
-def with_cumulating(df: DataFrame, period_ms: int, step_ms: int,
-                    ts_col: str = "ts_ms") -> DataFrame:
-    """One row per (input row, step end of its period that lies after it).
-
-    Periods ``[P, P + period)`` are aligned to epoch 0; step ends are
-    ``P + step, P + 2 * step, ..., P + period``. A row counts toward every step
-    end greater than its time, so ``window_end_ms`` ranges over those.
-    """
-    ts = F.col(ts_col)
-    p = ts - F.pmod(ts, F.lit(period_ms))
-    own_end = ts - F.pmod(ts - p, F.lit(step_ms)) + F.lit(step_ms)
-    return (df.withColumn("window_start_ms", p)
-            .withColumn("window_end_ms", F.explode(
-                F.sequence(own_end, p + F.lit(period_ms), F.lit(step_ms).cast("bigint")))))
-
-
 def windowed_count(df: DataFrame, keys: list[str], size_ms: int,
                    slide_ms: int | None = None, ts_col: str = "ts_ms",
                    count_col: Column | None = None) -> DataFrame:
