@@ -1,8 +1,8 @@
 """Late-data handling on streams: corrected window counts and a side output.
 
 Spark's built-in windowed aggregates drop rows behind the watermark without
-reporting them. Here each (URL, window) key keeps its count in state and
-sees every row, late ones included, together with the watermark in force
+reporting them. Here each window keeps its URL counts in state and sees
+every row, late ones included, together with the watermark in force
 for the micro-batch (the greatest event time of earlier batches minus the
 delay). A row is ``on_time`` while the watermark is before its window end,
 ``late`` within the allowed lateness after it, and ``too_late`` beyond.
@@ -32,10 +32,14 @@ TAGGED_SCHEMA = ("seq long, user_name string, url string, ts_ms long, window_sta
                  "window_end_ms long, watermark_ms long, tag string, cnt long")
 
 
-def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int | None):
+_NULL_URL = "\u0000null"
+
+
+def _tagger(size_ms: int, lateness_ms: int, idle_ms: int | None):
     def tag_rows(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
-        url, start = key
+        import json
+        start = key[0]
         end = start + size_ms
         wm = state.getCurrentWatermarkMs()
         closed = wm >= end + lateness_ms
@@ -45,8 +49,8 @@ def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int | None):
             else:
                 state.setTimeoutDuration(idle_ms)
             return
+        counts = json.loads(state.get[0]) if state.exists else {}
         rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        count = state.get[0] if state.exists else 0
         # Spark reports 0 before the first watermark exists.
         w = None if wm <= 0 else wm
         if w is None or w < end:
@@ -55,38 +59,46 @@ def _tagger(size_ms: int, lateness_ms: int, delay_ms: int, idle_ms: int | None):
             tag = "late"
         else:
             tag = "too_late"
-        counts = []
-        for _ in range(len(rows)):
-            if tag != "too_late":
-                count += 1
-            counts.append(count)
+        url_key = rows["url"].fillna(_NULL_URL)
+        if tag == "too_late":
+            running = url_key.map(lambda u: counts.get(u, 0))
+        else:
+            base = url_key.map(lambda u: counts.get(u, 0))
+            running = base + url_key.groupby(url_key).cumcount() + 1
+            counts.update(dict(zip(url_key, running)))
         if closed:
             state.remove()
         else:
-            state.update((count,))
+            state.update((json.dumps({k: int(v) for k, v in counts.items()}),))
             if idle_ms:
                 state.setTimeoutDuration(idle_ms)
+        n = len(rows)
         yield pd.DataFrame({
             "seq": rows["seq"].values, "user_name": rows["user_name"].values,
-            "url": [url] * len(rows), "ts_ms": rows["ts_ms"].values,
-            "window_start_ms": [start] * len(rows), "window_end_ms": [end] * len(rows),
-            "watermark_ms": [w] * len(rows), "tag": [tag] * len(rows), "cnt": counts})
+            "url": rows["url"].values, "ts_ms": rows["ts_ms"].values,
+            "window_start_ms": [start] * n, "window_end_ms": [end] * n,
+            "watermark_ms": [w] * n, "tag": [tag] * n, "cnt": running.astype("int64").values})
     return tag_rows
 
 
 def tag_late_rows(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000,
-                  lateness_ms: int = 60_000, idle_ms: int | None = 600_000) -> DataFrame:
-    """Tag each click of a stream and carry its window's corrected count.
-
-    ``idle_ms`` is the processing-time timeout that revisits idle keys to
-    drop closed windows; ``None`` turns it off (for bounded replays).
+                  lateness_ms: int = 60_000, idle_ms: int | None = 600_000,
+                  buckets: int = 64) -> DataFrame:
+    """Tag each click of a stream and carry its URL's corrected count in its window.
+
+    State is kept per (window, URL bucket): a map from URL to count. Grouping
+    by window and a hash bucket of the URL keeps Python calls few while a
+    busy window is still spread over ``buckets`` tasks. ``idle_ms`` is the
+    processing-time timeout that revisits idle keys to drop closed windows;
+    ``None`` turns it off (for bounded replays).
     """
     timed = (clicks.select("seq", "user_name", "url", "ts_ms")
              .withColumn("et", F.timestamp_millis("ts_ms"))
              .withWatermark("et", f"{delay_ms} milliseconds")
-             .withColumn("window_start_ms", tumble_start("ts_ms", size_ms)))
-    return timed.groupBy("url", "window_start_ms").applyInPandasWithState(
-        _tagger(size_ms, lateness_ms, delay_ms, idle_ms), TAGGED_SCHEMA, "cnt long", "append",
+             .withColumn("window_start_ms", tumble_start("ts_ms", size_ms))
+             .withColumn("_bucket", F.pmod(F.xxhash64("url"), F.lit(buckets))))
+    return timed.groupBy("window_start_ms", "_bucket").applyInPandasWithState(
+        _tagger(size_ms, lateness_ms, idle_ms), TAGGED_SCHEMA, "counts string", "append",
         GroupStateTimeout.ProcessingTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout)
 
 
