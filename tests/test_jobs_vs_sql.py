@@ -1,4 +1,4 @@
-"""Every job with a reference SQL query returns the same rows as DuckDB."""
+"""Every job with a DuckDB check query returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def _jobs():
 JOBS = _jobs()
 
 
-def test_every_job_module_has_reference_queries():
+def test_most_jobs_have_check_queries():
     assert len(JOBS) >= 60
 
 

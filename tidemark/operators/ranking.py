@@ -100,7 +100,7 @@ def window_top2_values(clicks: DataFrame, size_ms: int = 10_000,
 
 
 def top2_table_aggregate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Reference table aggregate: the two largest ``cnt`` values, ranked."""
+    """Example table aggregate: the two largest ``cnt`` values, ranked."""
     values = sorted(rows["cnt"].tolist(), reverse=True)[:2]
     return pd.DataFrame({"window_end_ms": [int(key[0])] * len(values),
                          "rank": list(range(1, len(values) + 1)),
