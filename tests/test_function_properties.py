@@ -137,3 +137,14 @@ def test_sql_functions_match_python(spark, strings):
     for i, s in enumerate(values):
         want = [(k, w, len(w.encode("utf-16-le")) // 2) for k, w in enumerate(java_split_ref(s, "?"))]
         assert sorted(pieces.get(i, [])) == want, s
+
+
+def test_render_is_utc_in_any_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1714975201535,), (0,), (-1,)], "t long")
+        got = [r[0] for r in df.select(render_millis("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-05-06 06:00:01.535", "1970-01-01 00:00:00.0", "1969-12-31 23:59:59.999"]

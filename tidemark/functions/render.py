@@ -18,13 +18,27 @@ def _c(x: Column | str) -> Column:
 
 
 def render_millis(ts_ms: Column | str) -> Column:
-    """Epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss.f`` text."""
+    """Epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss.f`` text.
+
+    Built from the epoch day (a date, which has no time zone) and the
+    millisecond of the day, so the text is UTC whatever the session time zone.
+    """
     ts_ms = _c(ts_ms)
-    seconds = F.date_format(F.timestamp_millis(ts_ms), "yyyy-MM-dd HH:mm:ss")
+    day_ms = F.lit(86_400_000)
+    days = F.floor(ts_ms / day_ms).cast("int")
+    of_day = F.pmod(ts_ms, day_ms)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(of_day / 3_600_000)),
+                        two(F.floor(F.pmod(of_day, F.lit(3_600_000)) / 60_000)),
+                        two(F.floor(F.pmod(of_day, F.lit(60_000)) / 1000)))
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
     frac = F.lpad(F.pmod(ts_ms, F.lit(1000)).cast("string"), 3, "0")
     frac = F.regexp_replace(frac, "0+\\z", "")
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    return F.concat(seconds, F.lit("."), frac)
+    return F.when(ts_ms.isNotNull(), F.concat(date, F.lit(" "), clock, F.lit("."), frac))
 
 
 def render_event(user: Column | str, url: Column | str, ts_ms: Column | str) -> Column:
