@@ -84,17 +84,23 @@ def expiring_last_event(clicks: DataFrame, ttl: dt.timedelta = dt.timedelta(hour
     """Users seen within ``ttl`` before ``as_of``, with their last event.
 
     The last event is the user's row with the greatest seq among rows that
-    arrived by ``as_of`` (default: the latest arrival); every event renews
-    the entry, and entries whose last event is older than the ttl are gone.
+    arrived by ``as_of`` (default: the latest arrival; a given ``as_of`` must
+    carry its time zone); every event renews the entry, and entries whose
+    last event is older than the ttl are gone.
     """
     base = clicks.select("user_name", "seq", "url", "ts_ms", "arrived_at").where(
         F.col("user_name").isNotNull())
+    # Times are compared as epoch microseconds, exact and free of time zones.
+    arrived_us = F.unix_micros("arrived_at")
     if as_of is None:
-        as_of = base.agg(F.max("arrived_at")).first()[0]
-    if as_of is None:
-        return base
-    upto = base.where(F.col("arrived_at") <= F.lit(as_of))
+        as_of_us = base.agg(F.max(arrived_us)).first()[0]
+        if as_of_us is None:
+            return base
+    else:
+        as_of_us = int(as_of.timestamp() * 1_000_000)
+    ttl_us = int(ttl.total_seconds() * 1_000_000)
+    upto = base.where(arrived_us <= F.lit(as_of_us))
     last = upto.groupBy("user_name").agg(
         F.max_by(F.struct("seq", "url", "ts_ms", "arrived_at"), "seq").alias("e"))
-    return (last.where(F.col("e.arrived_at") > F.lit(as_of - ttl))
+    return (last.where(F.unix_micros("e.arrived_at") > F.lit(as_of_us - ttl_us))
             .select("user_name", "e.seq", "e.url", "e.ts_ms", "e.arrived_at"))
