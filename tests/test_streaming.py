@@ -32,9 +32,11 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_url_view_count_stream_equals_batch(spark, clicks):
+@pytest.mark.parametrize("slices", [2, 9])
+def test_url_view_count_stream_equals_batch(spark, clicks, slices):
+    # Different micro-batch boundaries give the same closed-window counts.
     src, out = scratch(), scratch()
-    _with_sentinel(spark, clicks, src, 5)
+    _with_sentinel(spark, clicks, src, slices)
     q = swindows.start_url_view_count(read_slices(spark, src, clicks.schema), f"{out}/data",
                                       f"{out}/ckpt", 10_000, delay="1 hour", available_now=True)
     run_to_end(q)
