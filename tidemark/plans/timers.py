@@ -59,6 +59,6 @@ EXPIRING_LAST_EVENT_SQL = """
 WITH m AS (SELECT MAX(arrived_at) AS as_of FROM click_events),
 r AS (SELECT c.*, ROW_NUMBER() OVER (PARTITION BY user_name ORDER BY seq DESC) AS rk
       FROM click_events c, m WHERE c.user_name IS NOT NULL AND c.arrived_at <= m.as_of)
-SELECT user_name, seq, url, ts_ms, arrived_at FROM r, m
+SELECT user_name, seq, url, ts_ms, make_timestamp(epoch_us(arrived_at)) AS arrived_at FROM r, m
 WHERE rk = 1 AND arrived_at > m.as_of - INTERVAL 1 HOUR
 """
