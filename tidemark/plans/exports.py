@@ -9,7 +9,7 @@ from tidemark.operators.transforms import filter_user
 from tidemark.session import run_dir
 from tidemark.sinks import files, stores
 from tidemark.sources.tables import click_events
-from tidemark.streaming.sources import stream_table
+from tidemark.streaming.sources import run_until_done, stream_table
 
 CLICK_EXPORT_SCHEMA = "url string, user_name string"
 
@@ -31,7 +31,7 @@ def rolling_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_table(spark, data_dir, "click_events")
     query = files.stream_text_parts(files.rendered_clicks(stream), f"{out}/text",
                                     f"{out}/checkpoint", available_now=True)
-    query.awaitTermination()
+    run_until_done(query)
     return files.read_text_parts(spark, f"{out}/text")
 
 
@@ -84,7 +84,7 @@ def batched_export(spark: SparkSession, data_dir: str, threshold: int = 10) -> D
     target = stores.FolderTarget(f"{out}/target")
     query = stores.stream_in_groups(stream, lambda: target, f"{out}/checkpoint",
                                     threshold, available_now=True)
-    query.awaitTermination()
+    run_until_done(query)
     return stores.read_folder_target(spark, f"{out}/target", BATCH_SCHEMA)
 
 
