@@ -483,3 +483,31 @@ def test_stream_log_counts_and_index_export(spark, data_root):
     sent = {d[0]: d[1] for c in calls(rec) for d in c[2]}
     want = {r["doc_id"]: r["body"] for r in stores.click_documents(table).collect()}
     assert sent == want
+
+
+def test_stream_ingest_resumes_without_loss_or_repeats(spark, data_root):
+    from tidemark.plans import text as ptext
+    from tidemark.sources.tables import click_log
+    from tidemark.sources.text import read_text, write_lines_by_file
+    from tidemark.streaming import ingest
+    data_dir = f"{data_root}/sf0.001"
+    logs = click_log(spark, data_dir)
+    files = sorted(r[0] for r in logs.select("file_name").distinct().collect())
+    half = len(files) // 2
+    src, out = scratch(), scratch()
+
+    def run():
+        lines = read_text(spark, f"{src}/lines", streaming=True,
+                          schema="value string, file_name string", max_files_per_trigger=1)
+        run_to_end(ingest.start_click_log_ingest(lines, f"{out}/clicks", f"{out}/rejects",
+                                                 f"{out}/ckpt", available_now=True))
+
+    write_lines_by_file(logs.where(F.col("file_name").isin(files[:half])), f"{src}/lines")
+    run()
+    # The job stops; more files land; it resumes from its checkpoint.
+    (logs.where(F.col("file_name").isin(files[half:])).select("line", "file_name")
+     .write.mode("append").partitionBy("file_name").option("lineSep", "\n").text(f"{src}/lines"))
+    run()
+    got = spark.read.parquet(f"{out}/clicks").select("user_name", "url", "ts_ms", "file_name")
+    assert _rows(got) == _rows(ptext.click_log_ingest(spark, data_dir))
+    assert got.count() + spark.read.parquet(f"{out}/rejects").count() == logs.count()
