@@ -11,7 +11,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import java_split, jvm_string_hash, render_millis, trim_control, utf16_length
 from tidemark.sources.click_log import click_csv_table, parse_click_lines
