@@ -511,3 +511,13 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, data_root):
     got = spark.read.parquet(f"{out}/clicks").select("user_name", "url", "ts_ms", "file_name")
     assert _rows(got) == _rows(ptext.click_log_ingest(spark, data_dir))
     assert got.count() + spark.read.parquet(f"{out}/rejects").count() == logs.count()
+
+
+def test_stream_window_top_users_equals_batch(spark, clicks):
+    src, out = scratch(), scratch()
+    _with_sentinel(spark, clicks, src, 4)
+    run_to_end(swindows.start_window_top_users(read_slices(spark, src, clicks.schema), f"{out}/d",
+                                               f"{out}/c", delay="1 hour", available_now=True))
+    got = spark.read.parquet(f"{out}/d").where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = ranking.window_top_users(clicks, 10_000, 2)
+    assert _rows(got.select(*want.columns)) == _rows(want)

@@ -64,12 +64,15 @@ def start_sliding_top_urls(clicks: DataFrame, path: str, checkpoint: str, size_m
 
 
 def windowed_counts(clicks: DataFrame, keys: list[str], size_ms: int = 10_000,
-                    slide_ms: int | None = None, delay: str = "2 seconds") -> DataFrame:
-    """Rows per (keys, tumbling or sliding window), emitted once per closed window."""
+                    slide_ms: int | None = None, delay: str = "2 seconds",
+                    count_col: str | None = None) -> DataFrame:
+    """Rows (or non-null ``count_col`` values) per (keys, tumbling or sliding window),
+    emitted once per closed window."""
     timed = with_event_time(clicks, delay)
     win = (F.window("et", f"{size_ms} milliseconds", f"{slide_ms} milliseconds") if slide_ms
            else F.window("et", f"{size_ms} milliseconds"))
-    counts = timed.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    cnt = F.count(F.lit(1)) if count_col is None else F.count(count_col)
+    counts = timed.groupBy(win.alias("window"), *keys).agg(cnt.alias("cnt"))
     return counts.select(*keys, *_bounds(), "cnt")
 
 
@@ -119,3 +122,21 @@ def window_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = N
                              F.try_divide(F.col("pv").cast("double"),
                                           F.nullif(F.col("uv"), F.lit(0)).cast("double"))
                              .alias("pv_per_uv"))
+
+
+def start_window_top_users(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
+                           n: int = 2, delay: str = "2 seconds", available_now: bool = False):
+    """Rank each closed window's users by non-null URL count; write the top ``n`` per batch."""
+    from tidemark.operators.ranking import rank_within
+    counts = windowed_counts(clicks, ["user_name"], size_ms, None, delay, count_col="url")
+
+    def rank_batch(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_within(batch, ["window_end_ms"],
+                             [F.desc("cnt"), F.asc_nulls_last("user_name")], n, "row_num")
+        (ranked.select("window_end_ms", F.col("row_num").cast("bigint"), "user_name", "cnt")
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+
+    writer = (counts.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(rank_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
