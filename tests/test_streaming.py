@@ -521,3 +521,10 @@ def test_stream_window_top_users_equals_batch(spark, clicks):
     got = spark.read.parquet(f"{out}/d").where(~F.col("user_name").eqNullSafe("sentinel"))
     want = ranking.window_top_users(clicks, 10_000, 2)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_cumulating_counts_equal_batch(spark, clicks):
+    got = _replay(spark, clicks, lambda s: swindows.cumulating_counts(s, 10_000, 5_000, "1 hour"))
+    got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
+    want = windows.cumulating_user_count(clicks, 10_000, 5_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)

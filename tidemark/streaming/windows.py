@@ -140,3 +140,31 @@ def start_window_top_users(clicks: DataFrame, path: str, checkpoint: str, size_m
               .option("checkpointLocation", checkpoint).foreachBatch(rank_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def cumulating_counts(clicks: DataFrame, period_ms: int = 10_000, step_ms: int = 5_000,
+                      delay: str = "2 seconds") -> DataFrame:
+    """Per user, clicks from each period start up to every step end, on a stream.
+
+    One aggregate per (user, period window) keeps a conditional count per step
+    end; when the watermark closes the period, its step rows are emitted
+    (steps with no clicks so far give no row, as in the batch job).
+    """
+    timed = with_event_time(clicks, delay)
+    steps = list(range(step_ms, period_ms + 1, step_ms))
+    if steps[-1] != period_ms:
+        steps.append(period_ms)
+    win = F.window("et", f"{period_ms} milliseconds").alias("window")
+    # Position of a click inside its period, from ts_ms alone.
+    in_period = F.pmod(F.col("ts_ms"), F.lit(period_ms))
+    grouped = timed.groupBy(win, "user_name").agg(*[
+        F.count(F.when(in_period < F.lit(e), F.lit(1))).alias(f"_c{i}")
+        for i, e in enumerate(steps)])
+    per_step = grouped.select("user_name", F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+                              F.explode(F.array(*[F.struct(F.lit(e).cast("bigint").alias("end"),
+                                                           F.col(f"_c{i}").alias("cnt"))
+                                                  for i, e in enumerate(steps)])).alias("s"))
+    return (per_step.where(F.col("s.cnt") > 0)
+            .select("user_name", "window_start_ms",
+                    (F.col("window_start_ms") + F.col("s.end")).alias("window_end_ms"),
+                    F.col("s.cnt").alias("cnt")))
