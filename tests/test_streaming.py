@@ -528,3 +528,14 @@ def test_stream_cumulating_counts_equal_batch(spark, clicks):
     got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
     want = windows.cumulating_user_count(clicks, 10_000, 5_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_window_traffic_summary_equals_batch(spark, clicks):
+    src, out = scratch(), scratch()
+    _with_sentinel(spark, clicks, src, 4)
+    run_to_end(swindows.start_window_traffic_summary(
+        read_slices(spark, src, clicks.schema), f"{out}/d", f"{out}/c", 10_000, "1 hour",
+        available_now=True))
+    got = spark.read.parquet(f"{out}/d").where(F.col("window_start_ms") < SENTINEL_TS - 10_000)
+    want = windows.window_traffic_summary(clicks, 10_000)
+    assert _rows(got.select(*want.columns)) == _rows(want)

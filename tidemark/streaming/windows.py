@@ -168,3 +168,39 @@ def cumulating_counts(clicks: DataFrame, period_ms: int = 10_000, step_ms: int =
             .select("user_name", "window_start_ms",
                     (F.col("window_start_ms") + F.col("s.end")).alias("window_end_ms"),
                     F.col("s.cnt").alias("cnt")))
+
+
+def start_window_traffic_summary(clicks: DataFrame, path: str, checkpoint: str,
+                                 size_ms: int = 10_000, delay: str = "2 seconds",
+                                 available_now: bool = False):
+    """One dashboard row per closed window: page views, distinct visitors, top URL.
+
+    State holds a count per (window, URL, user); a window's pairs are emitted
+    together when the watermark closes it, so each micro-batch summarizes
+    complete windows (exact distinct visitors, top URL with ties to the
+    smallest URL) and writes them to ``batch=<id>``.
+    """
+    timed = with_event_time(clicks, delay)
+    pairs = (timed.groupBy(F.window("et", f"{size_ms} milliseconds").alias("window"),
+                           "url", "user_name")
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .select(*_bounds(), "url", "user_name", "_n"))
+    keys = ["window_start_ms", "window_end_ms"]
+
+    def summarize(batch: DataFrame, batch_id: int) -> None:
+        traffic = batch.groupBy(*keys).agg(F.sum("_n").alias("pv"),
+                                           F.countDistinct("user_name").alias("uv"))
+        per_url = (batch.where(F.col("url").isNotNull()).groupBy(*keys, "url")
+                   .agg(F.sum("_n").alias("_n")))
+        top = per_url.groupBy(*keys).agg(
+            F.min_by("url", F.struct((-F.col("_n")).alias("neg"), F.col("url").alias("u")))
+            .alias("top_url"), F.max("_n").alias("top_url_cnt"))
+        (traffic.join(top, keys, "left")
+         .select(*keys, "pv", "uv", "top_url",
+                 F.coalesce(F.col("top_url_cnt"), F.lit(0)).cast("bigint").alias("top_url_cnt"))
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+
+    writer = (pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(summarize))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
