@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, exact, html, mixing, pii, simhash, warc
+from tidemark.llm import embeddings, exact, html, mixing, pii, simhash, substrings, warc
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
@@ -51,3 +51,10 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
         F.col("type").alias("record_type"),
         F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of documents before it."""
+    left = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
