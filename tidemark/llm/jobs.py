@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, exact, html, mixing, pii, simhash, substrings, warc
+from tidemark.llm import embeddings, exact, html, mixing, pii, simhash, substrings, toxicity, warc
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
@@ -58,3 +58,12 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.LEAST_TOXIC).cast("int").alias("predicted"))
