@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, exact, html, mixing, pii, simhash, substrings, toxicity, warc
+from tidemark.llm import (embeddings, exact, html, mixing, pieces, pii, simhash, substrings,
+                          toxicity, warc)
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
@@ -67,3 +68,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.LEAST_TOXIC).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, and whether they decode to the text again."""
+    table = pieces.PieceTable.load()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    both = pieces.decode_pieces(pieces.encode_texts(docs, table), table)
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.BLANK), F.lit(" "))
+    return both.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+                       (F.col("decoded") == text).alias("restored"))
