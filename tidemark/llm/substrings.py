@@ -116,6 +116,7 @@ def _ask_full(length: int):
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         powers = Powers()
         for batch in batches:
+            batch = batch.filter(batch["shared"].is_valid())
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for start, stop, texts in utf8_slices(batch["text"]):
                 windows = _Windows(texts, length, powers)
@@ -176,8 +177,8 @@ def _settle(keep_first: bool):
 
 def _settled(asked: DataFrame, keep_first: bool) -> DataFrame:
     place = F.when(F.col("settled"), F.xxhash64("doc_id")).otherwise(F.col("hash"))
-    return (asked.withColumn("place", place).repartition("place").drop("place")
-            .sortWithinPartitions("hash", "doc_id").mapInArrow(_settle(keep_first), _FACTS))
+    return (asked.repartition(place).sortWithinPartitions("hash", "doc_id")
+            .mapInArrow(_settle(keep_first), _FACTS))
 
 
 def _without(length: int):
@@ -219,7 +220,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     slim = docs.select("doc_id", "text")
     shared = (_settled(slim.mapInArrow(_ask_short(length), _FACTS), keep_first=True)
               .groupBy("doc_id").agg(F.collect_set("hash").alias("shared")))
-    repeated = _settled(slim.join(shared, "doc_id").mapInArrow(_ask_full(length), _FACTS), keep_first=False)
+    # Both joins with the texts are outer ones, so that Spark deals the texts out only once.
+    asked = slim.join(shared, "doc_id", "left").mapInArrow(_ask_full(length), _FACTS)
+    repeated = _settled(asked, keep_first=False)
     spans = repeated.groupBy("doc_id").agg(F.collect_list(
         F.shiftleft(F.col("start").cast("long"), 32) + F.col("more")).alias("spans"))
     return slim.join(spans, "doc_id", "left").mapInArrow(
