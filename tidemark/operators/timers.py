@@ -93,7 +93,8 @@ def expiring_last_event(clicks: DataFrame, ttl: dt.timedelta = dt.timedelta(hour
     # Times are compared as epoch microseconds, exact and free of time zones.
     arrived_us = F.unix_micros("arrived_at")
     if as_of is None:
-        as_of_us = base.agg(F.max(arrived_us)).first()[0]
+        # Rows without a user aren't kept, but they too show how late it is.
+        as_of_us = clicks.agg(F.max(arrived_us)).first()[0]
         if as_of_us is None:
             return base
     else:

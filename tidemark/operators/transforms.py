@@ -89,11 +89,14 @@ def sql_over_view(spark: SparkSession, clicks: DataFrame, view: str = "clicks")
 
 
 def co_map(clicks: DataFrame, actions: DataFrame) -> DataFrame:
-    """Two differently typed inputs as one text stream, one mapping per side."""
+    """Two differently typed inputs as one text stream, one mapping per side.
+
+    A null field is written as ``null``.
+    """
     a = clicks.select(F.lit("click").alias("source"), "seq",
-                      F.concat(F.lit("click: "), F.col("url")).alias("value"))
+                      F.concat(F.lit("click: "), F.coalesce("url", F.lit("null"))).alias("value"))
     b = actions.select(F.lit("action").alias("source"), "seq",
-                       F.concat(F.lit("action: "), F.col("action")).alias("value"))
+                       F.concat(F.lit("action: "), F.coalesce("action", F.lit("null"))).alias("value"))
     return a.unionByName(b)
 
 

@@ -113,8 +113,8 @@ def co_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CO_MAP_SQL = """
-SELECT 'click' AS source, seq, 'click: ' || url AS value FROM click_events
-UNION ALL SELECT 'action', seq, 'action: ' || action FROM user_actions
+SELECT 'click' AS source, seq, 'click: ' || coalesce(url, 'null') AS value FROM click_events
+UNION ALL SELECT 'action', seq, 'action: ' || coalesce(action, 'null') FROM user_actions
 """
 
 

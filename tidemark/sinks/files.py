@@ -14,6 +14,29 @@ DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 # Marker for null fields in CSV tables, distinct from the empty string.
 NULL_MARK = "\\N"
 
+# Quotes are escaped by doubling, so backslashes are left to _escaped; white space counts.
+_CSV = {"header": "false", "nullValue": NULL_MARK, "escape": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    """Text columns with backslashes and line ends written as ``\\\\``, ``\\n`` and ``\\r``."""
+    def escape(c):
+        for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+            c = F.replace(c, F.lit(raw), F.lit(written))
+        return c
+    return df.select(*[escape(F.col(n)).alias(n) if t == "string" else F.col(n) for n, t in df.dtypes])
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    """The reverse of :func:`_escaped`."""
+    def line_ends(part):
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    def unescape(c):
+        return F.array_join(F.transform(F.split(c, r"\\\\", -1), line_ends), "\\")
+    return df.select(*[unescape(F.col(n)).alias(n) if t == "string" else F.col(n) for n, t in df.dtypes])
+
 
 def write_csv_table(df: DataFrame, path: str, schema: str) -> None:
     """Write ``df`` as headerless comma-separated files with the declared ``schema``.
@@ -24,14 +47,12 @@ def write_csv_table(df: DataFrame, path: str, schema: str) -> None:
     """
     cols = [c.strip().split(" ", 1) for c in schema.split(",")]
     out = df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
-    (out.write.mode("errorifexists").option("header", "false")
-     .option("nullValue", NULL_MARK).csv(path))
+    _escaped(out).write.mode("errorifexists").options(**_CSV).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by :func:`write_csv_table` with its declared schema."""
-    return (spark.read.schema(schema).option("header", "false")
-            .option("nullValue", NULL_MARK).csv(path))
+    return _unescaped(spark.read.schema(schema).options(**_CSV).csv(path))
 
 
 def rendered_clicks(clicks: DataFrame) -> DataFrame:
@@ -75,8 +96,7 @@ def stream_csv_table(df: DataFrame, path: str, checkpoint: str, schema: str,
     """Append a stream to a declared CSV table (same encoding as :func:`write_csv_table`)."""
     cols = [c.strip().split(" ", 1) for c in schema.split(",")]
     out = df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
-    writer = (out.writeStream.format("csv").option("path", path)
-              .option("checkpointLocation", checkpoint).option("header", "false")
-              .option("nullValue", NULL_MARK))
+    writer = (_escaped(out).writeStream.format("csv").option("path", path)
+              .option("checkpointLocation", checkpoint).options(**_CSV))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

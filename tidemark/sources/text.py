@@ -8,16 +8,15 @@ column (e.g. ``file_name``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_text(spark: SparkSession, path: str, streaming: bool = False,
               schema: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read every line of the text files under ``path`` as column ``line``.
 
-    For a stream, pass ``schema`` when the folder has partition columns
-    (stream sources do not discover them by themselves), for example
-    ``"value string, file_name string"``.
+    Pass ``schema`` when the folder has partition columns, for example
+    ``"value string, file_name string"``: stream sources do not discover them,
+    and a batch read would take folder names like ``007`` for numbers.
     """
     if streaming:
         reader = spark.readStream.option("lineSep", "\n")
@@ -27,7 +26,8 @@ def read_text(spark: SparkSession, path: str, streaming: bool = False,
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.text(path)
     else:
-        df = spark.read.option("lineSep", "\n").text(path)
+        reader = spark.read.option("lineSep", "\n")
+        df = (reader.schema(schema) if schema else reader).text(path)
     return df.withColumnRenamed("value", "line")
 
 
@@ -38,6 +38,5 @@ def write_lines_by_file(lines: DataFrame, path: str, file_col: str = "file_name"
 
 def text_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Lines with the file they came from, for a folder written by :func:`write_lines_by_file`."""
-    schema = "value string, file_name string" if streaming else None
-    df = read_text(spark, path, streaming=streaming, schema=schema)
-    return df.select("line", F.col("file_name").cast("string"))
+    df = read_text(spark, path, streaming=streaming, schema="value string, file_name string")
+    return df.select("line", "file_name")

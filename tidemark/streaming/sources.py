@@ -34,13 +34,9 @@ def with_event_time(clicks: DataFrame, delay: str) -> DataFrame:
     return clicks.withColumn("et", F.timestamp_millis(F.col("ts_ms"))).withWatermark("et", delay)
 
 
-def run_until_done(query, timeout_s: float = 3_600.0) -> None:
-    """Wait for a bounded (``availableNow``) stream to finish, at most ``timeout_s``.
+def run_until_done(query) -> None:
+    """Wait for a bounded (``availableNow``) stream to finish, however long it takes.
 
-    A query still running at the deadline is stopped and reported, so a
-    caller never waits for ever. Failures of the query are raised.
+    Failures of the query are raised.
     """
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
+    query.awaitTermination()
