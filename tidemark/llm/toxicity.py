@@ -108,15 +108,15 @@ class ToxicityModel:
 def _toxic_words(texts: list[tuple[bytes, int]]) -> list[bytes]:
     """Words whose beginnings mark toxic texts, the most frequent last."""
     seen = {0: Counter(), 1: Counter()}
-    words = [set(t.lower().split()) for t, _ in texts]
-    for own, (_, label) in zip(words, texts):
-        seen[label].update({w[:_PREFIX] for w in own})
+    for text, label in texts:
+        seen[label].update({w[:_PREFIX] for w in text.lower().split()})
     n = Counter(label for _, label in texts)
     least = 3 + n[1] // 500
     marks = {p for p, k in seen[1].items()
              if k >= least and k / n[1] > 8 * (seen[0][p] + 1) / (n[0] + 1)}
-    found = Counter(w for own, (_, label) in zip(words, texts) if label for w in own if w[:_PREFIX] in marks)
-    return [w for w, _ in reversed(found.most_common())]
+    found = Counter(w for text, label in texts if label for w in set(text.lower().split())
+                    if w[:_PREFIX] in marks)
+    return sorted(found, key=lambda w: (found[w], w))
 
 
 def _ordinary_content(texts: list[bytes]) -> bytes:
