@@ -1,7 +1,7 @@
 r"""Web archives in WARC 1.1: writing pages and reading them back.
 
-Archives are written and read as Spark text files whose line separator is the
-boundary between records, so they live wherever Spark can write, and a lost
+Archives are written and read as Spark text files, split at the
+version line of the records, so they live wherever Spark can write, and a lost
 task is simply done again. Payloads are HTTP messages in chunked transfer
 framing. A record above a size limit is cut into segments: the first carries
 the headers, continuation records the rest. Reading groups these by their
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BOUNDARY = "\r\n\r\nWARC/1.1\r\n"
+#: A separator that begins with a repeated line end is missed now and then where a read buffer ends.
+BOUNDARY = "WARC/1.1\r\n"
 _CHUNK_CHARS = 16_384
 _SEGMENT_CHARS = 65_536
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,7 +42,7 @@ def _header(name: str, value: Column) -> Column:
 
 def _chunked(payload: Column) -> Column:
     """Chunked transfer framing. Chunks also end inside any text that looks like a boundary."""
-    parts = F.flatten(F.transform(F.split(payload, r"(?<=\nW)(?=ARC/1\.)", -1),
+    parts = F.flatten(F.transform(F.split(payload, r"(?<=W)(?=ARC/1\.)", -1),
                                   lambda p: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"),
                                                                  F.lit(0))))
     framed = F.transform(parts, lambda c: F.concat(F.hex(F.octet_length(c)), F.lit("\r\n"), c,
@@ -114,9 +115,9 @@ def _parse_record(raw: bytes) -> dict[str, object]:
         name, _, value = line.partition(":")
         headers[name.strip().lower()] = value.strip()
     length = int(headers.get("content-length", -1))
-    if not 0 <= length <= len(rest):
+    if length < 0 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"WARC record {headers.get('warc-record-id')}: "
-                         f"{len(rest)} bytes where {length} are announced")
+                         f"{len(rest) - 4} bytes where {length} are announced")
     segment, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
     return {"record_id": headers.get("warc-record-id"), "type": headers.get("warc-type"),
             "uri": headers.get("warc-target-uri"), "refers_to": headers.get("warc-refers-to"),
@@ -169,9 +170,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     record cut short, or one whose segments don't add up to the stated total
     length, fails the read. No archives give an empty result.
     """
-    # The first record of a file keeps its version line; the last one its end.
-    raw = spark.read.option("lineSep", BOUNDARY).text(path).select(
-        F.regexp_replace("value", r"^WARC/1\.1\r\n", "").cast("binary").alias("value"),
+    # Nothing stands before the first version line of a file.
+    raw = spark.read.option("lineSep", BOUNDARY).text(path).where("value <> ''").select(
+        F.col("value").cast("binary").alias("value"),
         F.substring_index("value", "\r\n\r\n", 1).contains("\r\nWARC-Segment-Number:").alias("cut"))
     whole = raw.where("NOT cut").select("value").mapInArrow(_parse, _RECORD)
     parts = raw.where("cut").select("value").mapInArrow(_parse, _RECORD)
