@@ -1,7 +1,4 @@
-"""Small hand-built inputs with known results.
-
-The names, URLs and times below are made up for the tests.
-"""
+"""Small inputs with known results."""
 
 from __future__ import annotations
 

@@ -1,7 +1,4 @@
-"""The per-order reconciliation state machine, batch and stream.
-
-Order ids, times and statuses are made up for the tests.
-"""
+"""The per-order reconciliation state machine, batch and stream."""
 
 from __future__ import annotations
 
