@@ -9,6 +9,7 @@ import time
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.streams import read_slices, run_to_end, scratch, write_slices
@@ -106,7 +107,7 @@ def test_batched_delivery_groups_and_restart(spark, data_root):
         "seq", "user_name", "url", "ts_ms")
     first = table.where(F.col("seq") < table.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0])
     write_slices(first, src, "seq", 2)
-    target = stores.FolderTarget(f"{out}/target")
+    target = stores.FolderTarget(f"file://{out}/target")
 
     def run():
         q = stores.stream_in_groups(read_slices(spark, src, table.schema), lambda: target,
@@ -127,3 +128,17 @@ def test_batched_delivery_groups_and_restart(spark, data_root):
 
 def stores_schema():
     return "seq bigint, user_name string, url string, ts_ms bigint"
+
+
+def test_failed_delivery_leaves_no_readable_file(spark):
+    out = scratch()
+    target = stores.FolderTarget(f"file://{out}").open()
+    target.send([{"seq": 1, "user_name": "a", "url": None, "ts_ms": 5}])
+    with pytest.raises(TypeError):
+        target.send([{"seq": object()}])
+    target.close()
+    again = stores.FolderTarget(f"file://{out}").open()
+    again.send([{"seq": 1, "user_name": "a", "url": None, "ts_ms": 5}])
+    again.close()
+    rows = stores.read_folder_target(spark, f"file://{out}", stores_schema()).collect()
+    assert [tuple(r) for r in rows] == [(1, "a", None, 5)]

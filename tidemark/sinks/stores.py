@@ -9,11 +9,11 @@ duplicates in stores that key by id.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from itertools import islice
 from typing import Callable, Iterable, Iterator
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,34 +99,40 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 # --- batched delivery ------------------------------------------------------
 
 class FolderTarget:
-    """A delivery target that appends received groups to a JSON-lines file.
+    """A delivery target that keeps received groups as JSON lines in a shared folder.
 
-    Each task (and each retry of it) writes its own file; every group is
-    written as complete lines tagged with a group id and flushed to the
-    file system before ``send`` returns, which is the moment of delivery.
-    Re-sent groups add lines; readers drop repeats by ``seq``.
+    ``path`` is an absolute path or a URI (``file://``, ``hdfs://``, ``s3://``).
+    Each task, and each retry of it, writes a file of its own. The file has a
+    hidden name until :meth:`close` moves it into place, so readers see whole
+    files only; a task that fails while it sends leaves nothing to read, and
+    its rows come again with the retry. Readers drop repeats by ``seq``.
     """
 
     def __init__(self, path: str) -> None:
         self.path = path
-        self._fh = None
+        self._file = None
 
     def open(self) -> "FolderTarget":
-        os.makedirs(self.path, exist_ok=True)
-        self._fh = open(os.path.join(self.path, f"{uuid.uuid4().hex}.json"), "a", encoding="utf-8")
+        self._fs, self._folder = fs.FileSystem.from_uri(self.path)
+        self._fs.create_dir(self._folder, recursive=True)
+        self._name = f"{uuid.uuid4().hex}.json"
+        self._file = self._fs.open_output_stream(f"{self._folder}/_{self._name}")
+        self._whole = True
         return self
 
     def send(self, rows: list[dict]) -> None:
         group = uuid.uuid4().hex
-        self._fh.write("".join(json.dumps({**r, "group_id": group}, ensure_ascii=False) + "\n"
-                               for r in rows))
-        self._fh.flush()
-        os.fsync(self._fh.fileno())
+        self._whole = False
+        self._file.write("".join(json.dumps({**r, "group_id": group}, ensure_ascii=False) + "\n"
+                                 for r in rows).encode())
+        self._whole = True
 
     def close(self) -> None:
-        if self._fh is not None:
-            self._fh.close()
-            self._fh = None
+        if self._file is not None:
+            self._file.close()
+            self._file = None
+            if self._whole:
+                self._fs.move(f"{self._folder}/_{self._name}", f"{self._folder}/{self._name}")
 
 
 def deliver_in_groups(df: DataFrame, target_factory: Callable, threshold: int = 10) -> None:
@@ -171,10 +177,9 @@ def stream_in_groups(stream: DataFrame, target_factory: Callable, checkpoint: st
 def read_folder_target(spark, path: str, schema: str) -> DataFrame:
     """Rows a :class:`FolderTarget` received, one per distinct ``seq``.
 
-    A line cut short by a crash is dropped; its group was not delivered and
-    is sent again after the restart.
+    A line that cannot be read fails the query instead of losing its row.
     """
-    got = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+    got = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return got.dropDuplicates(["seq"])
 
 
