@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import java_split, jvm_string_hash, render_millis, utf16_length
 from tidemark.operators import (
-    joins, lateness, layout, ranking, running, timers, transforms, udfs, windows, wordcount,
+    joins, journeys, lateness, layout, ranking, running, timers, transforms, udfs, windows, wordcount,
 )
 from tidemark.sources import click_log
 
 CLICK_SCHEMA = "seq long, user_name string, url string, ts_ms long"
 
-TWELVE = [("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
-          ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000),
-          ("Bob", "./cart", 7000), ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000),
-          ("Mary", "./home", 11000), ("Bob", "./cart", 13000), ("Bob", "./cart", 15000)]
+# Invented visitors of a bus company's pages.
+TEN = [("ines", "/maps", 400), ("tomo", "/fares?zone=3", 1900), ("ines", "/stops", 4700),
+       ("ruth", "/maps", 5200), ("ines", "/maps", 9999), ("tomo", "/maps", 10000),
+       ("ines", "/fares?zone=3&day=2", 10400), ("tomo", "/stops", 14800), ("ines", "/maps", 15100),
+       ("ines", "/stops", 21000)]
 
-EIGHT = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./prod?id=100", 3000),
-         ("Bob", "./prod?id=1", 3300), ("Alice", "./prod?id=200", 3200), ("Bob", "./home", 3500),
-         ("Bob", "./prod?id=2", 3800), ("Bob", "./prod?id=3", 4200)]
+# Clicks that arrive out of event-time order.
+UNORDERED = [("ruth", "/stops", 700), ("tomo", "/maps", 600), ("tomo", "/maps", 900),
+             ("ines", "/fares", 850), ("ruth", "/news", 500), ("ruth", "/maps", 1200),
+             ("tomo", "/stops", 800)]
 
 
 def clicks_of(spark, rows):
@@ -30,13 +32,13 @@ def clicks_of(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def twelve(spark):
-    return clicks_of(spark, TWELVE)
+def ten(spark):
+    return clicks_of(spark, TEN)
 
 
 @pytest.fixture(scope="module")
-def eight(spark):
-    return clicks_of(spark, EIGHT)
+def unordered(spark):
+    return clicks_of(spark, UNORDERED)
 
 
 def by_user_end(df, value="cnt"):
@@ -47,173 +49,218 @@ def by_user_end(df, value="cnt"):
 
 
 def test_word_counts(spark):
-    lines = spark.createDataFrame([(0, "f", "hello alpha"), (1, "f", "hello beta"),
-                                   (2, "f", "hello gamma")], "line_id long, file_name string, line string")
+    lines = spark.createDataFrame([(0, "f", "tea milk tea"), (1, "f", "milk"), (2, "g", "rye tea")],
+                                  "line_id long, file_name string, line string")
     counts = {r["word"]: r["cnt"] for r in wordcount.batch_word_count(lines).collect()}
-    assert counts == {"hello": 3, "alpha": 1, "beta": 1, "gamma": 1}
-    trace = wordcount.running_word_count(lines).where(F.col("word") == "hello").orderBy("line_id")
+    assert counts == {"tea": 3, "milk": 2, "rye": 1}
+    trace = wordcount.running_word_count(lines).where(F.col("word") == "tea").orderBy("line_id", "pos")
     assert [r["cnt"] for r in trace.collect()] == [1, 2, 3]
     assert wordcount.running_word_count(lines).count() == 6
 
 
-def test_user_counts_and_windows(twelve):
-    assert {r["user_name"]: r["cnt"] for r in running.user_click_count(twelve).collect()} == \
-        {"Alice": 1, "Bob": 8, "Mary": 3}
-    assert by_user_end(windows.tumbling_user_count(twelve)) == {
-        "Alice": {10: 1}, "Bob": {10: 6, 20: 2}, "Mary": {10: 2, 20: 1}}
-    assert by_user_end(windows.sliding_user_count(twelve, 10_000, 5_000)) == {
-        "Alice": {5: 1, 10: 1}, "Bob": {5: 2, 10: 6, 15: 5, 20: 2, 25: 1},
-        "Mary": {5: 1, 10: 2, 15: 2, 20: 1}}
-    assert by_user_end(windows.cumulating_user_count(twelve, 10_000, 5_000)) == {
-        "Alice": {5: 1, 10: 1}, "Bob": {5: 2, 10: 6, 15: 1, 20: 2},
-        "Mary": {5: 1, 10: 2, 15: 1, 20: 1}}
+def test_user_counts_and_windows(ten):
+    assert {r["user_name"]: r["cnt"] for r in running.user_click_count(ten).collect()} == \
+        {"ines": 6, "tomo": 3, "ruth": 1}
+    assert by_user_end(windows.tumbling_user_count(ten)) == {
+        "ines": {10: 3, 20: 2, 30: 1}, "tomo": {10: 1, 20: 2}, "ruth": {10: 1}}
+    assert by_user_end(windows.sliding_user_count(ten, 10_000, 5_000)) == {
+        "ines": {5: 2, 10: 3, 15: 2, 20: 2, 25: 2, 30: 1}, "tomo": {5: 1, 10: 1, 15: 2, 20: 2},
+        "ruth": {10: 1, 15: 1}}
+    assert by_user_end(windows.cumulating_user_count(ten, 10_000, 5_000)) == {
+        "ines": {5: 2, 10: 3, 15: 1, 20: 2, 25: 1, 30: 1}, "tomo": {5: 1, 10: 1, 15: 2, 20: 2},
+        "ruth": {10: 1}}
 
 
-def test_moving_average_hash_and_weighted_mean(spark, twelve):
-    avg = running.moving_avg_rows(twelve).orderBy("seq").collect()
+def test_windowed_traffic(ten):
+    views = {(r["url"], r["window_start_ms"]): r["cnt"] for r in windows.url_view_count(ten).collect()}
+    assert views == {("/maps", 0): 3, ("/fares?zone=3", 0): 1, ("/stops", 0): 1, ("/maps", 10000): 2,
+                     ("/fares?zone=3&day=2", 10000): 1, ("/stops", 10000): 1, ("/stops", 20000): 1}
+    visitors = {r["window_start_ms"]: r["uv"] for r in windows.window_uv(ten).collect()}
+    assert visitors == {0: 3, 10000: 2, 20000: 1}
+
+
+def test_moving_average_hash_and_weighted_mean(spark, ten):
     per_user = {}
-    for r in avg:
+    for r in running.moving_avg_rows(ten).orderBy("seq").collect():
         per_user.setdefault(r["user_name"], []).append(r["avg_ts_ms"])
-    assert per_user == {"Alice": [2000],
-                        "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250],
-                        "Mary": [1000, 3500, 6000]}
-    hashes = {r["user_name"]: r["h"] for r in twelve.select(
+    assert per_user == {"ines": [400, 2550, 5033, 6374, 10049, 14124], "tomo": [1900, 5950, 8900],
+                        "ruth": [5200]}
+    hashes = {r["user_name"]: r["h"] for r in ten.select(
         "user_name", jvm_string_hash("user_name").alias("h")).distinct().collect()}
-    assert hashes == {"Alice": 63350368, "Bob": 66965, "Mary": 2390779}
-    sql_hashes = udfs.user_hash(spark, twelve).select("user_name", "user_hash").distinct().collect()
+
+    def expected(name):
+        total = 0
+        for ch in name:
+            total = (31 * total + ord(ch)) & 0xFFFFFFFF
+        return total - (1 << 32) if total >> 31 else total
+
+    assert hashes == {name: expected(name) for name in ["ines", "tomo", "ruth"]}
+    sql_hashes = udfs.user_hash(spark, ten).select("user_name", "user_hash").distinct().collect()
     assert {r["user_name"]: r["user_hash"] for r in sql_hashes} == hashes
-    means = {r["user_name"]: r["avg_ts_ms"] for r in running.weighted_average(twelve).collect()}
-    assert means == {"Alice": 2000, "Bob": 8000, "Mary": 6000}
+    means = {r["user_name"]: r["avg_ts_ms"] for r in running.weighted_average(ten).collect()}
+    assert means == {"ines": 10266, "tomo": 8900, "ruth": 5200}
 
 
-def test_rankings(twelve):
+def test_averages_so_far_and_per_block(ten):
+    so_far = [(r["seq"], r["n_clicks"], r["avg_ts_ms"]) for r in
+              running.every_nth_average(ten, 2).orderBy("seq").collect()]
+    # ines: 2, 4 and 6 clicks; tomo: 2 clicks.
+    assert so_far == [(3, 2, 2550), (6, 2, 5950), (7, 4, 6374), (10, 6, 10266)]
+    blocks = [(r["seq"], r["user_name"], r["block"], r["avg_ts_ms"]) for r in
+              running.block_average(ten, 2).orderBy("seq").collect()]
+    assert blocks == [(3, "ines", 1, 2550), (6, "tomo", 1, 5950), (7, "ines", 2, 10199),
+                      (10, "ines", 3, 18050)]
+
+
+def test_rankings(ten):
     top = [(r["user_name"], r["cnt"], r["row_num"]) for r in
-           ranking.top_users(twelve, 2).orderBy("row_num").collect()]
-    assert top == [("Bob", 8, 1), ("Mary", 3, 2)]
+           ranking.top_users(ten, 2).orderBy("row_num").collect()]
+    assert top == [("ines", 6, 1), ("tomo", 3, 2)]
     wtop = sorted((r["window_end_ms"], r["row_num"], r["user_name"], r["cnt"])
-                  for r in ranking.window_top_users(twelve, 10_000, 2).collect())
-    assert wtop == [(10000, 1, "Bob", 6), (10000, 2, "Mary", 2),
-                    (20000, 1, "Bob", 2), (20000, 2, "Mary", 1)]
+                  for r in ranking.window_top_users(ten, 10_000, 2).collect())
+    assert wtop == [(10000, 1, "ines", 3), (10000, 2, "ruth", 1), (20000, 1, "ines", 2),
+                    (20000, 2, "tomo", 2), (30000, 1, "ines", 1)]
     values = sorted((r["window_end_ms"], r["rank"], r["value"])
-                    for r in ranking.window_top2_values(twelve).collect())
-    assert values == [(10000, 1, 6), (10000, 2, 2), (20000, 1, 2), (20000, 2, 1)]
+                    for r in ranking.window_top2_values(ten).collect())
+    assert values == [(10000, 1, 3), (10000, 2, 1), (20000, 1, 2), (20000, 2, 2), (30000, 1, 1)]
     hooked = sorted((r["window_end_ms"], r["rank"], r["value"]) for r in ranking.window_top2_values(
-        twelve, table_agg=ranking.top2_table_aggregate).collect())
+        ten, table_agg=ranking.top2_table_aggregate).collect())
     assert hooked == values
 
 
-def test_split_url(spark, twelve):
-    rows = udfs.split_url(twelve).collect()
-    assert len(rows) == 14
-    pieces = sorted((r["pos"], r["word"], r["length"]) for r in rows if r["seq"] == 3)
-    assert pieces == [(0, "./prod", 6), (1, "id=100", 6)]
+def test_split_url(spark, ten):
+    rows = udfs.split_url(ten).collect()
+    assert len(rows) == 12
+    pieces = sorted((r["pos"], r["word"], r["length"]) for r in rows if r["seq"] == 7)
+    assert pieces == [(0, "/fares", 6), (1, "zone=3&day=2", 12)]
 
 
-def test_running_leaders_and_maxima(eight):
+def test_running_leaders_and_maxima(unordered):
     leaders = [(r["leader"], r["leader_cnt"]) for r in
-               running.most_active_user(eight).orderBy("seq").collect()]
-    assert leaders == [("Mary", 1), ("Bob", 1), ("Alice", 1), ("Bob", 2), ("Alice", 2),
-                       ("Bob", 3), ("Bob", 4), ("Bob", 5)]
-    last_max = running.running_max(eight).where("seq = 8").first()
-    assert (last_max["url"], last_max["max_ts_ms"]) == ("./cart", 4200)
-    last_by = running.running_max_by(eight).where("seq = 8").first()
-    assert (last_by["url"], last_by["ts_ms"], last_by["best_seq"]) == ("./prod?id=3", 4200, 8)
-    alice = running.running_max_by(eight).where("seq = 5").first()
-    assert alice["best_seq"] == 5
-
-
-def test_row_fan_outs(eight):
-    first3 = eight.where("seq <= 3")
+               running.most_active_user(unordered).orderBy("seq").collect()]
+    assert leaders == [("ruth", 1), ("tomo", 1), ("tomo", 2), ("tomo", 2), ("ruth", 2), ("ruth", 3),
+                       ("tomo", 3)]
+    last_max = running.running_max(unordered).where("seq = 7").first()
+    assert (last_max["url"], last_max["max_ts_ms"]) == ("/maps", 900)
+    last_by = running.running_max_by(unordered).where("seq = 7").first()
+    assert (last_by["url"], last_by["ts_ms"], last_by["best_seq"]) == ("/maps", 900, 3)
+    assert running.running_max_by(unordered).where("seq = 5").first()["best_seq"] == 1
+
+
+def test_row_fan_outs(unordered):
+    first3 = unordered.where("seq <= 3")
     assert transforms.flatten_fields(first3).count() == 9
-    assert transforms.conditional_flatten(first3, "Mary", "Bob").count() == 4
-    fan = transforms.process_fan_out(first3, "Mary", "Bob").orderBy("seq", "pos").collect()
-    assert len(fan) == 6
-    assert fan[0]["value"] == "Mary clicks ./home"
-    assert fan[1]["value"] == "Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}"
+    assert transforms.conditional_flatten(first3, "ruth", "tomo").count() == 7
+    fan = transforms.process_fan_out(first3, "ruth", "tomo").orderBy("seq", "pos").collect()
+    assert len(fan) == 8
+    assert fan[0]["value"] == "ruth clicks /stops"
+    assert fan[1]["value"] == "Event{user='ruth', url='/stops', timestamp=1970-01-01 00:00:00.7}"
     lengths = [r["url_length"] for r in udfs.partition_enrich(first3).orderBy("seq").collect()]
-    assert lengths == [6, 6, 13]
+    assert lengths == [6, 5, 5]
 
 
 def test_window_join_and_cogroup(spark):
-    left = spark.createDataFrame([("a", "o1", 1000), ("b", "o2", 1000), ("a", "o3", 2000),
-                                  ("b", "o4", 2000), ("b", "o5", 5100)],
-                                 "user_name string, order_id string, ts_ms long")
-    right = spark.createDataFrame([(1, "a", 3000), (2, "b", 4000), (3, "a", 4500), (4, "b", 5500)],
-                                  "seq long, user_name string, ts_ms long")
-    pairs = joins.window_join(left, right, 5_000).collect()
-    assert Counter((r["user_name"], r["window_start_ms"]) for r in pairs) == \
-        Counter({("a", 0): 4, ("b", 0): 2, ("b", 5000): 1})
+    left = spark.createDataFrame([("p", "n1", 100), ("q", "n2", 4999), ("q", "n3", 5000),
+                                  ("p", "n4", 7300)], "user_name string, order_id string, ts_ms long")
+    right = spark.createDataFrame([(1, "p", 4000), (2, "p", 0), (3, "q", 4999), (4, "q", 9999),
+                                   (5, "r", 100)], "seq long, user_name string, ts_ms long")
+    pairs = sorted((r["order_id"], r["click_seq"]) for r in joins.window_join(left, right, 5_000).collect())
+    assert pairs == [("n1", 1), ("n1", 2), ("n2", 3), ("n3", 4)]
     groups = {(r["user_name"], r["window_start_ms"]): (r["order_ids"], r["click_seqs"]) for r in
-              joins.window_cogroup(left, right.where("seq <> 4"), 5_000).collect()}
-    assert groups == {("a", 0): (["o1", "o3"], [1, 3]), ("b", 0): (["o2", "o4"], [2]),
-                      ("b", 5000): (["o5"], [])}
+              joins.window_cogroup(left, right, 5_000).collect()}
+    assert groups == {("p", 0): (["n1"], [1, 2]), ("q", 0): (["n2"], [3]), ("q", 5000): (["n3"], [4]),
+                      ("p", 5000): (["n4"], []), ("r", 0): ([], [5])}
 
 
 def test_interval_join_bounds(spark):
-    orders = spark.createDataFrame([("o1", "Mary", 5000), ("o2", "Alice", 5000), ("o3", "Bob", 20000),
-                                    ("o4", "Alice", 20000), ("o5", "Cary", 51000)],
+    orders = spark.createDataFrame([("k1", "ines", 12000), ("k2", "tomo", 12000), ("k3", None, 12000)],
                                    "order_id string, user_name string, ts_ms long")
-    clicks = spark.createDataFrame(
-        [(1, "Bob", "./x", 2000), (2, "Alice", "./x", 3000), (3, "Alice", "./x", 3500),
-         (4, "Bob", "./x", 2500), (5, "Alice", "./x", 36000), (6, "Bob", "./x", 30000),
-         (7, "Bob", "./x", 23000), (8, "Bob", "./x", 33000),
-         # exactly on both bounds of o2
-         (9, "Alice", "./x", 0), (10, "Alice", "./x", 15000), (11, "Alice", "./x", 15001)],
-        CLICK_SCHEMA)
+    times = [("ines", 7000), ("ines", 6999), ("ines", 22000), ("ines", 22001), ("ines", 12000),
+             ("tomo", 30000), (None, 12000)]
+    clicks = clicks_of(spark, [(user, "/maps", t) for user, t in times])
     pairs = sorted((r["order_id"], r["click_ts_ms"]) for r in
                    joins.interval_join(orders, clicks, -5_000, 10_000).collect())
-    assert pairs == [("o2", 0), ("o2", 3000), ("o2", 3500), ("o2", 15000), ("o3", 23000),
-                     ("o3", 30000), ("o4", 15000), ("o4", 15001)]
+    assert pairs == [("k1", 7000), ("k1", 12000), ("k1", 22000)]
 
 
 def test_history_join_and_reconcile(spark):
-    app = spark.createDataFrame([("a", "app", 1000), ("b", "app", 2000), ("a", "app", 3000)],
-                                "order_id string, origin string, ts_ms long")
-    prov = spark.createDataFrame([("a", "x", "success", 3000), ("b", "x", "success", 4000),
-                                  ("a", "x", "success", 6000)],
-                                 "order_id string, origin string, status string, ts_ms long")
-    assert joins.history_join(app, prov).count() == 5
-    app2 = spark.createDataFrame([("order-1", "app", 1000), ("order-2", "app", 2000),
-                                  ("order-3", "app", 3500), ("order-4", "app", 9000),
-                                  ("order-4", "app", 9500)],
-                                 "order_id string, origin string, ts_ms long")
-    prov2 = spark.createDataFrame([("order-1", "x", "success", 3000), ("order-3", "x", "success", 4000),
-                                   ("order-4", "x", "pending", 8000), ("order-5", "x", "success", 1)],
-                                  "order_id string, origin string, status string, ts_ms long")
+    app_schema = "order_id string, origin string, ts_ms long"
+    prov_schema = "order_id string, origin string, status string, ts_ms long"
+    app = spark.createDataFrame([("h1", "app", 10), ("h1", "app", 20), ("h2", "app", 30)], app_schema)
+    prov = spark.createDataFrame([("h1", "bank", "success", t) for t in (5, 15, 900)]
+                                 + [("h3", "bank", "success", 10)], prov_schema)
+    assert joins.history_join(app, prov).count() == 6
+    app2 = spark.createDataFrame([(o, "app", t) for o, t in [
+        ("r1", 100), ("r1", 9000), ("r2", 50), ("r3", 400), ("r4", 5000)]], app_schema)
+    prov2 = spark.createDataFrame([(o, "bank", "success", t) for o, t in [
+        ("r1", 5100), ("r3", 5401), ("r4", 4999), ("r5", 7)]], prov_schema)
     out = sorted((r["order_id"], r["outcome"]) for r in
                  joins.reconcile_payments(app2, prov2, 5_000, 0).collect())
-    # order-4's provider record comes 1 s before the app record: both are reported missing.
-    assert out == [("order-1", "matched"), ("order-2", "provider_missing"),
-                   ("order-3", "matched"), ("order-4", "app_missing"),
-                   ("order-4", "provider_missing"), ("order-5", "app_missing")]
+    # r1 is answered just in time, r3 one millisecond late, r4 one too early.
+    assert out == [("r1", "matched"), ("r2", "provider_missing"), ("r3", "app_missing"),
+                   ("r3", "provider_missing"), ("r4", "app_missing"), ("r4", "provider_missing"),
+                   ("r5", "app_missing")]
 
 
 def test_behavior_pattern_rule_change(spark):
-    actions = spark.createDataFrame([(1, "Alice", "login", 1000), (2, "Alice", "pay", 2000),
-                                     (3, "Bob", "login", 3000), (4, "Bob", "order", 4000),
-                                     (5, "Bob", None, 4100), (6, None, "pay", 4200)],
-                                    "seq long, user_id string, action string, ts_ms long")
-    rules = spark.createDataFrame([(1, "login", "pay", 0), (2, "login", "order", 2500)],
+    actions = spark.createDataFrame(
+        [(1, "v1", "browse", 10), (2, "v2", "browse", 20), (3, "v1", "reserve", 30),
+         (4, "v2", "reserve", 120), (5, "v1", "cancel", 130), (6, "v2", None, 140),
+         (7, None, "cancel", 150), (8, "v2", "cancel", 160)],
+        "seq long, user_id string, action string, ts_ms long")
+    rules = spark.createDataFrame([(7, "browse", "reserve", 0), (9, "reserve", "cancel", 100)],
                                   "rule_id long, action1 string, action2 string, valid_from_ms long")
     got = sorted((r["user_id"], r["rule_id"], r["prev_seq"], r["seq"]) for r in
                  joins.behavior_pattern_match(actions, rules).collect())
-    assert got == [("Alice", 1, 1, 2), ("Bob", 2, 3, 4)]
+    assert got == [("v1", 7, 1, 3), ("v1", 9, 3, 5)]
+
+
+def test_last_click_before_an_order(spark):
+    clicks = clicks_of(spark, [("a", "/old", 1000), ("a", "/new", 5000), ("a", "/copy", 5000),
+                               ("a", "/after", 5001), (None, "/nobody", 10), ("b", None, 20)])
+    orders = spark.createDataFrame(
+        [("o1", "a", 5000), ("o1", "a", 5000), ("o2", "a", 4999), ("o3", "a", 999), ("o4", None, 9000),
+         ("o5", "b", 10**9)], "order_id string, user_name string, ts_ms long")
+    got = sorted((r["order_id"], r["click_seq"], r["click_ts_ms"], r["url"])
+                 for r in journeys.order_last_click(orders, clicks).collect())
+    assert got == [("o1", 2, 5000, "/new"), ("o1", 2, 5000, "/new"), ("o2", 1, 1000, "/old"),
+                   ("o3", None, None, None), ("o4", None, None, None), ("o5", 6, 20, None)]
+
+
+def test_page_flow_counts_redelivered_clicks_once(spark):
+    clicks = clicks_of(spark, [("a", "/x", 1), ("a", "/y", 5), ("a", "/x", 1), ("a", "/y", 9),
+                               ("b", "/y", 3), ("b", "/x", 2), ("b", None, 4), (None, "/x", 5),
+                               ("c", "", 7)])
+    got = {(r["from_url"], r["to_url"]): r["moves"] for r in journeys.page_flow(clicks).collect()}
+    assert got == {("/x", "/y"): 2, ("/y", "/y"): 1}
+
+
+def test_click_copies_and_union_watermark(spark):
+    log = spark.createDataFrame([("a", "/x", 9000), ("a", "/x", 9000), (None, "", 1)],
+                                "user_name string, url string, ts_ms long")
+    feed = clicks_of(spark, [("a", "/x", 9000), (None, None, 1), ("A", "/x", 9000)])
+    merged = {(r["user_name"], r["url"], r["ts_ms"]): (r["log_copies"], r["feed_copies"])
+              for r in transforms.merge_click_copies(log, feed).collect()}
+    assert merged == {("a", "/x", 9000): (2, 1), (None, "", 1): (1, 0), (None, None, 1): (0, 1),
+                      ("A", "/x", 9000): (0, 1)}
+    assert tuple(transforms.merged_watermark(log, feed).first()) == (6999, 3999, 3999)
+    assert tuple(transforms.merged_watermark(log, feed.limit(0)).first()) == (6999, None, None)
 
 
 def test_partition_by_rule(spark):
-    df = spark.createDataFrame([(v,) for v in range(1, 9)], "v int")
-    placed = layout.place_by(df, 4, F.pmod(F.col("v"), F.lit(2)))
+    df = spark.createDataFrame([(v,) for v in range(10, 17)], "v int")
+    placed = layout.place_by(df, 4, F.pmod(F.col("v"), F.lit(3)))
     parts = placed.rdd.glom().map(lambda rows: sorted(r["v"] for r in rows)).collect()
-    assert parts == [[2, 4, 6, 8], [1, 3, 5, 7], [], []]
+    assert parts == [[12, 15], [10, 13, 16], [11, 14], []]
 
 
 def test_event_time_followups(spark):
-    clicks = clicks_of(spark, [("Mary", "./home", 1000), ("Alice", "./cart", 11000),
-                               ("Bob", "./cart", 11001), ("Bob", "./cart", 11001)])
+    clicks = clicks_of(spark, [("a", "/x", 500), ("a", "/y", 10499), ("a", "/x", 10500),
+                               ("b", "/x", 500), ("b", "/x", 500)])
     out = timers.event_time_followup(clicks, 10_000)
     follow = sorted(r["at_ms"] for r in out.where("kind = 'followup'").collect())
-    assert follow == [11000, 21000, 21001]
-    assert out.where("kind = 'arrival'").count() == 4
+    assert follow == [10500, 10500, 20499, 20500]
+    assert out.where("kind = 'arrival'").count() == 5
 
 
 LATE = [(1, 1000), (2, 11999), (3, 9000), (4, 12000), (5, 8000), (6, 71999), (7, 7000),
@@ -236,6 +283,14 @@ def test_late_data_tags_and_counts(spark):
                      (70000, 0, 2)]
 
 
+def test_count_updates(spark):
+    clicks = spark.createDataFrame([(s, "u", "/a", t) for s, t in LATE], CLICK_SCHEMA)
+    got = sorted(((r["window_start_ms"], r["late_seq"] or 0, r["cnt"]) for r in lateness.url_count_updates(
+        lateness.tag_lateness(clicks, 10_000, 2_000, 60_000)).collect()))
+    # Two timely clicks, then one correction for each of the late clicks 5 and 7.
+    assert got == [(0, 0, 2), (0, 5, 3), (0, 7, 4), (10000, 0, 2), (70000, 0, 2)]
+
+
 def test_watermark_audit(spark):
     clicks = spark.createDataFrame([(s, "u", "./home", t) for s, t in LATE], CLICK_SCHEMA)
     audit = {r["seq"]: (r["watermark_ms"], r["is_late"]) for r in
@@ -262,13 +317,13 @@ def test_render_millis(spark):
 def test_click_line_parsing(spark):
     # Made-up log lines, including deliberately malformed ones.
     lines = spark.createDataFrame(
-        [("Mary, ./home, 1000", "f"), ("Bob,./cart,2000,extra", "f"), ("user_name, url, ts_ms", "f"),
+        [("Ana, ./tea, 31", "f"), ("Ugo,./rye,42,extra", "f"), ("user_name, url, ts_ms", "f"),
          ("", "f"), ("   ", "f"), ("Al, ./x, 12a", "f"), ("Al, ./x", "f"), (" , ./y, +7\r", "f"),
          ("Cy, ./z, 99999999999999999999", "f"), ("Dee, ./q, -5,", "f")],
         "line string, file_name string")
     clicks, rejects = click_log.split_parsed(click_log.parse_click_lines(lines), ["file_name"])
     got = sorted((r["user_name"], r["url"], r["ts_ms"]) for r in clicks.collect())
-    assert got == [("", "./y", 7), ("Bob", "./cart", 2000), ("Dee", "./q", -5), ("Mary", "./home", 1000)]
+    assert got == [("", "./y", 7), ("Ana", "./tea", 31), ("Dee", "./q", -5), ("Ugo", "./rye", 42)]
     assert rejects.count() == 6
     table = click_log.click_csv_table(lines).collect()
     assert len(table) == 8
@@ -315,8 +370,8 @@ def test_sessions_merge_at_exact_gap(spark):
     assert got == [("", 1000, 4500, 2), ("u", 1000, 5000, 2), ("u", 5001, 7001, 1)]
 
 
-def test_window_apply_hook_equals_native(spark, twelve):
-    hooked = windows.window_apply(twelve, "url", 10_000, windows.distinct_visitors_fn,
+def test_window_apply_hook_equals_native(spark, ten):
+    hooked = windows.window_apply(ten, "url", 10_000, windows.distinct_visitors_fn,
                                   windows.WINDOW_APPLY_SCHEMA)
-    native = windows.window_distinct_visitors(twelve, "url", 10_000)
+    native = windows.window_distinct_visitors(ten, "url", 10_000)
     assert Counter(map(tuple, hooked.collect())) == Counter(map(tuple, native.collect()))

@@ -44,7 +44,7 @@ def test_prefix_scan_matches_window(skewed, inclusive, keys, rows_per_chunk):
     got = prefix_scan(skewed, keys, ["seq"],
                       {"n": count_of("*"), "s": sum_of("v"), "mx": max_of("v"),
                        "first": min_of(F.struct("seq", "v"))},
-                      inclusive=inclusive, rows_per_chunk=rows_per_chunk, max_hot_keys=1000)
+                      inclusive=inclusive, rows_per_chunk=rows_per_chunk)
     want = _expected(skewed, inclusive, keys)
     g = {r["seq"]: (r["n"], r["s"], r["mx"], r["first"])
          for r in got.collect()}

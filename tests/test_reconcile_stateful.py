@@ -9,19 +9,19 @@ from tidemark.streaming import joins as sjoins
 APP = "order_id string, user_name string, origin string, ts_ms long"
 PROV = "order_id string, origin string, status string, ts_ms long"
 
-APP_ROWS = [("o1", "u", "app", 1000), ("o2", "u", "app", 2000), ("o3", "u", "app", 3500),
+APP_ROWS = [("o1", "u", "app", 700), ("o2", "u", "app", 1500), ("o3", "u", "app", 2600),
             # o4: a retry overwrites the waiting record; o5: provider before app.
             ("o4", "u", "app", 10000), ("o4", "u", "app", 12000), ("o5", "u", "app", 20000),
             # o6: matched, then a retry whose wait is cut short by the first timer.
             ("o6", "u", "app", 30000), ("o6", "u", "app", 33000)]
-PROV_ROWS = [("o1", "x", "success", 3000), ("o3", "x", "SUCCESS", 4000),
+PROV_ROWS = [("o1", "x", "success", 5600), ("o3", "x", "SUCCESS", 2600),
              ("o4", "x", "success", 16000), ("o5", "x", "pending", 19000),
              ("o6", "x", "success", 31000), ("o7", "x", "success", 40000)]
 
 EXPECTED = sorted([
-    ("o1", "matched", 1000, 3000, 3000),
-    ("o2", "provider_missing", 2000, None, 7000),
-    ("o3", "matched", 3500, 4000, 4000),
+    ("o1", "matched", 700, 5600, 5600),
+    ("o2", "provider_missing", 1500, None, 6500),
+    ("o3", "matched", 2600, 2600, 2600),
     # The first record's timer (15000) reports the retry before the provider comes.
     ("o4", "provider_missing", 12000, None, 15000),
     ("o4", "app_missing", None, 16000, 16000),

@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tidemark.operators.prefix import ROWS_PER_CHUNK_CONF
-from tidemark.plans import lateness, layout, running, text, windows, joins
+from tidemark.plans import journeys, joins, lateness, layout, running, text, windows
 
 CHUNKED_JOBS = [
     (running, "running_user_count"), (running, "running_max"), (running, "running_max_by"),
@@ -19,6 +19,8 @@ CHUNKED_JOBS = [
     (windows, "count_window"), (windows, "session_user_count"),
     (lateness, "watermark_bounded"), (lateness, "watermark_monotonic"),
     (lateness, "late_data_url_count"), (lateness, "late_rows"), (lateness, "timer_window_count"),
+    (lateness, "url_count_updates"), (running, "block_average"),
+    (journeys, "order_last_click"), (journeys, "page_flow"),
     (joins, "behavior_pattern_match"), (text, "streaming_word_count"),
 ]
 

@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.prefix import max_of, prefix_scan
 from tidemark.operators.windows import tumble_start
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``broadcast`` only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Used for control tables (rules, chunk summaries) whose size does not
-    grow with the click feed; a larger table falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def window_join(left: DataFrame, right: DataFrame, size_ms: int = 5_000) -> DataFrame:
     """Every (payment, click) pair of one user in the same tumbling window.
@@ -136,7 +125,7 @@ def behavior_pattern_match(actions: DataFrame, rules: DataFrame) -> DataFrame:
     The previous action comes from a skew-safe exclusive prefix maximum of
     ``(seq, action)`` per user. The rule in force at the current action's
     time is found by joining on the action pair plus the rule's validity
-    interval, with the counted-small rule table broadcast to every task.
+    interval; Spark broadcasts the rule table while its size allows.
     """
     named = actions.where(F.col("user_id").isNotNull()).select("seq", "user_id", "action", "ts_ms")
     with_prev = prefix_scan(named, ["user_id"], ["seq"],
@@ -144,7 +133,7 @@ def behavior_pattern_match(actions: DataFrame, rules: DataFrame) -> DataFrame:
     pairs = with_prev.where(F.col("_prev").isNotNull()).select(
         "seq", F.col("_prev.seq").alias("prev_seq"), "user_id",
         F.col("_prev.action").alias("_a"), F.col("action").alias("_b"), "ts_ms")
-    r = broadcast_if_small(rule_intervals(rules))
+    r = rule_intervals(rules)
     cond = ((pairs["_a"] == r["action1"]) & (pairs["_b"] == r["action2"])
             & (pairs["ts_ms"] >= r["valid_from_ms"])
             & (r["valid_to_ms"].isNull() | (pairs["ts_ms"] < r["valid_to_ms"])))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import max_of, prefix_scan
+from tidemark.operators.prefix import max_of, prefix_scan, sum_of
 from tidemark.operators.windows import tumble_start
 
 
@@ -71,6 +71,38 @@ def late_data_url_count(tagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def late_corrections(counts: DataFrame, late: DataFrame) -> DataFrame:
+    """One corrected count per late row: the rows counted in its window so far.
+
+    ``counts`` holds ``url, window_start_ms, window_end_ms, cnt`` and
+    ``last_seq``, a seq below every late row of that window; ``late`` holds the
+    late clicks. Both enter one running sum per (URL, window), so a page with
+    very many late clicks is split over tasks.
+    """
+    window = ["url", "window_start_ms", "window_end_ms"]
+    steps = (counts.select(*window, F.col("last_seq").alias("_at"),
+                           F.lit(None).cast("bigint").alias("late_seq"), F.col("cnt").alias("_n"))
+             .unionByName(late.select(*window, F.col("seq").alias("_at"),
+                                      F.col("seq").alias("late_seq"),
+                                      F.lit(1).cast("bigint").alias("_n"))))
+    summed = prefix_scan(steps, ["url", "window_start_ms"], ["_at"], {"cnt": sum_of("_n")})
+    return summed.where(F.col("late_seq").isNotNull()).select(*window, "late_seq", "cnt")
+
+
+def url_count_updates(tagged: DataFrame) -> DataFrame:
+    """Every count a window publishes: the first when it closes, then one per late click.
+
+    ``late_seq`` is null for the first count. A window closes once and for
+    all, so its late clicks all have a greater seq than its timely ones.
+    """
+    first = (tagged.where(F.col("tag") == "on_time")
+             .groupBy("url", "window_start_ms", "window_end_ms")
+             .agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("last_seq")))
+    published = first.select("url", "window_start_ms", "window_end_ms",
+                             F.lit(None).cast("bigint").alias("late_seq"), "cnt")
+    return published.unionByName(late_corrections(first, tagged.where(F.col("tag") == "late")))
+
+
 def late_rows(tagged: DataFrame) -> DataFrame:
     """The side output: rows too late for their window even with the lateness."""
     return tagged.where(F.col("tag") == "too_late").select(

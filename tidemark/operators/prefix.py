@@ -9,10 +9,11 @@ would then run in a single task.
 
 ``prefix_scan`` keeps the result exact and splits the work:
 
-1. One small statistics job reads only the order column (min, max, count).
+1. One small statistics job reads only the order column (min, max, count);
+   scans over the same input can share its result (:func:`order_span`).
 2. Keys with more than ``rows_per_chunk`` rows are "hot". Their number is at
-   most ``count / rows_per_chunk`` (further capped through
-   ``max_hot_keys``), so their list is broadcast with a proven size bound.
+   most ``count / rows_per_chunk`` (a million keys for a trillion rows), so
+   their list is broadcast with a proven size bound.
 3. Rows of hot keys are cut into ranges of the order column ("chunks") of
    about ``rows_per_chunk`` rows of the whole table each; cold keys form one
    chunk. The running value inside each (key, chunk) is a bounded window.
@@ -34,7 +35,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
-DEFAULT_MAX_HOT_KEYS = 100_000
 # Session setting that overrides the default chunk size for every job.
 ROWS_PER_CHUNK_CONF = "tidemark.prefix.rowsPerChunk"
 
@@ -113,35 +113,46 @@ def _key_columns(keys: list[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
+@dataclass(frozen=True)
+class Span:
+    """Smallest and largest value of an order column, and the number of rows."""
+
+    lo: int
+    hi: int
+    rows: int
+
+
+def order_span(df: DataFrame, lead: str) -> Span:
+    """The :class:`Span` of ``lead``, from one aggregate over that column alone."""
+    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    return Span(stats["lo"] or 0, stats["hi"] or 0, stats["n"])
+
+
 def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
-                  rows_per_chunk: int | None = None,
-                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS):
+                  rows_per_chunk: int | None = None, span: Span | None = None):
     """Add null-safe key stand-ins, a ``_hot`` flag and a ``_chunk`` number.
 
     Rows of keys with more than ``rows_per_chunk`` rows (all rows when
     ``keys`` is empty) get the range of ``lead`` they fall in, sized so that a
     chunk holds about ``rows_per_chunk`` rows of the whole input; other keys
-    get chunk 0. Returns the frame, the names of the key stand-in columns
+    get chunk 0. ``span`` gives the range of ``lead`` where it is known, for
+    ``df`` itself or for a table that holds its rows. Returns the frame, the names of the key stand-in columns
     and the number of chunks.
     """
     rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
-        lo, hi = 0, 0
-    n_chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / n_chunks))
-    chunk_of = F.floor((F.col(lead) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    span = span or order_span(df, lead)
+    n_chunks = max(1, math.ceil(span.rows / rows_per_chunk))
+    width = max(1, math.ceil((span.hi - span.lo + 1) / n_chunks))
+    chunk_of = F.floor((F.col(lead) - F.lit(span.lo)) / F.lit(width)).cast("bigint")
 
     kcols, knames = _key_columns(keys)
     base = df.select("*", *kcols)
     if keys:
-        hot_threshold = max(rows_per_chunk, math.ceil(n / max_hot_keys))
         hot = (base.groupBy(*knames).count()
-               .where(F.col("count") > hot_threshold)
+               .where(F.col("count") > rows_per_chunk)
                .select(*knames, F.lit(True).alias("_hot")))
-        # At most n / hot_threshold <= max_hot_keys rows: safe to broadcast.
+        # At most count / rows_per_chunk rows: safe to broadcast.
         base = base.join(F.broadcast(hot), knames, "left")
         base = base.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
     else:
@@ -152,8 +163,7 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 aggs: dict[str, Running], *, inclusive: bool = True,
-                rows_per_chunk: int | None = None,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                rows_per_chunk: int | None = None, span: Span | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: its value over the key's rows so far.
 
     ``order`` lists the order columns; the first must be integral and is
@@ -161,10 +171,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
     key. With ``inclusive`` the current row counts, otherwise only earlier
     rows do (a count is then 0 and other aggregates null for a key's first
     row). ``keys`` may be empty for a prefix over the whole input. Key
-    columns are compared null-safely: null is its own key.
+    columns are compared null-safely: null is its own key. ``span`` is the
+    known range of the first order column (see :func:`assign_chunks`).
     """
-    base, knames, n_chunks = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk,
-                                           max_hot_keys=max_hot_keys)
+    base, knames, _ = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk, span=span)
     part = knames + ["_chunk"]
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order)
@@ -178,9 +188,6 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
               .rowsBetween(Window.unboundedPreceding, -1))
     prev = totals.select(*part, *[a.merge_prev(F.col(f"_t_{name}")).over(w_prev)
                                   .alias(f"_pv_{name}") for name, a in aggs.items()])
-    if not keys and n_chunks <= 200_000:
-        # One summary row per chunk: bounded by count / rows_per_chunk.
-        prev = F.broadcast(prev)
     joined = inner.join(prev, part, "left")
     out = joined.select(*df.columns, *[
         a.combine(F.col(f"_in_{name}"), F.col(f"_pv_{name}")).alias(name)

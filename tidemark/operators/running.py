@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import EXACT, exact_int_mean
-from tidemark.operators.prefix import count_of, max_of, min_of, prefix_scan, sum_of
+from tidemark.operators.prefix import count_of, max_of, min_of, order_span, prefix_scan, sum_of
 
 
 def running_user_count(clicks: DataFrame) -> DataFrame:
@@ -76,10 +76,11 @@ def most_active_user(clicks: DataFrame) -> DataFrame:
     scans: per user for the counts, over the whole table for the leader.
     """
     named = clicks.select("seq", "user_name").where(F.col("user_name").isNotNull())
-    counted = prefix_scan(named, ["user_name"], ["seq"], {"cnt": count_of("*")})
+    span = order_span(named, "seq")
+    counted = prefix_scan(named, ["user_name"], ["seq"], {"cnt": count_of("*")}, span=span)
     lead = prefix_scan(counted, [], ["seq"],
                        {"_lead": max_of(F.struct(F.col("cnt").cast("bigint").alias("cnt"),
-                                                 "seq", "user_name"))})
+                                                 "seq", "user_name"))}, span=span)
     return lead.select("seq", F.col("_lead.user_name").alias("leader"),
                        F.col("_lead.cnt").alias("leader_cnt"))
 
@@ -116,6 +117,23 @@ def every_nth_average(clicks: DataFrame, n: int = 5) -> DataFrame:
                     exact_int_mean(F.col("_s"), F.col("n_clicks")).alias("avg_ts_ms")))
 
 
+def block_average(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """Per user, the integer mean ts_ms of each separate block of ``n`` clicks by seq.
+
+    Clicks are numbered with a skew-safe prefix count; the blocks are then
+    plain groups of ``n`` rows. A last block with fewer clicks gives no row.
+    """
+    numbered = prefix_scan(clicks.select("seq", "user_name", "ts_ms"), ["user_name"], ["seq"],
+                           {"_pos": count_of("*")})
+    block = F.floor((F.col("_pos") - 1) / n).cast("bigint") + 1
+    return (numbered.groupBy("user_name", block.alias("block"))
+            .agg(F.max("seq").alias("seq"), F.count(F.lit(1)).alias("_n"),
+                 F.sum(F.col("ts_ms").cast(EXACT)).alias("_s"))
+            .where(F.col("_n") == n)
+            .select("seq", "user_name", "block", exact_int_mean(F.col("_s"), F.col("_n"))
+                    .alias("avg_ts_ms")))
+
+
 def weighted_average(clicks: DataFrame, weight=None) -> DataFrame:
     """Per user, ``sum(ts_ms * w) div sum(w)`` exactly; null when weights sum to 0.
 

@@ -107,16 +107,31 @@ def union_clicks(log_clicks: DataFrame, feed_clicks: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def merge_click_copies(log_clicks: DataFrame, feed_clicks: DataFrame) -> DataFrame:
+    """One row per distinct click of log and feed, with its number of copies in each.
+
+    Copies are counted before the shuffle, so a click delivered very often
+    reaches its task as one row per input partition.
+    """
+    copies = union_clicks(log_clicks, feed_clicks)
+    return copies.groupBy("user_name", "url", "ts_ms").agg(
+        F.count_if(F.col("source") == "log").alias("log_copies"),
+        F.count_if(F.col("source") == "events").alias("feed_copies"))
+
+
 def merged_watermark(log_clicks: DataFrame, feed_clicks: DataFrame, log_delay_ms: int = 2_000,
                      feed_delay_ms: int = 5_000) -> DataFrame:
     """The watermark of the union: the smaller of each side's (max ts - delay - 1).
 
     This is what a stream's default ``min`` multiple-watermark policy reports
-    once both sides have been read.
+    once both sides have been read. A side without clicks holds the union back:
+    its watermark and the merged one are null.
     """
     both = union_clicks(log_clicks, feed_clicks)
     log_max = F.max(F.when(F.col("source") == "log", F.col("ts_ms")))
     feed_max = F.max(F.when(F.col("source") == "events", F.col("ts_ms")))
     return both.agg((log_max - F.lit(log_delay_ms + 1)).alias("log_wm"),
                     (feed_max - F.lit(feed_delay_ms + 1)).alias("events_wm")).select(
-        "log_wm", "events_wm", F.least("log_wm", "events_wm").alias("watermark_ms"))
+        "log_wm", "events_wm",
+        F.when(F.col("log_wm").isNotNull() & F.col("events_wm").isNotNull(),
+               F.least("log_wm", "events_wm")).alias("watermark_ms"))

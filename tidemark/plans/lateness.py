@@ -90,3 +90,17 @@ FROM g WHERE NOT is_late GROUP BY url, ws
 UNION ALL
 SELECT url, ws, ws + 10000, seq, 1::BIGINT FROM g WHERE is_late
 """
+
+
+def url_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL count a 10-second window publishes: at its close and per late click."""
+    return lateness.url_count_updates(lateness.tag_lateness(
+        click_events(spark, data_dir), 10_000, 2_000, 60_000))
+
+
+URL_COUNT_UPDATES_SQL = _TAGGED + """,
+k AS (SELECT *, COUNT(*) OVER (PARTITION BY url, ws ORDER BY seq) AS n FROM g WHERE tag <> 'too_late')
+SELECT url, ws AS window_start_ms, we AS window_end_ms, NULL::BIGINT AS late_seq, COUNT(*) AS cnt
+FROM k WHERE tag = 'on_time' GROUP BY url, ws, we
+UNION ALL SELECT url, ws, we, seq, n FROM k WHERE tag = 'late'
+"""

@@ -124,3 +124,13 @@ SELECT seq, user_name, n AS n_clicks, CAST(s // n AS BIGINT) AS avg_ts_ms FROM r
 """
 
 
+def block_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the integer mean ts_ms of each separate block of five clicks."""
+    return running.block_average(click_events(spark, data_dir), 5)
+
+
+BLOCK_AVERAGE_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_name ORDER BY seq) AS n FROM click_events)
+SELECT MAX(seq) AS seq, user_name, (n - 1) // 5 + 1 AS block, CAST(SUM(ts_ms) // 5 AS BIGINT) AS avg_ts_ms
+FROM r GROUP BY user_name, (n - 1) // 5 + 1 HAVING COUNT(*) = 5
+"""

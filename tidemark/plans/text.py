@@ -25,8 +25,10 @@ o AS (SELECT line_id, unnest(ws) AS word, unnest(range(len(ws))) AS pos FROM l)
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final count per exact word of the text lines."""
-    return wordcount.batch_word_count(text_lines(spark, data_dir))
+    """Final count per exact word of the text lines, written as a table and read back."""
+    out = run_dir(spark, "batch_word_count")
+    wordcount.batch_word_count(text_lines(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 BATCH_WORD_COUNT_SQL = _WORDS + "SELECT word, COUNT(*) AS cnt FROM o GROUP BY word"
@@ -92,10 +94,17 @@ FROM t
 
 
 def log_url_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URL view counts per 10-second window from raw click log lines."""
+    """URL view counts per 10-second window from raw click log lines.
+
+    The counts and the lines that do not parse are written to two tables;
+    the stored counts are returned.
+    """
     parsed = cl.parse_click_lines(click_log(spark, data_dir))
-    clicks, _ = cl.split_parsed(parsed, [])
-    return url_view_count(clicks, 10_000)
+    clicks, rejects = cl.split_parsed(parsed, [])
+    out = run_dir(spark, "log_url_view_count")
+    rejects.write.parquet(f"{out}/rejects")
+    url_view_count(clicks, 10_000).write.parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
 
 
 LOG_URL_VIEW_COUNT_SQL = _PARSED + """
@@ -143,3 +152,38 @@ UNION_STREAMS_SQL = _PARSED + """
 SELECT user_name, url, ts_ms, 'log' AS source FROM p WHERE ts_ms IS NOT NULL
 UNION ALL SELECT user_name, url, ts_ms, 'events' FROM click_events
 """
+
+
+def union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far event time has advanced in the log, in the feed and in their union."""
+    log_clicks, _ = cl.split_parsed(cl.parse_click_lines(click_log(spark, data_dir)), [])
+    return transforms.merged_watermark(log_clicks, click_events(spark, data_dir), 2_000, 5_000)
+
+
+UNION_WATERMARK_SQL = _PARSED + """
+SELECT l AS log_wm, e AS events_wm,
+       CASE WHEN l IS NOT NULL AND e IS NOT NULL THEN least(l, e) END AS watermark_ms
+FROM (SELECT (SELECT MAX(ts_ms) FROM p) - 2001 AS l, (SELECT MAX(ts_ms) FROM click_events) - 5001 AS e)
+"""
+
+
+def clean_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click table that reports read: log and feed merged, copies removed.
+
+    Lines that do not parse are written to a rejects table beside it.
+    """
+    parsed = cl.parse_click_lines(click_log(spark, data_dir))
+    log_clicks, rejects = cl.split_parsed(parsed, ["file_name"])
+    out = run_dir(spark, "clean_click_table")
+    rejects.write.parquet(f"{out}/rejects")
+    transforms.merge_click_copies(log_clicks, click_events(spark, data_dir)).write.parquet(
+        f"{out}/clicks")
+    return spark.read.parquet(f"{out}/clicks")
+
+
+CLEAN_CLICK_TABLE_SQL = _PARSED + """
+SELECT user_name, url, ts_ms, SUM(l)::BIGINT AS log_copies, SUM(e)::BIGINT AS feed_copies
+FROM (SELECT user_name, url, ts_ms, 1 AS l, 0 AS e FROM p WHERE ts_ms IS NOT NULL
+      UNION ALL SELECT user_name, url, ts_ms, 0, 1 FROM click_events)
+GROUP BY user_name, url, ts_ms
+"""

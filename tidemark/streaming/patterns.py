@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.operators.joins import broadcast_if_small, rule_intervals
+from tidemark.operators.joins import rule_intervals
 
 PAIR_SCHEMA = "seq long, prev_seq long, user_id string, _a string, _b string, ts_ms long"
 
@@ -43,7 +43,7 @@ def action_pairs(actions: DataFrame) -> DataFrame:
 
 
 def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
-    r = broadcast_if_small(rule_intervals(rules))
+    r = rule_intervals(rules)
     cond = ((pairs["_a"] == r["action1"]) & (pairs["_b"] == r["action2"])
             & (pairs["ts_ms"] >= r["valid_from_ms"])
             & (r["valid_to_ms"].isNull() | (pairs["ts_ms"] < r["valid_to_ms"])))
