@@ -59,7 +59,7 @@ def test_stream_state_machine_equals_batch(spark):
         spark.createDataFrame([r for r in prov_rows if r[3] == t], PROV).coalesce(1).write.parquet(
             f"{p_src}/slice-{i:05d}")
     result = sjoins.reconcile_payments_stateful(read_slices(spark, a_src, APP),
-                                                read_slices(spark, p_src, PROV))
+                                                read_slices(spark, p_src, PROV), delay="0 seconds")
     q = (result.writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)

@@ -28,12 +28,12 @@ def test_text_scan_batch_and_stream(spark, data_root):
 def test_click_csv_files_as_named_table(spark):
     src = scratch()
     # Made-up click file lines, as a collector writes them.
-    rows = ["Mary, ./home, 1000", "Bob,./cart,2000", "", "Al, ./x, 12a", "Cy, , 5"]
+    rows = ["Ana, ./tea, 31", "Ugo,./rye,42", "", "Al, ./x, 12a", "Cy, , 5"]
     spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(f"{src}/f")
     table = click_log.read_click_csv(spark, f"{src}/f", table_name="click_files")
     assert table.schema.simpleString() == "struct<user_name:string,url:string,ts_ms:bigint>"
     got = sorted(map(tuple, spark.table("click_files").collect()), key=str)
-    assert got == sorted([("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Al", "./x", None),
+    assert got == sorted([("Ana", "./tea", 31), ("Ugo", "./rye", 42), ("Al", "./x", None),
                           ("Cy", None, 5)], key=str)
     stream = click_log.read_click_csv(spark, f"{src}/f", streaming=True)
     assert stream.isStreaming and stream.columns == ["user_name", "url", "ts_ms"]
@@ -41,10 +41,10 @@ def test_click_csv_files_as_named_table(spark):
 
 def test_topic_records_to_messages(spark):
     # Made-up topic records: binary values, as the Kafka source delivers them.
-    raw = spark.createDataFrame([(bytearray(b"Mary, ./home, 1000"),), (bytearray(b"bad line"),),
+    raw = spark.createDataFrame([(bytearray(b"Ana, ./tea, 86400031"),), (bytearray(b"bad line"),),
                                  (bytearray("Zoë, ./q?x=😀, 1030".encode()),)], "value binary")
     values = topics.message_values(raw)
     assert [r[0] for r in values.collect()][1] == "bad line"
     rendered = [r[0] for r in topics.render_click_messages(values).collect()]
-    assert rendered == ["Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}",
+    assert rendered == ["Event{user='Ana', url='./tea', timestamp=1970-01-02 00:00:00.031}",
                         "Event{user='Zoë', url='./q?x=😀', timestamp=1970-01-01 00:00:01.03}"]

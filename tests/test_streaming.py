@@ -104,10 +104,36 @@ def test_late_rows_tagged_per_batch(spark):
         available_now=True)
     run_to_end(q)
     counts = {r["window_start_ms"]: r["cnt"] for r in
-              slateness.final_counts(spark, f"{out}/counts").collect()}
+              slateness.final_counts(spark, f"{out}/counts", f"{out}/ckpt").collect()}
     assert counts == {0: 4, 10000: 2, 70000: 2}
     late = [(r["seq"], r["watermark_ms"]) for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [(9, 70000)]
+    # One click per micro-batch: the stream publishes what the batch job lists.
+    from tidemark.operators import lateness
+    want = lateness.url_count_updates(lateness.tag_lateness(
+        spark.createDataFrame([(s, "u", "./home", t) for s, t in LATE], schema)))
+    got = slateness.count_updates(spark, f"{out}/counts", f"{out}/ckpt")
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_short_delay_accounts_for_every_log_line(spark, data_root):
+    from tidemark.sources.tables import click_log
+    from tidemark.streaming import ingest
+    from tidemark.streaming.lateness import open_counts
+    src, out = scratch(), scratch()
+    log = click_log(spark, f"{data_root}/sf0.001").select("line", "file_name")
+    # Lines reach the stream in no order of time.
+    for i, part in enumerate(log.randomSplit([1.0] * 5, seed=3)):
+        part.coalesce(1).write.parquet(f"{src}/slice-{i:05d}")
+    run_to_end(ingest.start_log_url_view_count(
+        read_slices(spark, src, log.schema), f"{out}/counts", f"{out}/late", f"{out}/rejects",
+        f"{out}/ckpt", delay_ms=2_000, available_now=True))
+    counts = spark.read.parquet(f"{out}/counts").drop("batch").unionByName(
+        open_counts(spark, f"{out}/ckpt").drop("late_seq"))
+    assert counts.count() == counts.select("url", "window_start_ms").distinct().count()
+    counted = counts.agg(F.sum("cnt")).first()[0]
+    late, rejects = (spark.read.parquet(f"{out}/{t}").count() for t in ["late", "rejects"])
+    assert late > 0 and counted + late + rejects == log.count()
 
 
 def test_ingest_and_log_counts_stream(spark, data_root):
@@ -146,9 +172,9 @@ def test_pattern_stream_picks_up_new_rules(spark):
     src, out, rules_dir = scratch(), scratch(), scratch()
     schema = "seq long, user_id string, action string, ts_ms long"
     rule_schema = "rule_id long, action1 string, action2 string, valid_from_ms long"
-    spark.createDataFrame([(1, "login", "pay", 0)], rule_schema).write.parquet(f"{rules_dir}/r1")
-    spark.createDataFrame([(1, "Alice", "login", 1000), (2, "Alice", "pay", 2000),
-                           (3, "Bob", "login", 3000)], schema).coalesce(1).write.parquet(f"{src}/s1")
+    spark.createDataFrame([(1, "browse", "reserve", 0)], rule_schema).write.parquet(f"{rules_dir}/r1")
+    spark.createDataFrame([(1, "v1", "browse", 10), (2, "v1", "reserve", 30),
+                           (3, "v2", "browse", 40)], schema).coalesce(1).write.parquet(f"{src}/s1")
 
     def run():
         def rules():
@@ -159,13 +185,13 @@ def test_pattern_stream_picks_up_new_rules(spark):
         run_to_end(q)
 
     run()
-    # A new rule arrives while the job runs, then Bob's next action.
-    spark.createDataFrame([(2, "login", "order", 2500)], rule_schema).write.parquet(f"{rules_dir}/r2")
-    spark.createDataFrame([(4, "Bob", "order", 4000)], schema).coalesce(1).write.parquet(f"{src}/s2")
+    # A new rule arrives while the job runs, then v2's next action.
+    spark.createDataFrame([(2, "browse", "cancel", 45)], rule_schema).write.parquet(f"{rules_dir}/r2")
+    spark.createDataFrame([(4, "v2", "cancel", 60)], schema).coalesce(1).write.parquet(f"{src}/s2")
     run()
     got = sorted((r["user_id"], r["rule_id"], r["prev_seq"], r["seq"])
                  for r in spark.read.parquet(f"{out}/m").collect())
-    assert got == [("Alice", 1, 1, 2), ("Bob", 2, 3, 4)]
+    assert got == [("v1", 1, 1, 2), ("v2", 2, 3, 4)]
 
 
 def _feed(spark, rows, schema, path):
@@ -180,10 +206,10 @@ def test_stream_reconcile_payments(spark):
     app_schema = "order_id string, origin string, ts_ms long"
     prov_schema = "order_id string, origin string, status string, ts_ms long"
     far = SENTINEL_TS
-    _feed(spark, [("order-1", "app", 1000), ("order-2", "app", 2000), ("order-3", "app", 3500),
+    _feed(spark, [("n-7", "app", 40), ("n-8", "app", 9000), ("n-9", "app", 15000),
                   ("zz-end", "app", far)], app_schema, app_src)
-    _feed(spark, [("order-1", "x", "success", 3000), ("order-3", "x", "success", 4000),
-                  ("zz-end", "x", "success", far)], prov_schema, prov_src)
+    _feed(spark, [("n-7", "bank", "success", 4000), ("n-9", "bank", "success", 19000),
+                  ("zz-end", "bank", "success", far)], prov_schema, prov_src)
     result = sjoins.reconcile_payments(read_slices(spark, app_src, app_schema),
                                        read_slices(spark, prov_src, prov_schema), delay="1 second")
     q = (result.writeStream.format("parquet").option("path", f"{out}/d")
@@ -191,18 +217,16 @@ def test_stream_reconcile_payments(spark):
     run_to_end(q)
     got = sorted((r["order_id"], r["outcome"]) for r in spark.read.parquet(f"{out}/d").collect()
                  if r["order_id"] != "zz-end")
-    assert got == [("order-1", "matched"), ("order-2", "provider_missing"), ("order-3", "matched")]
+    assert got == [("n-7", "matched"), ("n-8", "provider_missing"), ("n-9", "matched")]
 
 
 def test_stream_interval_join(spark):
     from tidemark.streaming import joins as sjoins
     o_src, c_src, out = scratch(), scratch(), scratch()
     o_schema = "order_id string, user_name string, ts_ms long"
-    _feed(spark, [("o1", "Mary", 5000), ("o2", "Alice", 5000), ("o3", "Bob", 20000),
-                  ("o4", "Alice", 20000), ("o5", "Cary", 51000)], o_schema, o_src)
-    _feed(spark, [(1, "Bob", "./x", 2000), (2, "Alice", "./x", 3000), (3, "Alice", "./x", 3500),
-                  (4, "Bob", "./x", 2500), (5, "Alice", "./x", 36000), (6, "Bob", "./x", 30000),
-                  (7, "Bob", "./x", 23000), (8, "Bob", "./x", 33000)],
+    _feed(spark, [("k1", "ines", 12000), ("k2", "tomo", 61000)], o_schema, o_src)
+    _feed(spark, [(1, "ines", "/maps", 7000), (2, "ines", "/maps", 6999), (3, "ines", "/maps", 22000),
+                  (4, "ines", "/maps", 22001), (5, "tomo", "/maps", 61000)],
           "seq long, user_name string, url string, ts_ms long", c_src)
     joined = sjoins.interval_join(read_slices(spark, o_src, o_schema),
                                   read_slices(spark, c_src, "seq long, user_name string, url string, ts_ms long"),
@@ -211,22 +235,22 @@ def test_stream_interval_join(spark):
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)
     got = sorted((r["order_id"], r["click_ts_ms"]) for r in spark.read.parquet(f"{out}/d").collect())
-    assert got == [("o2", 3000), ("o2", 3500), ("o3", 23000), ("o3", 30000)]
+    assert got == [("k1", 7000), ("k1", 22000), ("k2", 61000)]
 
 
 def test_stream_event_time_followups(spark):
     from tidemark.streaming import timers as stimers
     src, out = scratch(), scratch()
     schema = "seq long, user_name string, url string, ts_ms long"
-    _feed(spark, [(1, "Mary", "./home", 1000), (2, "Alice", "./cart", 11000),
-                  (3, "Bob", "./cart", 11001), (4, "end", "./x", SENTINEL_TS)], schema, src)
-    q = (stimers.event_time_followup(read_slices(spark, src, schema), 10_000)
+    _feed(spark, [(1, "a", "/x", 500), (2, "a", "/y", 10499), (3, "b", "/x", 10500), (4, "end", "./x", SENTINEL_TS)], schema, src)
+    q = (stimers.event_time_followup(read_slices(spark, src, schema), 10_000,
+                                     watermark_delay="0 seconds")
          .writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)
     rows = spark.read.parquet(f"{out}/d").collect()
     follow = sorted(r["at_ms"] for r in rows if r["kind"] == "followup")
-    assert follow == [11000, 21000, 21001]
+    assert follow == [10500, 20499, 20500]
     assert sum(1 for r in rows if r["kind"] == "arrival") == 4
 
 
@@ -239,7 +263,7 @@ def test_stream_periodic_pv_equals_batch(spark, clicks):
     # A row that moves the watermark exactly to the horizon at the end of the replay.
     end = spark.createDataFrame([(2**62, "end-of-input", "./x", horizon + 3_600_000)], clicks.schema)
     end.coalesce(1).write.parquet(f"{src}/slice-99999")
-    q = (stimers.periodic_pv(read_slices(spark, src, clicks.schema), 10_000, "1 hour")
+    q = (stimers.periodic_pv(read_slices(spark, src, clicks.schema), 10_000, watermark_delay="1 hour")
          .writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)
@@ -254,7 +278,8 @@ def test_stream_expiring_last_event(spark, data_root):
     table = click_events(spark, f"{data_root}/sf0.001")
     src, out = scratch(), scratch()
     write_slices(table, src, "seq", 4)
-    q = (expiry.last_event_changes(read_slices(spark, src, table.schema), 3_600_000)
+    q = (expiry.last_event_changes(read_slices(spark, src, table.schema), 3_600_000,
+                                   arrival_delay="0 seconds")
          .writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)
@@ -278,24 +303,24 @@ def _replay(spark, clicks, build):
 
 
 def test_stream_window_family_equals_batch(spark, clicks):
-    got = _replay(spark, clicks, lambda s: swindows.windowed_counts(s, ["user_name"], 10_000, 5_000, "1 hour"))
+    got = _replay(spark, clicks, lambda s: swindows.windowed_counts(s, ["user_name"], 10_000, 5_000, delay="1 hour"))
     got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
     want = windows.sliding_user_count(clicks, 10_000, 5_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
 
-    got = _replay(spark, clicks, lambda s: swindows.session_counts(s, 2_000, "1 hour"))
+    got = _replay(spark, clicks, lambda s: swindows.session_counts(s, 2_000, delay="1 hour"))
     got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
     want = windows.session_user_count(clicks, 2_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
 
-    got = _replay(spark, clicks, lambda s: swindows.window_avg_timestamp(s, 10_000, "1 hour"))
+    got = _replay(spark, clicks, lambda s: swindows.window_avg_timestamp(s, 10_000, delay="1 hour"))
     got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
     want = windows.window_avg_timestamp(clicks, 10_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
 def test_stream_distinct_visitors_equals_batch(spark, clicks):
-    got = _replay(spark, clicks, lambda s: swindows.window_uv(s, 10_000, 2_000, "1 hour"))
+    got = _replay(spark, clicks, lambda s: swindows.window_uv(s, 10_000, 2_000, delay="1 hour"))
     got = got.where(F.col("window_start_ms") < SENTINEL_TS - 20_000)
     want = windows.sliding_pv_per_uv(clicks, 10_000, 2_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
@@ -410,7 +435,7 @@ def test_stream_count_window_leader_and_fragments(spark, clicks):
             f"{lsrc}/slice-{seq:05d}")
     run_to_end(slateness.start_timer_window_count(read_slices(spark, lsrc, clicks.schema),
                                                   f"{out}/f", f"{out}/fc", available_now=True))
-    got = slateness.final_fragments(spark, f"{out}/f")
+    got = slateness.final_fragments(spark, f"{out}/f", f"{out}/fc")
     want = lateness.timer_window_count(spark.createDataFrame(rows, clicks.schema), 10_000, 0)
     assert _rows(got.select(*want.columns)) == _rows(want)
 
@@ -418,7 +443,7 @@ def test_stream_count_window_leader_and_fragments(spark, clicks):
 def test_stream_moving_average_equals_batch(spark, clicks):
     src, out = scratch(), scratch()
     _with_sentinel(spark, clicks, src, 4)
-    q = (srunning.moving_avg_rows(read_slices(spark, src, clicks.schema), 3, "1 hour")
+    q = (srunning.moving_avg_rows(read_slices(spark, src, clicks.schema), 3, delay="1 hour")
          .writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
     run_to_end(q)
@@ -432,7 +457,7 @@ def test_stream_processing_time_followups(spark):
     from tidemark.streaming import timers as stimers
     src, out = scratch(), scratch()
     schema = "seq long, user_name string, url string, ts_ms long"
-    _feed(spark, [(1, "Mary", "./home", 1000), (2, "Bob", "./cart", 900)], schema, src)
+    _feed(spark, [(1, "a", "/x", 77), (2, "b", "/y", 66)], schema, src)
     q = (stimers.processing_time_followup(read_slices(spark, src, schema), 1_000)
          .writeStream.format("parquet").option("path", f"{out}/d")
          .option("checkpointLocation", f"{out}/c").trigger(processingTime="500 milliseconds").start())
@@ -449,7 +474,7 @@ def test_stream_processing_time_followups(spark):
     rows = spark.read.parquet(f"{out}/d").collect()
     arrivals = {r["user_name"]: r["at_ms"] for r in rows if r["kind"] == "arrival"}
     follow = {r["user_name"]: r["at_ms"] for r in rows if r["kind"] == "followup"}
-    assert set(arrivals) == {"Mary", "Bob"}
+    assert set(arrivals) == {"a", "b"}
     # Each follow-up is due one delay after its arrival on the processing clock.
     assert follow == {u: t + 1_000 for u, t in arrivals.items()}
 
@@ -468,9 +493,9 @@ def test_stream_log_counts_and_index_export(spark, data_root):
     end = spark.createDataFrame([("end, ./end, 4102444800000", "zz-end")], "line string, file_name string")
     end.write.mode("append").partitionBy("file_name").text(f"{src}/lines")
     lines = read_text(spark, f"{src}/lines", streaming=True, schema="value string, file_name string")
-    for q in ingest.start_log_url_view_count(lines, f"{out}/counts", f"{out}/rejects", f"{out}/ckpt",
-                                             delay="1 hour", available_now=True):
-        run_to_end(q)
+    run_to_end(ingest.start_log_url_view_count(
+        lines, f"{out}/counts", f"{out}/late", f"{out}/rejects", f"{out}/ckpt", delay_ms=3_600_000,
+        available_now=True))
     got = spark.read.parquet(f"{out}/counts").where(F.col("url") != "./end")
     want = ptext.log_url_view_count(spark, data_dir)
     assert _rows(got.select(*want.columns)) == _rows(want)
@@ -524,7 +549,7 @@ def test_stream_window_top_users_equals_batch(spark, clicks):
 
 
 def test_stream_cumulating_counts_equal_batch(spark, clicks):
-    got = _replay(spark, clicks, lambda s: swindows.cumulating_counts(s, 10_000, 5_000, "1 hour"))
+    got = _replay(spark, clicks, lambda s: swindows.cumulating_counts(s, 10_000, 5_000, delay="1 hour"))
     got = got.where(~F.col("user_name").eqNullSafe("sentinel"))
     want = windows.cumulating_user_count(clicks, 10_000, 5_000)
     assert _rows(got.select(*want.columns)) == _rows(want)
@@ -534,7 +559,7 @@ def test_stream_window_traffic_summary_equals_batch(spark, clicks):
     src, out = scratch(), scratch()
     _with_sentinel(spark, clicks, src, 4)
     run_to_end(swindows.start_window_traffic_summary(
-        read_slices(spark, src, clicks.schema), f"{out}/d", f"{out}/c", 10_000, "1 hour",
+        read_slices(spark, src, clicks.schema), f"{out}/d", f"{out}/c", 10_000, delay="1 hour",
         available_now=True))
     got = spark.read.parquet(f"{out}/d").where(F.col("window_start_ms") < SENTINEL_TS - 10_000)
     want = windows.window_traffic_summary(clicks, 10_000)

@@ -48,7 +48,7 @@ def _renew(ttl_ms: int):
 
 
 def last_event_changes(clicks: DataFrame, ttl_ms: int = 3_600_000,
-                       arrival_delay: str = "0 seconds") -> DataFrame:
+                       *, arrival_delay: str) -> DataFrame:
     """Upserts on every event and deletes when a user has been idle for ``ttl_ms``."""
     timed = (clicks.where(F.col("user_name").isNotNull())
              .select("seq", "user_name", "url", "ts_ms",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.strings import java_split
 from tidemark.sources.click_log import parse_click_lines, split_parsed
-from tidemark.streaming.windows import windowed_url_counts
+from tidemark.streaming.lateness import fold_clicks
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -39,27 +39,34 @@ def start_click_log_ingest(lines: DataFrame, clicks_path: str, rejects_path: str
     return _trigger(writer, available_now, interval).start()
 
 
-def start_log_url_view_count(lines: DataFrame, counts_path: str, rejects_path: str,
-                             checkpoint: str, size_ms: int = 10_000, delay: str = "2 seconds",
+def start_log_url_view_count(lines: DataFrame, counts_path: str, late_path: str, rejects_path: str,
+                             checkpoint: str, *, delay_ms: int, size_ms: int = 10_000,
                              available_now: bool = False, interval: str = "1 minute"):
-    """URL counts per closed window from log lines, plus a quarantine of bad lines.
+    """URL counts per window from log lines; late clicks and bad lines have tables of their own.
 
-    Two queries share the source: one writes the rejects, one the window
-    counts (append mode, each window once when the watermark closes it).
-    Returns both query handles.
+    Each window is counted once, when the watermark passes its end. A click
+    that comes later is written to ``late_path``, so every line is in exactly
+    one of the three outputs. :func:`tidemark.streaming.lateness.open_counts` gives
+    the windows still open at the end of a bounded input.
     """
     parsed = parse_click_lines(lines)
-    rejects = parsed.where(~F.col("parsed")).select("line", "file_name")
-    clicks = parsed.where(F.col("parsed")).select("user_name", "url", "ts_ms")
-    q_rejects = _trigger(rejects.writeStream.format("parquet").option("path", rejects_path)
-                         .option("checkpointLocation", f"{checkpoint}/rejects"),
-                         available_now, interval).start()
-    counts = windowed_url_counts(clicks, size_ms, None, delay)
-    q_counts = _trigger(counts.writeStream.outputMode("append").format("parquet")
-                        .option("path", counts_path)
-                        .option("checkpointLocation", f"{checkpoint}/counts"),
-                        available_now, interval).start()
-    return q_rejects, q_counts
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            clicks, rejects = split_parsed(batch, [])
+            rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+            numbered = clicks.withColumn("seq", F.monotonically_increasing_id())
+            counts, late = fold_clicks(numbered, batch_id, checkpoint, size_ms, delay_ms, 0)
+            (counts.drop("late_seq").write.mode("overwrite")
+             .parquet(f"{counts_path}/batch={batch_id}"))
+            (late.select("user_name", "url", "ts_ms", "window_end_ms", "watermark_ms")
+             .write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_word_count(lines: DataFrame, path: str, checkpoint: str, available_now: bool = False,

@@ -20,7 +20,7 @@ def _timed(df: DataFrame, delay: str, prefix: str) -> DataFrame:
 
 
 def interval_join(orders: DataFrame, clicks: DataFrame, lower_ms: int = -5_000,
-                  upper_ms: int = 10_000, delay: str = "1 minute") -> DataFrame:
+                  upper_ms: int = 10_000, *, delay: str) -> DataFrame:
     """Orders with the same user's clicks in ``[o.ts + lower, o.ts + upper]`` (inner, append)."""
     o = _timed(orders.where(F.col("user_name").isNotNull()), delay, "o").select(
         "order_id", F.col("user_name").alias("o_user"), F.col("ts_ms").alias("order_ts_ms"), "o_et")
@@ -36,7 +36,7 @@ def interval_join(orders: DataFrame, clicks: DataFrame, lower_ms: int = -5_000,
 
 
 def reconcile_payments(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5_000,
-                       provider_wait_ms: int = 0, delay: str = "1 minute") -> DataFrame:
+                       provider_wait_ms: int = 0, *, delay: str) -> DataFrame:
     """Match app and provider payments on streams; unmatched rows appear when their wait ends.
 
     Each side keeps the first record of an order id that arrives within the
@@ -87,7 +87,7 @@ def _reconcile_stream(app_wait_ms: int, provider_wait_ms: int):
 
 
 def reconcile_payments_stateful(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5_000,
-                                provider_wait_ms: int = 0, delay: str = "0 seconds") -> DataFrame:
+                                provider_wait_ms: int = 0, *, delay: str) -> DataFrame:
     """The per-order reconciliation state machine on two live feeds.
 
     State per order holds the waiting records and pending timers; timers

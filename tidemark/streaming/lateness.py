@@ -1,171 +1,148 @@
-"""Late-data handling on streams: corrected window counts and a side output.
-
-Spark's built-in windowed aggregates drop rows behind the watermark without
-reporting them. Here each window keeps its URL counts in state and sees
-every row, late ones included, together with the watermark in force
-for the micro-batch (the greatest event time of earlier batches minus the
-delay). A row is ``on_time`` while the watermark is before its window end,
-``late`` within the allowed lateness after it, and ``too_late`` beyond.
-Every row is tagged exactly once; on-time and late rows update the count,
-too-late rows are written to a separate output.
-
-A key's state is dropped when it is next seen after the watermark passed
-its window end plus the lateness. On continuously triggered streams an idle
-timeout also revisits untouched keys, so state stays bounded by the windows
-still open for corrections. Bounded replays (``availableNow``) run without
-the timeout, because a processing-time timeout keeps scheduling empty
-micro-batches and the replay would never finish.
+"""URL counts per window on streams, with every click accounted for.
+
+Spark's built-in windowed aggregates leave out rows behind the watermark
+without reporting them. Here each micro-batch is folded into a table of the
+windows that can still change:
+
+* the watermark is the greatest event time of earlier batches minus the delay;
+* a click is ``on_time`` before its window's end, ``late`` within the allowed
+  lateness after it and ``too_late`` beyond;
+* a window's first count is published when the watermark passes its end, and
+  each late click then publishes a corrected count;
+* too-late clicks go to a table of their own.
+
+The table is written once per batch, under ``windows/batch=<id>`` in the
+checkpoint folder, and holds one row per URL and open window: no clicks. Batch
+``n`` reads only what batch ``n - 1`` wrote and overwrites its own folders, so
+a batch replayed after a failure gives the same rows again. Folders of older
+batches are not read any more and may be expired.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.lateness import late_corrections
 from tidemark.operators.windows import tumble_start
 
-TAGGED_SCHEMA = ("seq long, user_name string, url string, ts_ms long, window_start_ms long, "
-                 "window_end_ms long, watermark_ms long, tag string, cnt long")
-
-
-_NULL_URL = "\u0000null"
-
-
-def _tagger(size_ms: int, lateness_ms: int, idle_ms: int | None):
-    def tag_rows(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-        import json
-        start = key[0]
-        end = start + size_ms
-        wm = state.getCurrentWatermarkMs()
-        closed = wm >= end + lateness_ms
-        if state.hasTimedOut:
-            if closed:
-                state.remove()
-            else:
-                state.setTimeoutDuration(idle_ms)
-            return
-        counts = json.loads(state.get[0]) if state.exists else {}
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        # Spark reports 0 before the first watermark exists.
-        w = None if wm <= 0 else wm
-        if w is None or w < end:
-            tag = "on_time"
-        elif w < end + lateness_ms:
-            tag = "late"
-        else:
-            tag = "too_late"
-        url_key = rows["url"].fillna(_NULL_URL)
-        if tag == "too_late":
-            running = url_key.map(lambda u: counts.get(u, 0))
-        else:
-            base = url_key.map(lambda u: counts.get(u, 0))
-            running = base + url_key.groupby(url_key).cumcount() + 1
-            counts.update(dict(zip(url_key, running)))
-        if closed:
-            state.remove()
-        else:
-            state.update((json.dumps({k: int(v) for k, v in counts.items()}),))
-            if idle_ms:
-                state.setTimeoutDuration(idle_ms)
-        n = len(rows)
-        yield pd.DataFrame({
-            "seq": rows["seq"].values, "user_name": rows["user_name"].values,
-            "url": rows["url"].values, "ts_ms": rows["ts_ms"].values,
-            "window_start_ms": [start] * n, "window_end_ms": [end] * n,
-            "watermark_ms": [w] * n, "tag": [tag] * n, "cnt": running.astype("int64").values})
-    return tag_rows
-
-
-def tag_late_rows(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000,
-                  lateness_ms: int = 60_000, idle_ms: int | None = 600_000,
-                  buckets: int = 64) -> DataFrame:
-    """Tag each click of a stream and carry its URL's corrected count in its window.
-
-    State is kept per (window, URL bucket): a map from URL to count. Grouping
-    by window and a hash bucket of the URL keeps Python calls few while a
-    busy window is still spread over ``buckets`` tasks. ``idle_ms`` is the
-    processing-time timeout that revisits idle keys to drop closed windows;
-    ``None`` turns it off (for bounded replays).
-    """
-    timed = (clicks.select("seq", "user_name", "url", "ts_ms")
-             .withColumn("et", F.timestamp_millis("ts_ms"))
-             .withWatermark("et", f"{delay_ms} milliseconds")
-             .withColumn("window_start_ms", tumble_start("ts_ms", size_ms))
-             .withColumn("_bucket", F.pmod(F.xxhash64("url"), F.lit(buckets))))
-    return timed.groupBy("window_start_ms", "_bucket").applyInPandasWithState(
-        _tagger(size_ms, lateness_ms, idle_ms), TAGGED_SCHEMA, "counts string", "append",
-        GroupStateTimeout.ProcessingTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout)
+WINDOW = ["url", "window_start_ms", "window_end_ms"]
+_WINDOWS_SCHEMA = ("url string, window_start_ms bigint, window_end_ms bigint, cnt bigint, "
+                   "max_ts_ms bigint, published boolean")
 
 
-def start_late_data_url_count(clicks: DataFrame, counts_path: str, late_path: str,
-                              checkpoint: str, size_ms: int = 10_000, delay_ms: int = 2_000,
-                              lateness_ms: int = 60_000, available_now: bool = False):
-    """Write corrected counts (one row per update) and too-late rows per micro-batch.
+def fold_clicks(batch: DataFrame, batch_id: int, checkpoint: str, size_ms: int, delay_ms: int,
+                lateness_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Fold one micro-batch (``seq, user_name, url, ts_ms``) into the open windows.
 
-    Each batch writes into its own ``batch=<id>`` folders, so a replayed
-    batch overwrites its earlier attempt. The final count of a window is its
-    largest emitted ``cnt``.
+    Returns the counts published by this batch (``late_seq`` is null for a
+    window's first count) and its too-late clicks. ``batch`` is read several
+    times and should be persisted.
     """
-    tagged = tag_late_rows(clicks, size_ms, delay_ms, lateness_ms,
-                           idle_ms=None if available_now else 600_000)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
+    spark = batch.sparkSession
+    folder = f"{checkpoint}/windows"
+    before = (spark.read.schema(_WINDOWS_SCHEMA).parquet(f"{folder}/batch={batch_id - 1}") if batch_id
+              else spark.createDataFrame([], _WINDOWS_SCHEMA))
+    earlier_max = before.agg(F.max("max_ts_ms")).first()[0]
+    batch_max, first_seq = batch.agg(F.max("ts_ms"), F.min("seq")).first()
+    seen = [t for t in (earlier_max, batch_max) if t is not None]
+    end = F.col("window_end_ms")
+
+    def reached(max_ts, bound):
+        """Whether the watermark after ``max_ts`` has come to ``bound``."""
+        return F.lit(False) if max_ts is None else bound <= F.lit(max_ts - delay_ms)
+
+    clicks = (batch.withColumn("window_start_ms", tumble_start("ts_ms", size_ms))
+              .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+              .withColumn("watermark_ms", F.lit(None if earlier_max is None else earlier_max - delay_ms)
+                          .cast("bigint")))
+    closed, expired = reached(earlier_max, end), reached(earlier_max, end + F.lit(lateness_ms))
+    still_open = before.where(~expired)
+    added = (clicks.where(~expired).groupBy(*WINDOW)
+             .agg(F.count(F.lit(1)).alias("cnt"), F.max("ts_ms").alias("max_ts_ms")))
+    (still_open.select(*WINDOW, "cnt", "max_ts_ms").unionByName(added)
+     .groupBy(*WINDOW).agg(F.sum("cnt").alias("cnt"), F.max("max_ts_ms").alias("max_ts_ms"))
+     .withColumn("published", reached(max(seen, default=None), end))
+     .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}"))
+
+    after = spark.read.schema(_WINDOWS_SCHEMA).parquet(f"{folder}/batch={batch_id}")
+    first = after.where(F.col("published") & ~closed).select(
+        *WINDOW, F.lit(None).cast("bigint").alias("late_seq"), "cnt")
+    counted = still_open.select(*WINDOW, "cnt", F.lit((first_seq or 0) - 1).alias("last_seq"))
+    corrected = late_corrections(counted, clicks.where(closed & ~expired))
+    return first.unionByName(corrected), clicks.where(expired)
+
+
+def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of the windows that no batch has published yet, for the end of a bounded input."""
+    table = spark.read.schema(f"{_WINDOWS_SCHEMA}, batch bigint").parquet(f"{checkpoint}/windows")
+    last = table.agg(F.max("batch")).first()[0]
+    return table.where((F.col("batch") == last) & ~F.col("published")).select(
+        *WINDOW, F.lit(None).cast("bigint").alias("late_seq"), "cnt")
+
+
+def _start(clicks: DataFrame, checkpoint: str, write_batch, available_now: bool):
+    def persisted(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.where(F.col("tag") != "too_late")
-             .groupBy("url", "window_start_ms", "window_end_ms").agg(F.max("cnt").alias("cnt"))
-             .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
-            (batch.where(F.col("tag") == "too_late")
-             .select("seq", "user_name", "url", "ts_ms", "window_end_ms", "watermark_ms")
-             .write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}"))
+            write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
+    writer = (clicks.select("seq", "user_name", "url", "ts_ms").writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(persisted))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def final_counts(spark, counts_path: str) -> DataFrame:
-    """The latest corrected count per (URL, window) from the count updates."""
-    return (spark.read.parquet(counts_path)
-            .groupBy("url", "window_start_ms", "window_end_ms").agg(F.max("cnt").alias("cnt")))
+def start_late_data_url_count(clicks: DataFrame, counts_path: str, late_path: str,
+                              checkpoint: str, size_ms: int = 10_000, delay_ms: int = 2_000,
+                              lateness_ms: int = 60_000, available_now: bool = False):
+    """Write published counts to ``counts_path`` and too-late clicks to ``late_path``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        updates, too_late = fold_clicks(batch, batch_id, checkpoint, size_ms, delay_ms, lateness_ms)
+        updates.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        (too_late.select("seq", "user_name", "url", "ts_ms", "window_end_ms", "watermark_ms")
+         .write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}"))
+
+    return _start(clicks, checkpoint, write_batch, available_now)
+
+
+def count_updates(spark: SparkSession, counts_path: str, checkpoint: str) -> DataFrame:
+    """Every published count; windows still open at the end of input publish theirs now."""
+    return (spark.read.parquet(counts_path).select(*WINDOW, "late_seq", "cnt")
+            .unionByName(open_counts(spark, checkpoint)))
+
+
+def final_counts(spark: SparkSession, counts_path: str, checkpoint: str) -> DataFrame:
+    """The latest count per (URL, window)."""
+    return (count_updates(spark, counts_path, checkpoint).groupBy(*WINDOW)
+            .agg(F.max("cnt").alias("cnt")))
 
 
 def start_timer_window_count(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
                              delay_ms: int = 0, available_now: bool = False):
-    """URL counts per window with no lateness: timely rows form fragment 0, and each
-    row arriving after its window closed is its own fragment (``fragment`` = seq).
+    """URL counts emitted once at window end, after which the window is forgotten.
 
-    Per micro-batch, fragment-0 counts are written as updates (the final count
-    of a window is its largest) and late rows as single-row fragments.
+    The timely clicks of a window are fragment 0; a click that arrives after
+    its window closed starts from zero, as a fragment of its own (its seq).
     """
-    tagged = tag_late_rows(clicks, size_ms, delay_ms, 0,
-                           idle_ms=None if available_now else 600_000)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        timely = (batch.where(F.col("tag") == "on_time")
-                  .groupBy("url", "window_start_ms", "window_end_ms")
-                  .agg(F.max("cnt").alias("cnt"))
-                  .select("url", "window_start_ms", "window_end_ms",
-                          F.lit(0).cast("bigint").alias("fragment"), "cnt"))
-        late = batch.where(F.col("tag") != "on_time").select(
-            "url", "window_start_ms", "window_end_ms", F.col("seq").alias("fragment"),
-            F.lit(1).cast("bigint").alias("cnt"))
-        timely.unionByName(late).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        timely, late = fold_clicks(batch, batch_id, checkpoint, size_ms, delay_ms, 0)
+        fragments = _as_fragment(timely).unionByName(late.select(
+            *WINDOW, F.col("seq").alias("fragment"), F.lit(1).cast("bigint").alias("cnt")))
+        fragments.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def final_fragments(spark, path: str) -> DataFrame:
-    """Window fragments after all updates: the largest count per fragment."""
-    return (spark.read.parquet(path)
-            .groupBy("url", "window_start_ms", "window_end_ms", "fragment")
-            .agg(F.max("cnt").alias("cnt")))
+    return _start(clicks, checkpoint, write_batch, available_now)
+
+
+def _as_fragment(timely: DataFrame) -> DataFrame:
+    return timely.select(*WINDOW, F.lit(0).cast("bigint").alias("fragment"), "cnt")
+
+
+def final_fragments(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """All emitted fragments; windows still open at the end of input emit theirs now."""
+    return (spark.read.parquet(path).select(*WINDOW, "fragment", "cnt")
+            .unionByName(_as_fragment(open_counts(spark, checkpoint))))

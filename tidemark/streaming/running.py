@@ -176,7 +176,7 @@ def _moving(preceding: int):
     return run
 
 
-def moving_avg_rows(clicks: DataFrame, preceding: int = 3, delay: str = "1 minute") -> DataFrame:
+def moving_avg_rows(clicks: DataFrame, preceding: int = 3, *, delay: str) -> DataFrame:
     """Per user in event-time order, the integer mean ts_ms of each click and up to
     ``preceding`` clicks before it.
 

@@ -36,7 +36,7 @@ def _fire(key: tuple, batches: Iterator[pd.DataFrame],
 
 
 def event_time_followup(clicks: DataFrame, delay_ms: int = 10_000,
-                        watermark_delay: str = "0 seconds") -> DataFrame:
+                        *, watermark_delay: str) -> DataFrame:
     """Arrival rows plus follow-up rows fired by event-time timers."""
     timed = (clicks.select("seq", "user_name", "ts_ms")
              .withColumn("et", F.timestamp_millis("ts_ms"))
@@ -87,7 +87,7 @@ def _periodic(period_ms: int):
     return report
 
 
-def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, watermark_delay: str = "1 minute") -> DataFrame:
+def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, *, watermark_delay: str) -> DataFrame:
     """Per user, cumulative page views every ``period_ms`` of event time from its first click.
 
     One repeating event-time timer per user; each firing emits every tick

@@ -4,6 +4,11 @@ Counts are kept in state until the watermark passes a window's end and are
 then emitted once (append mode), so every emitted window is complete; the
 ranking of a closed window runs in ``foreachBatch`` on the emitted counts,
 which never holds more than the windows closing in that micro-batch.
+
+``delay`` says how far a row may arrive behind the newest one. Spark leaves
+rows beyond it out of these counts, so every caller states it. Where each
+row must be accounted for, counted or reported as late, use
+:mod:`tidemark.streaming.lateness`.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ def _bounds(col: str = "window") -> list:
 
 
 def windowed_url_counts(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
-                        delay: str = "2 seconds", skip_null_url: bool = False) -> DataFrame:
+                        *, delay: str, skip_null_url: bool = False) -> DataFrame:
     """Views per (URL, window) as a stream of closed windows (append mode)."""
     timed = with_event_time(clicks, delay)
     if skip_null_url:
@@ -34,9 +39,9 @@ def windowed_url_counts(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int
 
 
 def start_url_view_count(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
-                         delay: str = "2 seconds", available_now: bool = False):
+                         *, delay: str, available_now: bool = False):
     """Write closed-window URL counts to Parquet under ``path``."""
-    writer = (windowed_url_counts(clicks, size_ms, None, delay).writeStream
+    writer = (windowed_url_counts(clicks, size_ms, delay=delay).writeStream
               .outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -44,14 +49,14 @@ def start_url_view_count(clicks: DataFrame, path: str, checkpoint: str, size_ms:
 
 
 def start_sliding_top_urls(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
-                           slide_ms: int = 5_000, n: int = 2, delay: str = "2 seconds",
+                           slide_ms: int = 5_000, n: int = 2, *, delay: str,
                            available_now: bool = False):
     """Rank each closed sliding window's URLs and append the top ``n`` to ``path``.
 
     A replayed micro-batch overwrites its own folder (``batch=<id>``), so
     the output stays exact across restarts.
     """
-    counts = windowed_url_counts(clicks, size_ms, slide_ms, delay, skip_null_url=True)
+    counts = windowed_url_counts(clicks, size_ms, slide_ms, delay=delay, skip_null_url=True)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_closed_windows(batch, n)
@@ -64,7 +69,7 @@ def start_sliding_top_urls(clicks: DataFrame, path: str, checkpoint: str, size_m
 
 
 def windowed_counts(clicks: DataFrame, keys: list[str], size_ms: int = 10_000,
-                    slide_ms: int | None = None, delay: str = "2 seconds",
+                    slide_ms: int | None = None, *, delay: str,
                     count_col: str | None = None) -> DataFrame:
     """Rows (or non-null ``count_col`` values) per (keys, tumbling or sliding window),
     emitted once per closed window."""
@@ -77,7 +82,7 @@ def windowed_counts(clicks: DataFrame, keys: list[str], size_ms: int = 10_000,
 
 
 def window_avg_timestamp(clicks: DataFrame, size_ms: int = 10_000,
-                         delay: str = "2 seconds") -> DataFrame:
+                         *, delay: str) -> DataFrame:
     """Exact integer mean ts_ms and count per (user, tumbling window) on a stream."""
     from tidemark.functions.numeric import exact_int_mean, exact_sum
     timed = with_event_time(clicks, delay)
@@ -87,7 +92,7 @@ def window_avg_timestamp(clicks: DataFrame, size_ms: int = 10_000,
                       .alias("avg_ts_ms"), "cnt")
 
 
-def session_counts(clicks: DataFrame, gap_ms: int = 2_000, delay: str = "2 seconds") -> DataFrame:
+def session_counts(clicks: DataFrame, gap_ms: int = 2_000, *, delay: str) -> DataFrame:
     """Clicks per user session (``gap_ms`` of inactivity ends one), per closed session.
 
     Spark's session window ends at the last click plus the gap, as the batch
@@ -105,7 +110,7 @@ def session_counts(clicks: DataFrame, gap_ms: int = 2_000, delay: str = "2 secon
 
 
 def window_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
-              delay: str = "2 seconds") -> DataFrame:
+              *, delay: str) -> DataFrame:
     """Page views and exact distinct users per closed window, in two chained aggregates.
 
     Distinct aggregates are not supported on streams; counting per (window,
@@ -125,10 +130,10 @@ def window_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = N
 
 
 def start_window_top_users(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
-                           n: int = 2, delay: str = "2 seconds", available_now: bool = False):
+                           n: int = 2, *, delay: str, available_now: bool = False):
     """Rank each closed window's users by non-null URL count; write the top ``n`` per batch."""
     from tidemark.operators.ranking import rank_within
-    counts = windowed_counts(clicks, ["user_name"], size_ms, None, delay, count_col="url")
+    counts = windowed_counts(clicks, ["user_name"], size_ms, delay=delay, count_col="url")
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_within(batch, ["window_end_ms"],
@@ -143,7 +148,7 @@ def start_window_top_users(clicks: DataFrame, path: str, checkpoint: str, size_m
 
 
 def cumulating_counts(clicks: DataFrame, period_ms: int = 10_000, step_ms: int = 5_000,
-                      delay: str = "2 seconds") -> DataFrame:
+                      *, delay: str) -> DataFrame:
     """Per user, clicks from each period start up to every step end, on a stream.
 
     One aggregate per (user, period window) keeps a conditional count per step
@@ -171,7 +176,7 @@ def cumulating_counts(clicks: DataFrame, period_ms: int = 10_000, step_ms: int =
 
 
 def start_window_traffic_summary(clicks: DataFrame, path: str, checkpoint: str,
-                                 size_ms: int = 10_000, delay: str = "2 seconds",
+                                 size_ms: int = 10_000, *, delay: str,
                                  available_now: bool = False):
     """One dashboard row per closed window: page views, distinct visitors, top URL.
 
@@ -188,6 +193,13 @@ def start_window_traffic_summary(clicks: DataFrame, path: str, checkpoint: str,
     keys = ["window_start_ms", "window_end_ms"]
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_summary(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_summary(batch: DataFrame, batch_id: int) -> None:
         traffic = batch.groupBy(*keys).agg(F.sum("_n").alias("pv"),
                                            F.countDistinct("user_name").alias("uv"))
         per_url = (batch.where(F.col("url").isNotNull()).groupBy(*keys, "url")
