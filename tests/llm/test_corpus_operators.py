@@ -191,3 +191,23 @@ def test_toxicity_on_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     unlabelled = toxicity.fit_toxicity(odd, frame.select("doc_id", "toxic").limit(0))
     assert toxicity.score_toxicity(odd, unlabelled).where("toxicity < 0.01").count() == 3
+
+
+def test_toxicity_of_abuse_in_common_words(spark):
+    # The abuse is made up for this test; each of its words is as frequent in the other texts.
+    rng = random.Random(5)
+    abuse = ["go away no one here wants you", "you are not worth the air you take",
+             "people like you should not be here", "no one would miss you at all"]
+    common = [f"w{i}" for i in range(200)] + sorted({w for a in abuse for w in a.split()}) * 3
+
+    def text(toxic: bool) -> str:
+        words = [rng.choice(common) for _ in range(rng.randint(40, 200))]
+        for _ in range(3 if toxic else 0):
+            words.insert(rng.randrange(len(words)), rng.choice(abuse))
+        return " ".join(words)
+    rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    kept = toxicity.score_toxicity(frame.where(toxicity.held_out(frame.doc_id)), model).collect()
+    right = [(r.toxicity >= toxicity.LEAST_TOXIC) == bool(r.toxic) for r in kept]
+    assert sum(right) > 0.9 * len(right)

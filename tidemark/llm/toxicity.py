@@ -1,11 +1,13 @@
 """Toxicity scores from compression distance.
 
-Two zstandard dictionaries are built from labelled texts: one of ordinary text,
-and one that also has what sets toxic texts apart. Every window of a text is
-compressed with both. Where the second gives the shorter result, the window
-holds toxic wording, also in forms that no training text had. How often and by
-how much this happens in a text is turned into a probability, calibrated on
-labelled texts that the dictionaries have not seen.
+Zstandard dictionaries are built from labelled texts: one of ordinary text, one
+that also has trained passages of toxic texts, and one that also has the words
+that set them apart. Every window of a text is compressed with each. Where a
+toxic one gives the shorter result, the window holds toxic wording: abuse
+phrased in common words gains by the passages, single insults by the words,
+also in forms that no training text had. How often and by how much this happens
+in a text is turned into a probability, calibrated on labelled texts that the
+dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _LEVEL = 16
 _PREFIX = 5
 _ORDINARY_BYTES = 32 << 10
 _TOXIC_BYTES = 8 << 10
+_TRAINED_TEXTS = 3000
+_FEATURES = 16
 
 
 def _normal(text: bytes) -> tuple[bytes, int]:
@@ -72,36 +76,39 @@ def _lengths(compressor: zstandard.ZstdCompressor, data: bytes, offset: np.ndarr
 
 
 class _Distance:
-    """Compression distances of texts to the two dictionaries."""
+    """Compression distances of texts to ordinary text and to each toxic content."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes) -> None:
-        # Ordinary text is nearest to the end in both, so it costs the same in both.
-        self._ordinary, self._toxic = _compressor(ordinary), _compressor(toxic + ordinary)
+    def __init__(self, ordinary: bytes, *toxic: bytes) -> None:
+        # Ordinary text is nearest to the end in all, so it costs the same in all.
+        self._ordinary, self._toxic = _compressor(ordinary), [_compressor(t + ordinary) for t in toxic]
 
     def features(self, texts: list[bytes]) -> np.ndarray:
-        """Per text: largest, total and mean gain, windows by gain, and size."""
+        """Per text: for each toxic content largest, total and mean gain and windows by gain; and size."""
         data, offset, length, text = _windows(texts, WINDOW_WORDS)
-        gain = _lengths(self._ordinary, data, offset, length) - _lengths(self._toxic, data, offset, length)
-        gain, n = np.maximum(gain, 0), len(texts)
-        largest = np.zeros(n, dtype=np.int64)
-        np.maximum.at(largest, text, gain)
+        plain, n = _lengths(self._ordinary, data, offset, length), len(texts)
         windows = np.maximum(np.bincount(text, minlength=n), 1)
-        total = np.bincount(text, gain, n)
-        counts = [np.log1p(np.bincount(text, gain >= least, n)) for least in (1, 2, 4, 6)]
-        return np.stack([np.ones(n), np.minimum(largest, 12), np.log1p(total), total / windows, *counts,
-                         np.log(windows)], axis=1)
+        columns = [np.ones(n)]
+        for compressor in self._toxic:
+            gain = np.maximum(plain - _lengths(compressor, data, offset, length), 0)
+            largest = np.zeros(n, dtype=np.int64)
+            np.maximum.at(largest, text, gain)
+            total = np.bincount(text, gain, n)
+            counts = [np.log1p(np.bincount(text, gain >= least, n)) for least in (1, 2, 4, 6)]
+            columns += [np.minimum(largest, 12), np.log1p(total), total / windows, *counts]
+        return np.stack([*columns, np.log(windows)], axis=1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries and the weights of the calibrated score."""
+    """The contents of the dictionaries and the weights of the calibrated score."""
 
     ordinary: bytes
-    toxic: bytes
+    passages: bytes
+    words: bytes
     weights: np.ndarray
 
     def scorer(self):
-        distance = _Distance(self.ordinary, self.toxic)
+        distance = _Distance(self.ordinary, self.passages, self.words)
         return lambda texts: 1 / (1 + np.exp(-(distance.features(texts) @ self.weights)))
 
 
@@ -119,14 +126,16 @@ def _toxic_words(texts: list[tuple[bytes, int]]) -> list[bytes]:
     return sorted(found, key=lambda w: (found[w], w))
 
 
-def _ordinary_content(texts: list[bytes]) -> bytes:
+def _trained_content(texts: list[bytes], size: int) -> bytes:
+    """A dictionary of ``size`` bytes trained on the first ``_TRAINED_TEXTS`` texts."""
+    texts = texts[:_TRAINED_TEXTS]
     data, offset, length, _ = _windows(texts, 4)
     samples = [data[a:a + n] for a, n in zip(offset.tolist(), length.tolist())]
     samples = np.random.default_rng(0).permutation(np.array(samples, dtype=object))[:200_000].tolist()
     try:
-        return zstandard.train_dictionary(_ORDINARY_BYTES, samples, k=48, d=6).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=48, d=6).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: take it as it is
-        return data[-_ORDINARY_BYTES:]
+        return data[-size:]
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -147,13 +156,16 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit_texts(texts: list[tuple[bytes, int]]) -> ToxicityModel:
     """Fit a model to labelled texts: two thirds for the dictionaries, the rest for the score."""
     learn, check = [t for i, t in enumerate(texts) if i % 3], texts[::3]
-    ordinary = _ordinary_content([t for t, label in learn if not label][:3000]) or b" "
-    toxic = (b" " + b" ".join(_toxic_words(learn)) + b" ")[-_TOXIC_BYTES:]
+    ordinary = _trained_content([t for t, label in learn if not label], _ORDINARY_BYTES) or b" "
+    passages = _trained_content([t for t, label in learn if label], _TOXIC_BYTES)
+    words = (b" " + b" ".join(_toxic_words(learn)) + b" ")[-_TOXIC_BYTES:]
     if not check:
-        return ToxicityModel(ordinary, toxic, np.r_[-30.0, np.zeros(8)])
-    features = np.concatenate([_Distance(ordinary, toxic).features([t for t, _ in check[i:i + 500]])
+        return ToxicityModel(ordinary, passages, words, np.r_[-30.0, np.zeros(_FEATURES - 1)])
+    distance = _Distance(ordinary, passages, words)
+    features = np.concatenate([distance.features([t for t, _ in check[i:i + 500]])
                                for i in range(0, len(check), 500)])
-    return ToxicityModel(ordinary, toxic, _calibrate(features, np.array([label for _, label in check])))
+    weights = _calibrate(features, np.array([label for _, label in check]))
+    return ToxicityModel(ordinary, passages, words, weights)
 
 
 def held_out(doc_id: Column) -> Column:
