@@ -133,6 +133,23 @@ def test_personal_data(spark):
     assert all(got[i].spans == "" and got[i].base_sha256 == hashlib.sha256(b"").hexdigest() for i in (2, 3, 4, 5))
 
 
+def test_personal_data_before_capitals_and_digits(spark):
+    # Numbers and accounts are made up for this test or taken from public examples.
+    card = "4111 1111 1111 1111"
+    cases = [("iban", "GB82WEST12345698765432", "The bank"), ("iban", "DE89 3704 0044 0532 0130 00", "BIC COBADEFFXXX"),
+             ("iban", "NO93 8601 1117 947", "2024 A"), ("iban", "FR14 2004 1010 0505 0001 3M02 606", "7 X")]
+    cases += [("phone", number, card) for number in (
+        "+44 20 7946 0958", "+44 (0)20 7946 0958", "+1 555-010-9999", "+15550109999", "+33 1 23 45 67 89",
+        "+49 30 123456", "+354 555 1234", "+1 (555) 010-9999")]
+    rows = [(i, f"é {span} {after}") for i, (_, span, after) in enumerate(cases)]
+    for row in pii.span_report(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        kind, span, after = cases[row.doc_id]
+        text = rows[row.doc_id][1]
+        found = [(k, text[int(a):int(b)]) for k, a, b in (s.split(":") for s in row.spans.split(","))]
+        assert (kind, span) in found
+        assert after != card or found == [("card", card), (kind, span)]
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='side-bar ad'>buy<div>now</div></div>"
             "<header>site</header><article><header><h1>A &amp; B</h1><p>by</p></header><p>one<br>two\n three<p>"

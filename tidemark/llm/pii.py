@@ -8,6 +8,8 @@ with a confirmed checksum and with words near the span that name its kind.
 Cards and phone numbers are proposed twice. The wide pattern takes any run of
 digits and separators, so a phone number followed by a card is one run that no
 validator accepts; the narrow one then finds both parts in their usual forms.
+Phone numbers and accounts end where the length that their country gives them
+is reached, so digits and capitals that follow don't join them.
 
 Everything is built from SQL functions. Possessive quantifiers keep the
 patterns linear on long runs and free of recursion.
@@ -25,10 +27,36 @@ WIDE = {
     "card": (r"[0-9](?:[ -]?[0-9]){15,}+", None),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+"),
 }
+#: Calling codes by the number of digits that follow them.
+PHONE_DIGITS = {
+    "8": "45|47|65|216|356|357|371|50[2-6]|852|853|965|968|973|974",
+    "9": "27|31|33|34|40|41|48|51|56|61|94|212|233|254|351|380|420|421|966",
+    "10": "1|7|30|44|52|57|58|90|91|98",
+    "8,9": "32|36|66|213|886|971|972",
+    "7,9": "46|353",
+    "9,10": "81|84",
+    "10,11": "54|55|86",
+    "7,11": "39|43|49",
+}
+#: Countries by the length of their account numbers.
+ACCOUNT_LENGTH = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_PHONE = (r"\+(?:[0-9]{1,3}+ ?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}|"
+          + "|".join(rf"(?:{codes})(?: ?\(0\))?(?:[ .()-]{{0,2}}[0-9]){{{n}}}" for n, codes in PHONE_DIGITS.items())
+          + rf"|(?!{'|'.join(PHONE_DIGITS.values())})[0-9](?:[ .()-]{{0,2}}[0-9]){{7,12}})(?![0-9])")
+_ACCOUNT = "|".join(f"(?:{codes})(?: ?[A-Z0-9]){{{n - 2}}}" for n, codes in ACCOUNT_LENGTH.items())
 NARROW = {
-    "card": (r"(?<![0-9])(?:[0-9]{16,19}+|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])", None),
-    "phone": (r"\+[0-9]{1,3}+ ?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}(?![0-9])", "+"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", None),
+    # Phone numbers are matched too, so that no card starts inside one; they have too few digits to be valid.
+    "card": (rf"{_PHONE}|(?<![0-9])(?:[0-9]{{16,19}}+|[0-9]{{4}}([ -])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}})(?![0-9])",
+             None),
+    "phone": (_PHONE, "+"),
+    "iban": (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", None),
 }
 #: Words that name a kind, in the languages of the corpus.
 CONTEXT = {
