@@ -159,6 +159,22 @@ def test_main_text():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>x") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p class='ad'>Buy<p>One</p><p>Two</p>", "One\n\nTwo"),
+    ("<div><p class=ad>Buy</div>One", "One"),
+    ("<ul><li class=ad>Buy<ul><li>now</ul><li>One<li>Two</ul>Three", "One\n\nTwo\n\nThree"),
+    ("<ul><li class=ad>Buy</ul><p>One", "One"),
+    ("<table><tr><td class=ad>Buy<td>One<tr class=ad><td>Buy<tr><td>Two</table>", "One\n\nTwo"),
+    ("<dl><dt class=ad>Buy<dd>One</dl>", "One"),
+    ("<p>One <svg/>two <math />three</p><svg><path/><title/></svg><p>Four", "One two three\n\nFour"),
+    ("<p>One <a class=ad>Buy <div>now</div></a>two", "One two"),
+    ('<div class="ad"/>Buy</div>One', "One"),
+    ("<head><title>t</title><p>One", "One"),
+])
+def test_main_text_after_elements_without_end_tag(page, text):
+    assert html.main_text(page) == text
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "ä<p>\r\n\r\nWARC/1.1\r\n\nWARC/1.1\r\n" * 3000
     rows = [(1, "http://a\r\nX: y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u", "\r\n\r\n")]

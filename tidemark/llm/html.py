@@ -33,6 +33,26 @@ figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr li main ol p pre section su
 thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FOREIGN = frozenset(("svg", "math"))
+#: Elements that may stand in a head.
+IN_HEAD = frozenset("base link meta title noscript noframes style script template".split())
+#: Elements that end tags and implied ends inside them don't reach beyond.
+_SCOPE = frozenset("html table td th caption template object button".split())
+_ROWS = frozenset("table tbody thead tfoot tr".split())
+#: Elements that end with everything inside them; blocks outlast the end of any other.
+_WHOLE = BLOCKS | LEFT_OUT | {"td", "th"}
+_P = (frozenset(("p",)), _SCOPE)
+#: Start tags that end open elements: which ones, and within what these are looked for.
+_ENDS = {
+    **dict.fromkeys((BLOCKS | set("aside dialog footer form menu nav search".split()))
+                    - _ROWS - {"body", "caption"} | {"table"}, [_P]),
+    "li": [(frozenset(("li",)), _SCOPE | {"ul", "ol", "menu"}), _P],
+    **dict.fromkeys(("dt", "dd"), [(frozenset(("dt", "dd")), _SCOPE | {"dl"}), _P]),
+    **dict.fromkeys(("td", "th"), [(frozenset(("td", "th")), frozenset(("table", "tr")))]),
+    "tr": [(frozenset(("tr",)), frozenset(("table",)))],
+    **dict.fromkeys(("tbody", "thead", "tfoot"),
+                    [(frozenset(("tbody", "thead", "tfoot")), frozenset(("table",)))]),
+}
 
 
 def _named_left_out(names: str) -> bool:
@@ -51,7 +71,8 @@ class _Blocks(HTMLParser):
         self.found: dict[str, list[str]] = {"article": [], "main": [], "": []}
         self._text: list[str] = []
         self._open = {"article": 0, "main": 0, "header": 0}
-        self._skipped, self._depth = "", 0
+        self._stack: list[str] = []
+        self._skipped_at = -1  # where in the stack the element stands whose content is left out
         self._heading = 0
 
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -70,43 +91,85 @@ class _Blocks(HTMLParser):
                 self.found[place].append(text)
             self._text = []
 
+    def _end(self, at: int) -> None:
+        """End the open element at ``at`` of the stack and all inside it."""
+        for i in range(len(self._stack) - 1, at - 1, -1):
+            tag = self._stack.pop()
+            if i == self._skipped_at:
+                self._skipped_at = -1
+            elif self._skipped_at < 0:
+                self._count(tag, -1)
+
+    def _count(self, tag: str, by: int) -> None:
+        if tag in self._open:
+            self._open[tag] += by
+        elif tag in HEADINGS:
+            self._heading += by
+
+    def _last(self, tags: frozenset[str], within: frozenset[str]) -> int:
+        """Where the innermost open element of ``tags`` stands, or -1; not beyond one of ``within``."""
+        for i in range(len(self._stack) - 1, -1, -1):
+            if self._stack[i] in tags:
+                return i
+            if self._stack[i] in within:
+                break
+        return -1
+
+    def _end_implied(self, tag: str) -> None:
+        if self._stack and self._stack[-1] == "head" and tag not in IN_HEAD:
+            self._end(len(self._stack) - 1)
+        for ended in _ENDS.get(tag, ()):
+            at = self._last(*ended)
+            # A block inside an advert that stands in a paragraph still belongs to the advert.
+            if at >= 0 and (ended is not _P or at >= self._skipped_at):
+                self._end(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped:
-            self._depth += tag == self._skipped
-            return
-        if tag in BLOCKS:
-            self.end_block()
-        elif tag in ("br", "td", "th"):
-            self._text.append(" ")
+        self._end_implied(tag)
+        if self._skipped_at < 0:
+            if tag in BLOCKS:
+                self.end_block()
+            elif tag in ("br", "td", "th"):
+                self._text.append(" ")
         if tag in VOID:
             return
-        if self._left_out(tag, attrs):
-            self._skipped, self._depth = tag, 1
-            return
-        if tag in self._open:
-            self._open[tag] += 1
-        self._heading += tag in HEADINGS
+        self._stack.append(tag)
+        if self._skipped_at < 0:
+            if self._left_out(tag, attrs):
+                self._skipped_at = len(self._stack) - 1
+            else:
+                self._count(tag, 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have empty elements of this form; elsewhere the slash means nothing.
+        if tag not in FOREIGN and FOREIGN.isdisjoint(self._stack):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            if tag == self._skipped:
-                self._depth -= 1
-                if not self._depth:
-                    self._skipped = ""
-            return
-        if tag in BLOCKS:
+        if self._skipped_at < 0 and tag in BLOCKS:
             self.end_block()
-        if self._open.get(tag):
-            self._open[tag] -= 1
-        if tag in HEADINGS and self._heading:
-            self._heading -= 1
+        if tag in ("body", "html"):  # what follows still belongs to the page
+            return
+        if self._stack and self._stack[-1] == tag:
+            self._end(len(self._stack) - 1)
+            return
+        within = frozenset(("table",)) if tag in _ROWS else _ENDS["li"][0][1] if tag == "li" else _SCOPE
+        at = self._last(frozenset((tag,)), within)
+        if at < 0 <= self._skipped_at and self._stack[self._skipped_at:].count(tag) == 1:
+            at = self._skipped_at if self._stack[self._skipped_at] == tag else -1
+        if at < 0:
+            return
+        if tag in _WHOLE or at == self._skipped_at or _WHOLE.isdisjoint(self._stack[at:]):
+            self._end(at)
+        else:
+            del self._stack[at]
+            self._skipped_at -= at < self._skipped_at
 
     def handle_data(self, data: str) -> None:
+        if self._stack and self._stack[-1] == "head" and data.strip():
+            self._end(len(self._stack) - 1)
         # Of a header, only the headings of an article belong to it.
-        if self._skipped or self._open["header"] and not (self._open["article"] and self._heading):
+        if self._skipped_at >= 0 or self._open["header"] and not (self._open["article"] and self._heading):
             return
         self._text.append(data)
 
