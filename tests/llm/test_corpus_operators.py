@@ -244,3 +244,18 @@ def test_toxicity_of_abuse_in_common_words(spark):
     kept = toxicity.score_toxicity(frame.where(toxicity.held_out(frame.doc_id)), model).collect()
     right = [(r.toxicity >= toxicity.LEAST_TOXIC) == bool(r.toxic) for r in kept]
     assert sum(right) > 0.9 * len(right)
+
+
+def test_toxicity_is_calibrated_on_whole_texts(spark, monkeypatch):
+    # The insults are made-up words; in texts for calibration they stand behind the characters that are sampled.
+    rng = random.Random(9)
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 400)
+    insults = ["grubblefink", "zwockelhorn", "blixtrumpy"]
+    plain = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
+    chosen = spark.range(1500).selectExpr("id", "pmod(xxhash64(id), 3) = 0 AS late").collect()
+    rows = [(r.id, " ".join(plain(150) + insults * (r.id % 5 == 0) + plain(20)) if r.late
+             else " ".join(insults * (r.id % 5 == 0) + plain(170)), int(r.id % 5 == 0)) for r in chosen]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    kept = toxicity.score_toxicity(frame.where(toxicity.held_out(frame.doc_id)), model).collect()
+    assert all((r.toxicity >= toxicity.LEAST_TOXIC) == bool(r.toxic) for r in kept)

@@ -153,19 +153,23 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_texts(texts: list[tuple[bytes, int]]) -> ToxicityModel:
-    """Fit a model to labelled texts: two thirds for the dictionaries, the rest for the score."""
-    learn, check = [t for i, t in enumerate(texts) if i % 3], texts[::3]
-    ordinary = _trained_content([t for t, label in learn if not label], _ORDINARY_BYTES) or b" "
-    passages = _trained_content([t for t, label in learn if label], _TOXIC_BYTES)
-    words = (b" " + b" ".join(_toxic_words(learn)) + b" ")[-_TOXIC_BYTES:]
-    if not check:
-        return ToxicityModel(ordinary, passages, words, np.r_[-30.0, np.zeros(_FEATURES - 1)])
-    distance = _Distance(ordinary, passages, words)
-    features = np.concatenate([distance.features([t for t, _ in check[i:i + 500]])
-                               for i in range(0, len(check), 500)])
-    weights = _calibrate(features, np.array([label for _, label in check]))
-    return ToxicityModel(ordinary, passages, words, weights)
+def _dictionaries(texts: list[tuple[bytes, int]]) -> tuple[bytes, bytes, bytes]:
+    """Ordinary text, toxic passages and toxic words of labelled texts."""
+    return (_trained_content([t for t, label in texts if not label], _ORDINARY_BYTES) or b" ",
+            _trained_content([t for t, label in texts if label], _TOXIC_BYTES),
+            (b" " + b" ".join(_toxic_words(texts)) + b" ")[-_TOXIC_BYTES:])
+
+
+def _labelled_features(docs: DataFrame, contents: tuple[bytes, bytes, bytes]) -> np.ndarray:
+    """The features of whole texts, computed where the texts are, each row followed by its label."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distance = _Distance(*contents)
+        for batch in batches:
+            for start, stop, texts in utf8_slices(batch["text"]):
+                rows = np.column_stack([distance.features(texts), batch["toxic"][start:stop].to_numpy()])
+                yield pa.record_batch({"features": pa.array(rows.tolist(), pa.list_(pa.float64()))})
+    rows = docs.select("text", "toxic").mapInArrow(run, "features array<double>").collect()
+    return np.array(sorted(r["features"] for r in rows)).reshape(-1, _FEATURES + 1)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -176,16 +180,23 @@ def held_out(doc_id: Column) -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit a model to documents with a label (``doc_id, toxic``) that aren't held out.
 
-    Takes at most ``sample_texts`` labelled texts, chosen by hash, and the
-    first ``SAMPLE_CHARS`` characters of each, so the driver's share is bounded.
-    Null texts and labels are left out. Without labels every score is near 0.
+    Takes at most ``sample_texts`` labelled texts, chosen by hash. Two thirds
+    are for the dictionaries: the first ``SAMPLE_CHARS`` characters of each come
+    to the driver, and passages are trained on at most 3,000 texts of a label.
+    The score is calibrated on the other third, on whole texts, of which only
+    the features are collected. Null texts and labels are left out. Without
+    labels every score is near 0.
     """
     chosen = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts))
-    rows = (docs.where("text IS NOT NULL").select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").collect())
+    texts, check = docs.where("text IS NOT NULL").select("doc_id", "text"), F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    rows = (texts.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+            .join(F.broadcast(chosen.where(~check)), "doc_id").collect())
     rows.sort(key=lambda r: (hash(r["doc_id"] * 2654435761 % 2**32), r["doc_id"], r["text"]))
-    return fit_texts([(r["text"].encode(), r["toxic"]) for r in rows])
+    contents = _dictionaries([(r["text"].encode(), r["toxic"]) for r in rows])
+    features = _labelled_features(texts.join(F.broadcast(chosen.where(check)), "doc_id"), contents)
+    weights = _calibrate(features[:, :-1], features[:, -1]) if len(features) else np.r_[-30.0, np.zeros(_FEATURES - 1)]
+    return ToxicityModel(*contents, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
