@@ -4,8 +4,10 @@ Every source is a queue of its documents in shuffled order. A document's
 virtual finish time is the number of its source's words up to and including
 it, divided by the source's target. Sorted by that time over all sources, the
 documents interleave in proportion to the targets, and the total budget is
-spent at time 1, where the order is cut. A document that the cut falls into
-is taken in part. A source with a target above its size is read again from
+spent at time 1. A source reaches time 1 exactly when its words reach its
+target, so each source is cut there by itself, which takes the same words as a
+cut of the sorted order without sorting all documents. A document that the cut
+falls into is taken in part. A source with a target above its size is read again from
 the start, at most ``repeats`` times.
 """
 
