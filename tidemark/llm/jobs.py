@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (embeddings, exact, html, mixing, pieces, pii, simhash, substrings,
-                          toxicity, warc)
+from tidemark.llm import (embeddings, exact, html, mixing, pieces, pii, quality, simhash,
+                          substrings, toxicity, warc)
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
@@ -78,3 +78,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.BLANK), F.lit(" "))
     return both.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
                        (F.col("decoded") == text).alias("restored"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, language divergence and the verdict of the quality rules for all documents."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
