@@ -7,12 +7,16 @@ shrink ``rows_per_chunk`` to force the split-and-combine path.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import count_of, max_of, min_of, prefix_scan, sum_of
+from tidemark.operators.prefix import (ROWS_PER_CHUNK_CONF, assign_chunks, count_of, max_of, min_of,
+                                       prefix_scan, range_of, sum_of)
+from tidemark.operators.running import moving_avg_rows
+from tidemark.operators.windows import session_user_count
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +57,6 @@ def test_prefix_scan_matches_window(skewed, inclusive, keys, rows_per_chunk):
 
 
 def test_hot_key_is_split_into_chunks(skewed):
-    from tidemark.operators.prefix import assign_chunks
     base, _, n_chunks = assign_chunks(skewed, ["k"], "seq", rows_per_chunk=50)
     stats = {r["k"]: (r["n"], r["c"]) for r in base.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("_chunk").alias("c")).collect()}
@@ -67,3 +70,45 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, k string, v long")
     out = prefix_scan(df, ["k"], ["seq"], {"n": count_of("*")})
     assert out.count() == 0
+
+
+def test_ranges_stay_even_with_wrong_times(spark):
+    """A click at time 0 and one in the year 9999 don't squeeze all others into one range."""
+    base = 1_715_000_000_000
+    rows = [(i, "hot", base + i * 7 % 90_000) for i in range(20_000)] + [(-1, "hot", 0), (-2, "hot", 253_402_300_000_000)]
+    df = spark.createDataFrame(rows, "seq long, user_name string, ts_ms long")
+    cut, _, ranges = assign_chunks(df, ["user_name"], "ts_ms", rows_per_chunk=1000)
+    sizes = [r["count"] for r in cut.groupBy("_chunk").count().collect()]
+    assert ranges == len(sizes) == 21
+    assert max(sizes) < 1300
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 8, 100])
+def test_range_of_counts_boundaries(spark, n):
+    bounds = tuple(range(0, 10 * n, 10))
+    df = spark.range(-5, 10 * n + 5).select("id", range_of(F.col("id"), bounds).alias("r"))
+    assert all(r["r"] == sum(b <= r["id"] for b in bounds) for r in df.collect())
+
+
+@pytest.mark.parametrize("rows_per_chunk", [2, 5, 40])
+def test_frames_and_sessions_cross_ranges(spark, rows_per_chunk):
+    """Ranges smaller than a frame or a session, ties and a null user included."""
+    rng = random.Random(rows_per_chunk)
+    rows = [(i, rng.choice(["a", "a", "a", None, "b"]), rng.randrange(60) * 900) for i in range(300)]
+    clicks = spark.createDataFrame(rows, "seq long, user_name string, ts_ms long")
+    spark.conf.set(ROWS_PER_CHUNK_CONF, str(rows_per_chunk))
+    try:
+        means = {r["seq"]: r["avg_ts_ms"] for r in moving_avg_rows(clicks).collect()}
+        sessions = Counter(tuple(r) for r in session_user_count(clicks, 1000).collect())
+    finally:
+        spark.conf.unset(ROWS_PER_CHUNK_CONF)
+    want = Counter()
+    for user in ("a", "b", None):
+        own = sorted((ts, seq) for seq, name, ts in rows if name == user)
+        for k, (_, seq) in enumerate(own):
+            frame = [ts for ts, _ in own[max(0, k - 3):k + 1]]
+            assert means[seq] == sum(frame) // len(frame)
+        times = [ts for ts, _ in own]
+        cuts = [0] + [k for k in range(1, len(times)) if times[k] - times[k - 1] > 1000] + [len(times)]
+        want.update((user, times[a], times[b - 1] + 1000, b - a) for a, b in zip(cuts, cuts[1:]))
+    assert sessions == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import max_of, order_span, prefix_scan
+from tidemark.operators.prefix import equal_ranges, max_of, prefix_scan
 
 
 def order_last_click(payments: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def page_flow(clicks: DataFrame) -> DataFrame:
     once = named.groupBy("user_name", "url", "ts_ms").agg(F.min("seq").alias("seq"))
     moves = prefix_scan(once, ["user_name"], ["ts_ms", "seq"],
                         {"_before": max_of(F.struct("ts_ms", "seq", "url"))},
-                        inclusive=False, span=order_span(named, "ts_ms"))
+                        inclusive=False, bounds=equal_ranges(named, "ts_ms"))
     return (moves.where(F.col("_before").isNotNull())
             .groupBy(F.col("_before.url").alias("from_url"), F.col("url").alias("to_url"))
             .agg(F.count(F.lit(1)).alias("moves")))

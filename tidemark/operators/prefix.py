@@ -9,14 +9,16 @@ would then run in a single task.
 
 ``prefix_scan`` keeps the result exact and splits the work:
 
-1. One small statistics job reads only the order column (min, max, count);
-   scans over the same input can share its result (:func:`order_span`).
+1. A small job counts the rows. Above ``rows_per_chunk`` rows, a quantile
+   sketch of the order column gives boundaries between ranges of equal size;
+   scans over the same input can share them (:func:`equal_ranges`).
 2. Keys with more than ``rows_per_chunk`` rows are "hot". Their number is at
    most ``count / rows_per_chunk`` (a million keys for a trillion rows), so
    their list is broadcast with a proven size bound.
-3. Rows of hot keys are cut into ranges of the order column ("chunks") of
-   about ``rows_per_chunk`` rows of the whole table each; cold keys form one
-   chunk. The running value inside each (key, chunk) is a bounded window.
+3. Rows of hot keys are cut at these boundaries into "chunks" of about
+   ``rows_per_chunk`` rows of the whole table each, however uneven the values
+   are; cold keys form one chunk. The running value inside each (key, chunk)
+   is a bounded window.
 4. Hot chunks are reduced to one summary row each; a window over those
    summaries (at most one row per chunk for a key) gives the total of all
    earlier chunks, which is joined back on (key, chunk) and combined.
@@ -28,13 +30,15 @@ greatest seq so far" or "the first URL by seq".
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
+# Above this many ranges, each takes more rows instead: the boundaries are part of the plan.
+MOST_RANGES = 10_000
 # Session setting that overrides the default chunk size for every job.
 ROWS_PER_CHUNK_CONF = "tidemark.prefix.rowsPerChunk"
 
@@ -113,41 +117,54 @@ def _key_columns(keys: list[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
-@dataclass(frozen=True)
-class Span:
-    """Smallest and largest value of an order column, and the number of rows."""
+def _constants(values: Sequence[float], kind: str) -> Column:
+    """An array of constants; one expression, however many there are."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
 
-    lo: int
-    hi: int
-    rows: int
+def equal_ranges(df: DataFrame, lead: str, rows_per_chunk: int | None = None) -> tuple[int, ...]:
+    """Ascending boundaries that cut ``df`` into ranges of ``lead`` with about equal rows.
 
+    None are needed, and no sketch is made, for up to ``rows_per_chunk``
+    rows. A range begins with its boundary. Rows with the same ``lead`` stay
+    together.
+    """
+    ranges = min(MOST_RANGES, -(-df.count() // rows_per_chunk_of(df, rows_per_chunk)))
+    if ranges <= 1:
+        return ()
+    shares = _constants([k / ranges for k in range(1, ranges)], "double")
+    cuts = df.agg(F.percentile_approx(lead, shares, 10 * ranges)).first()[0]
+    return tuple(sorted(set(cuts or ())))
 
-def order_span(df: DataFrame, lead: str) -> Span:
-    """The :class:`Span` of ``lead``, from one aggregate over that column alone."""
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    return Span(stats["lo"] or 0, stats["hi"] or 0, stats["n"])
+
+def range_of(lead: Column, bounds: tuple[int, ...]) -> Column:
+    """Number of ``bounds`` at or below ``lead``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    known = _constants(bounds, "bigint")
+    strides = _constants([1 << k for k in reversed(range(len(bounds).bit_length()))], "int")
+    return F.aggregate(strides, F.lit(0), lambda found, stride: F.when(
+        F.get(known, found + stride - 1) <= lead, found + stride).otherwise(found))
 
 
 def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
-                  rows_per_chunk: int | None = None, span: Span | None = None):
+                  rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None):
     """Add null-safe key stand-ins, a ``_hot`` flag and a ``_chunk`` number.
 
     Rows of keys with more than ``rows_per_chunk`` rows (all rows when
-    ``keys`` is empty) get the range of ``lead`` they fall in, sized so that a
-    chunk holds about ``rows_per_chunk`` rows of the whole input; other keys
-    get chunk 0. ``span`` gives the range of ``lead`` where it is known, for
-    ``df`` itself or for a table that holds its rows. Returns the frame, the names of the key stand-in columns
-    and the number of chunks.
+    ``keys`` is empty) get the number of the range of ``lead`` they fall in;
+    other keys get chunk 0. ``bounds`` are the boundaries where they are known,
+    from ``df`` itself or from a table that holds its rows (see
+    :func:`equal_ranges`). Returns the frame, the names of the key stand-in
+    columns and the number of chunks.
     """
     rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
-    span = span or order_span(df, lead)
-    n_chunks = max(1, math.ceil(span.rows / rows_per_chunk))
-    width = max(1, math.ceil((span.hi - span.lo + 1) / n_chunks))
-    chunk_of = F.floor((F.col(lead) - F.lit(span.lo)) / F.lit(width)).cast("bigint")
-
+    if bounds is None:
+        bounds = equal_ranges(df, lead, rows_per_chunk)
     kcols, knames = _key_columns(keys)
     base = df.select("*", *kcols)
+    if not bounds:
+        return base.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0)), knames, 1
     if keys:
         hot = (base.groupBy(*knames).count()
                .where(F.col("count") > rows_per_chunk)
@@ -157,13 +174,14 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
         base = base.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
     else:
         base = base.withColumn("_hot", F.lit(True))
-    base = base.withColumn("_chunk", F.when(F.col("_hot"), chunk_of).otherwise(F.lit(0)))
-    return base, knames, n_chunks
+    base = base.withColumn("_chunk", F.when(F.col("_hot"), range_of(F.col(lead), bounds))
+                           .otherwise(F.lit(0)))
+    return base, knames, len(bounds) + 1
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 aggs: dict[str, Running], *, inclusive: bool = True,
-                rows_per_chunk: int | None = None, span: Span | None = None) -> DataFrame:
+                rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: its value over the key's rows so far.
 
     ``order`` lists the order columns; the first must be integral and is
@@ -171,10 +189,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
     key. With ``inclusive`` the current row counts, otherwise only earlier
     rows do (a count is then 0 and other aggregates null for a key's first
     row). ``keys`` may be empty for a prefix over the whole input. Key
-    columns are compared null-safely: null is its own key. ``span`` is the
-    known range of the first order column (see :func:`assign_chunks`).
+    columns are compared null-safely: null is its own key. ``bounds`` are known
+    boundaries of the first order column (see :func:`equal_ranges`).
     """
-    base, knames, _ = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk, span=span)
+    base, knames, _ = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk, bounds=bounds)
     part = knames + ["_chunk"]
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order)

@@ -9,11 +9,12 @@ record by record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import EXACT, exact_int_mean
-from tidemark.operators.prefix import count_of, max_of, min_of, order_span, prefix_scan, sum_of
+from tidemark.operators.prefix import (assign_chunks, count_of, equal_ranges, max_of, min_of, prefix_scan,
+                                       sum_of)
 
 
 def running_user_count(clicks: DataFrame) -> DataFrame:
@@ -76,11 +77,11 @@ def most_active_user(clicks: DataFrame) -> DataFrame:
     scans: per user for the counts, over the whole table for the leader.
     """
     named = clicks.select("seq", "user_name").where(F.col("user_name").isNotNull())
-    span = order_span(named, "seq")
-    counted = prefix_scan(named, ["user_name"], ["seq"], {"cnt": count_of("*")}, span=span)
+    bounds = equal_ranges(named, "seq")
+    counted = prefix_scan(named, ["user_name"], ["seq"], {"cnt": count_of("*")}, bounds=bounds)
     lead = prefix_scan(counted, [], ["seq"],
                        {"_lead": max_of(F.struct(F.col("cnt").cast("bigint").alias("cnt"),
-                                                 "seq", "user_name"))}, span=span)
+                                                 "seq", "user_name"))}, bounds=bounds)
     return lead.select("seq", F.col("_lead.user_name").alias("leader"),
                        F.col("_lead.cnt").alias("leader_cnt"))
 
@@ -89,23 +90,27 @@ def moving_avg_rows(clicks: DataFrame, preceding: int = 3) -> DataFrame:
     """Per user in (ts_ms, seq) order, the integer mean ts_ms of this and up to
     ``preceding`` earlier clicks.
 
-    Each click gets its position in the user's order (a skew-safe prefix
-    count), then contributes to the ``preceding + 1`` frames that contain it;
-    frames are summed by (user, position), a key that spreads a hot user over
-    all tasks.
+    Clicks of hot users are cut into ranges of time. Inside a range a plain row
+    frame gives the mean. Only the first ``preceding`` clicks of a range look
+    beyond it: they get theirs from the border clicks, the first and last
+    ``preceding`` of every range, among which their predecessors are complete.
     """
-    ranked = prefix_scan(clicks.select("seq", "user_name", "ts_ms"), ["user_name"],
-                         ["ts_ms", "seq"], {"_pos": count_of("*")})
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(preceding)))
-    spread = ranked.select("user_name", "seq", "ts_ms", "_pos", offsets.alias("_k"))
-    frames = (spread.groupBy("user_name", (F.col("_pos") + F.col("_k")).alias("_target"))
-              .agg(F.sum(F.col("ts_ms").cast(EXACT)).alias("_s"),
-                   F.count(F.lit(1)).alias("_n"),
-                   F.max(F.when(F.col("_k") == 0, F.struct("seq", "ts_ms"))).alias("_cur")))
-    return (frames.where(F.col("_cur").isNotNull())
-            .select(F.col("_cur.seq").alias("seq"), "user_name",
-                    F.col("_cur.ts_ms").alias("ts_ms"),
-                    exact_int_mean(F.col("_s"), F.col("_n")).alias("avg_ts_ms")))
+    cut, keys, ranges = assign_chunks(clicks.select("seq", "user_name", "ts_ms"), ["user_name"], "ts_ms")
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("ts_ms", "seq")
+
+    def framed(df: DataFrame, w: WindowSpec) -> DataFrame:
+        frame = w.rowsBetween(-preceding, Window.currentRow)
+        return df.withColumn("avg_ts_ms", exact_int_mean(F.sum(F.col("ts_ms").cast(EXACT)).over(frame),
+                                                         F.count(F.lit(1)).over(frame)))
+
+    whole = framed(cut, inside)
+    if ranges > 1:
+        placed = (whole.withColumn("_first", F.col("_hot") & (F.row_number().over(inside) <= preceding))
+                  .withColumn("_last", F.col("_hot") & F.lead("seq", preceding).over(inside).isNull()))
+        border = placed.where(F.col("_first") | F.col("_last"))
+        across = Window.partitionBy(*keys).orderBy("ts_ms", "seq")
+        whole = placed.where(~F.col("_first")).unionByName(framed(border, across).where("_first"))
+    return whole.select("seq", "user_name", "ts_ms", "avg_ts_ms")
 
 
 def every_nth_average(clicks: DataFrame, n: int = 5) -> DataFrame:

@@ -170,34 +170,36 @@ def session_user_count(clicks: DataFrame, gap_ms: int = 2_000,
                        rows_per_chunk: int | None = None) -> DataFrame:
     """Clicks per user session; a gap larger than ``gap_ms`` ends a session.
 
-    Two-level plan that keeps a hot user from landing in one task: rows of
-    hot users are cut into time ranges (see
-    :func:`tidemark.operators.prefix.assign_chunks`), sessions are found inside
-    each (user, range) piece with a windowed ``lag``, and the resulting
-    session fragments -- one per session and piece -- are merged across piece
-    borders by a running maximum over fragments. ``session_end_ms`` is the
-    last click plus the gap.
+    Clicks of hot users are cut into ranges of time (see
+    :func:`tidemark.operators.prefix.assign_chunks`), and each range is reduced
+    to fragments of sessions: first and last click, and their number. Only a
+    range's first and last fragment can go on in another range, so only these
+    are merged, at most two per range. All others are whole sessions and stay
+    spread over the tasks. ``session_end_ms`` is the last click plus the gap.
     """
-    base, _, _ = assign_chunks(clicks.select("user_name", "ts_ms"), ["user_name"], "ts_ms",
-                               rows_per_chunk=rows_per_chunk)
-    w = Window.partitionBy("user_name", "_chunk").orderBy("ts_ms")
-    starts = base.withColumn("_new", F.coalesce(
-        (F.col("ts_ms") - F.lag("ts_ms").over(w) > gap_ms).cast("int"), F.lit(1)))
-    frag_id = starts.withColumn("_frag", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    frags = frag_id.groupBy("user_name", "_chunk", "_frag").agg(
-        F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"))
-    wf = Window.partitionBy("user_name").orderBy("_lo", "_chunk")
-    merged = frags.withColumn("_new", F.coalesce(
-        (F.col("_lo") - F.max("_hi").over(
-            wf.rowsBetween(Window.unboundedPreceding, -1)) > gap_ms).cast("int"), F.lit(1)))
-    merged = merged.withColumn("_sid", F.sum("_new").over(
-        wf.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (merged.groupBy("user_name", "_sid")
-            .agg(F.min("_lo").alias("session_start_ms"),
-                 (F.max("_hi") + F.lit(gap_ms)).alias("session_end_ms"),
-                 F.sum("_n").alias("cnt"))
+    base, keys, _ = assign_chunks(clicks.select("user_name", "ts_ms"), ["user_name"], "ts_ms",
+                                  rows_per_chunk=rows_per_chunk)
+
+    def numbered(df: DataFrame, part: list[str], start: str, latest: Column) -> DataFrame:
+        """Number the sessions within ``part``; one begins where ``start`` is over the gap past ``latest``."""
+        order = Window.partitionBy(*part).orderBy(start)
+        begins = F.coalesce((F.col(start) - latest.over(order.rowsBetween(Window.unboundedPreceding, -1))
+                             > gap_ms).cast("int"), F.lit(1))
+        return df.withColumn("_new", begins).withColumn("_session", F.sum("_new").over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    inside = [*keys, "_chunk"]
+    clicks_in = numbered(base, inside, "ts_ms", F.max("ts_ms")).withColumn(
+        "_last", F.lead("ts_ms").over(Window.partitionBy(*inside).orderBy("ts_ms")).isNull())
+    fragments = clicks_in.groupBy(*inside, "_hot", F.col("_session").alias("_fragment")).agg(
+        F.first("user_name").alias("user_name"), F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"), F.max("_last").alias("_last"))
+    open_ended = F.col("_hot") & ((F.col("_fragment") == 1) | F.col("_last"))
+    merged = numbered(fragments.withColumn("_part", F.when(open_ended, -1).otherwise(F.col("_chunk"))),
+                      [*keys, "_part"], "_lo", F.max("_hi"))
+    return (merged.groupBy(*keys, "_part", "_session")
+            .agg(F.first("user_name").alias("user_name"), F.min("_lo").alias("session_start_ms"),
+                 (F.max("_hi") + F.lit(gap_ms)).alias("session_end_ms"), F.sum("_n").alias("cnt"))
             .select("user_name", "session_start_ms", "session_end_ms", "cnt"))
 
 
