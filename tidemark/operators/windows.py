@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import exact_int_mean, exact_sum
-from tidemark.operators.prefix import assign_chunks, count_of, prefix_scan
+from tidemark.operators.prefix import (assign_chunks, count_of, equal_ranges, max_of, prefix_scan,
+                                       sum_of)
 
 
 def _c(x: Column | str) -> Column:
@@ -128,21 +129,39 @@ def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000,
                       slide_ms: int = 2_000) -> DataFrame:
     """Page views, distinct visitors and their ratio per sliding window.
 
-    Clicks are first counted per (user, slide step) so each step contributes
-    one row per user to the windows that cover it.
+    Clicks are first counted per (user, slide step). A window's values are
+    prefix sums of changes: a step's clicks enter with the first window that
+    holds the step and leave after the last one. A user's windows are merged
+    into intervals, one step at a time: a step adds the windows that don't
+    hold the user's step before it, so every visitor counts once per window.
+    No row is copied per window; only the table of steps is, which has one row
+    per ``slide_ms`` of time. ``size_ms`` must be a multiple of ``slide_ms``.
     """
-    base = clicks.select("user_name", "ts_ms")
-    steps = (base.withColumn("_step", tumble_start("ts_ms", slide_ms))
+    if size_ms % slide_ms:
+        raise ValueError("size_ms must be a multiple of slide_ms")
+    bounds = equal_ranges(clicks, "ts_ms")
+    steps = (clicks.select("user_name", tumble_start("ts_ms", slide_ms).alias("_step"))
              .groupBy("user_name", "_step").agg(F.count(F.lit(1)).alias("_n")))
-    w = with_sliding(steps, size_ms, slide_ms, ts_col="_step")
-    per_user = w.groupBy("window_start_ms", "window_end_ms", "user_name").agg(
-        F.sum("_n").alias("_n"))
-    agg = per_user.groupBy("window_start_ms", "window_end_ms").agg(
-        F.sum("_n").alias("pv"), F.count("user_name").alias("uv"))
-    return agg.select("window_start_ms", "window_end_ms", "pv", "uv",
-                      F.try_divide(F.col("pv").cast("double"),
-                                   F.nullif(F.col("uv"), F.lit(0)).cast("double"))
-                      .alias("pv_per_uv"))
+    views = steps.groupBy("_step").agg(F.sum("_n").alias("_n"))
+    visits = prefix_scan(steps.where(F.col("user_name").isNotNull()).select("user_name", "_step"),
+                         ["user_name"], ["_step"], {"_before": max_of("_step")}, inclusive=False, bounds=bounds)
+    first, after = F.col("_step") - (size_ms - slide_ms), F.col("_step") + slide_ms
+
+    def change(at: Column, pv: Column, uv: Column) -> Column:
+        return F.struct(at.alias("window_start_ms"), pv.cast("bigint").alias("_pv"), uv.cast("bigint").alias("_uv"))
+
+    zero, one = F.lit(0), F.lit(1)
+    held = F.transform(F.sequence(first, F.col("_step"), F.lit(slide_ms).cast("bigint")), lambda w: change(w, zero, zero))
+    changes = (views.select(F.inline(F.concat(held, F.array(change(first, F.col("_n"), zero),
+                                                            change(after, -F.col("_n"), zero)))))
+               .unionByName(visits.select(F.inline(F.array(
+                   change(F.greatest(first, F.col("_before") + slide_ms), zero, one), change(after, zero, -one)))))
+               .groupBy("window_start_ms").agg(F.sum("_pv").alias("_pv"), F.sum("_uv").alias("_uv")))
+    sums = prefix_scan(changes, [], ["window_start_ms"], {"pv": sum_of("_pv"), "uv": sum_of("_uv")}, bounds=bounds)
+    return (sums.where(F.col("pv") > 0)
+            .select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "pv", "uv",
+                    F.try_divide(F.col("pv").cast("double"), F.nullif(F.col("uv"), F.lit(0)).cast("double"))
+                    .alias("pv_per_uv")))
 
 
 def window_traffic_summary(clicks: DataFrame, size_ms: int = 10_000) -> DataFrame:
