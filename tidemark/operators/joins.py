@@ -3,7 +3,9 @@ payment reconciliation and behaviour patterns.
 
 Every join has an equality key that spreads work over tasks. Time-bounded
 joins add a time bucket to the key (range join by binning), so a hot user
-is split by time instead of comparing all of its rows pairwise in one task.
+is split by time instead of comparing all of its rows pairwise in one task. A
+user who is busy within one bucket is spread further
+(:mod:`tidemark.operators.skew`).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.prefix import max_of, prefix_scan
+from tidemark.operators.skew import spread_heavy_keys
 from tidemark.operators.windows import tumble_start
 
 
@@ -28,7 +31,8 @@ def window_join(left: DataFrame, right: DataFrame, size_ms: int = 5_000) -> Data
     b = right.where(F.col("user_name").isNotNull()).select(
         "user_name", tumble_start("ts_ms", size_ms).alias("window_start_ms"),
         F.col("seq").alias("click_seq"), F.col("ts_ms").alias("click_ts_ms"))
-    return a.join(b, ["user_name", "window_start_ms"], "inner").select(
+    a, b, keys = spread_heavy_keys(a, b, ["user_name", "window_start_ms"], "order_id", "click_seq")
+    return a.join(b, keys, "inner").select(
         "user_name", "window_start_ms", "order_id", "pay_ts_ms", "click_seq", "click_ts_ms")
 
 
@@ -50,9 +54,10 @@ def interval_join(orders: DataFrame, clicks: DataFrame, lower_ms: int = -5_000,
     c = clicks.where(F.col("user_name").isNotNull()).select(
         "user_name", F.col("seq").alias("click_seq"), F.col("ts_ms").alias("click_ts_ms"), "url",
         F.explode(F.sequence(first_b, last_b)).alias("_b"))
-    cond = ((c["click_ts_ms"] >= o["order_ts_ms"] + F.lit(lower_ms))
-            & (c["click_ts_ms"] <= o["order_ts_ms"] + F.lit(upper_ms)))
-    return (o.join(c, ["user_name", "_b"], "inner").where(cond)
+    o, c, keys = spread_heavy_keys(o, c, ["user_name", "_b"], "order_id", "click_seq")
+    return (o.join(c, keys, "inner")
+            .where((F.col("click_ts_ms") >= F.col("order_ts_ms") + lower_ms)
+                   & (F.col("click_ts_ms") <= F.col("order_ts_ms") + upper_ms))
             .select("order_id", "user_name", "order_ts_ms", "click_seq", "click_ts_ms", "url"))
 
 
