@@ -200,26 +200,6 @@ def _feed(spark, rows, schema, path):
         spark.createDataFrame([r], schema).coalesce(1).write.parquet(f"{path}/slice-{i:05d}")
 
 
-def test_stream_reconcile_payments(spark):
-    from tidemark.streaming import joins as sjoins
-    app_src, prov_src, out = scratch(), scratch(), scratch()
-    app_schema = "order_id string, origin string, ts_ms long"
-    prov_schema = "order_id string, origin string, status string, ts_ms long"
-    far = SENTINEL_TS
-    _feed(spark, [("n-7", "app", 40), ("n-8", "app", 9000), ("n-9", "app", 15000),
-                  ("zz-end", "app", far)], app_schema, app_src)
-    _feed(spark, [("n-7", "bank", "success", 4000), ("n-9", "bank", "success", 19000),
-                  ("zz-end", "bank", "success", far)], prov_schema, prov_src)
-    result = sjoins.reconcile_payments(read_slices(spark, app_src, app_schema),
-                                       read_slices(spark, prov_src, prov_schema), delay="1 second")
-    q = (result.writeStream.format("parquet").option("path", f"{out}/d")
-         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
-    run_to_end(q)
-    got = sorted((r["order_id"], r["outcome"]) for r in spark.read.parquet(f"{out}/d").collect()
-                 if r["order_id"] != "zz-end")
-    assert got == [("n-7", "matched"), ("n-8", "provider_missing"), ("n-9", "matched")]
-
-
 def test_stream_interval_join(spark):
     from tidemark.streaming import joins as sjoins
     o_src, c_src, out = scratch(), scratch(), scratch()

@@ -1,10 +1,8 @@
-"""Stream-stream joins with event time: interval join and payment reconciliation.
+"""Stream-stream joins with event time: interval join, history join and the order state machine.
 
-Both sides declare a watermark; the join condition bounds how far apart
-matching rows can be, so Spark keeps each side's rows in state only until
-the other side's watermark makes a match impossible. Outer results (a
-payment whose counterpart never came) are emitted when that wait ends in
-event time, and waiting rows survive restarts in the checkpoint.
+Both sides of an interval join declare a watermark; the join condition bounds
+how far apart matching rows can be, so Spark keeps each side's rows in state
+only until the other side's watermark makes a match impossible.
 """
 
 from __future__ import annotations
@@ -35,31 +33,6 @@ def interval_join(orders: DataFrame, clicks: DataFrame, lower_ms: int = -5_000,
         "click_ts_ms", "url")
 
 
-def reconcile_payments(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5_000,
-                       provider_wait_ms: int = 0, *, delay: str) -> DataFrame:
-    """Match app and provider payments on streams; unmatched rows appear when their wait ends.
-
-    Each side keeps the first record of an order id that arrives within the
-    watermark (a later copy of the same order is dropped). A provider record
-    in ``[app - provider_wait, app + app_wait]`` matches; otherwise the app
-    record is reported ``provider_missing`` and the provider record
-    ``app_missing`` once the watermark has passed the end of their wait.
-    """
-    a = (_timed(app, delay, "a").dropDuplicatesWithinWatermark(["order_id"])
-         .select(F.col("order_id").alias("a_id"), F.col("ts_ms").alias("app_ts_ms"), "a_et"))
-    p = (_timed(provider, delay, "p").dropDuplicatesWithinWatermark(["order_id"])
-         .select(F.col("order_id").alias("p_id"), F.col("ts_ms").alias("provider_ts_ms"), "p_et"))
-    cond = ((a["a_id"] == p["p_id"])
-            & (p["p_et"] >= a["a_et"] - F.expr(f"INTERVAL {provider_wait_ms} MILLISECONDS"))
-            & (p["p_et"] <= a["a_et"] + F.expr(f"INTERVAL {app_wait_ms} MILLISECONDS")))
-    j = a.join(p, cond, "full_outer")
-    outcome = (F.when(F.col("a_id").isNotNull() & F.col("p_id").isNotNull(), F.lit("matched"))
-               .when(F.col("a_id").isNotNull(), F.lit("provider_missing"))
-               .otherwise(F.lit("app_missing")))
-    return j.select(F.coalesce("a_id", "p_id").alias("order_id"), outcome.alias("outcome"),
-                    "app_ts_ms", "provider_ts_ms")
-
-
 def _reconcile_stream(app_wait_ms: int, provider_wait_ms: int):
     from tidemark.operators.reconcile import OrderState, ordered, RESULT_COLUMNS
 
