@@ -4,12 +4,20 @@ Text counts by where it stands: menus, page headers and footers, sidebars,
 notices, adverts, forms and reader comments are left out, and the article is
 preferred to what surrounds it. How often a passage repeats over pages plays
 no part, since articles quote each other and a menu may occur once.
+
+Elements and roles say what a part is. A class or an id only hints at it, as a
+section about a "notice of appeal" and a page with a "sidebar-left" show. So
+the parts that a name makes suspect are judged when the whole page is read, by
+the rest of the name, their share of link text and what else the page has.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +28,15 @@ textarea svg math canvas iframe object audio video dialog menu""".split())
 #: Values of role with the same meaning.
 LEFT_OUT_ROLES = frozenset("""navigation banner contentinfo complementary search form alert dialog
 menu menubar tablist toolbar""".split())
-#: Words in class and id that mark such parts.
+#: Words in class and id that hint at such parts.
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo
 promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies
 consent gdpr notice notices newsletter subscribe subscription paywall comment comments disqus respond
 related recommended share sharing social popup modal toolbar pagination pager""".split())
+#: Words that say no more about a part than where or what kind of box it is.
+BOX_WORDS = frozenset("""area bar block body bottom box button buttons center column container content desktop
+first footer form global header inner item items last left link links list main message mobile outer page panel
+post posts primary right secondary section side site slot thread top unit widget wrap wrapper""".split())
 #: First words of names that describe a layout rather than a part, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has with no without is".split())
 #: Elements that start and end a block of text.
@@ -55,46 +67,67 @@ _ENDS = {
 }
 
 
-def _named_left_out(names: str) -> bool:
+def _hints(names: str) -> tuple[bool, bool]:
+    """Whether class and id hint at a part to leave out, and whether one says nothing else."""
+    hinted = clear = False
     for name in names.lower().replace("_", "-").split():
-        words = name.split("-")
-        if words[0] not in LAYOUT_WORDS and (words[0] in LEFT_OUT_NAMES or words[-1] in LEFT_OUT_NAMES):
-            return True
-    return False
+        words = [w for w in name.split("-") if w and not w.isdigit()]
+        if words and words[0] not in LAYOUT_WORDS and (words[0] in LEFT_OUT_NAMES or words[-1] in LEFT_OUT_NAMES):
+            hinted, clear = True, clear or LEFT_OUT_NAMES.union(BOX_WORDS).issuperset(words)
+    return hinted, clear
+
+
+@dataclass
+class _Part:
+    """An element whose name makes it suspect, and what stands in it."""
+
+    parent: int
+    at: int                # where in the stack it stands
+    clear: bool            # its name says nothing else
+    inline: bool = False   # stands within a line of text
+    chars: int = 0
+    link_chars: int = 0
+    article_chars: int = 0
+    leading: bool = False  # has the main part or the page's heading
+    left_out: bool = False
 
 
-class _Blocks(HTMLParser):
-    """Collects the blocks of text inside articles, in the main part and elsewhere."""
+class _Page(HTMLParser):
+    """Collects the blocks of text of a page, each with the place where it stands."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: dict[str, list[str]] = {"article": [], "main": [], "": []}
-        self._text: list[str] = []
-        self._open = {"article": 0, "main": 0, "header": 0}
+        # Whether a block stands in an article and in the main part, and its text by part; None ends a block.
+        self.blocks: list[tuple[bool, bool, list[tuple[str | None, int]]]] = []
+        self.parts = [_Part(-1, -1, False)]  # the first one is the page itself
+        self._text: list[tuple[str | None, int]] = []
+        self._open = {"article": 0, "main": 0, "header": 0, "a": 0}
         self._stack: list[str] = []
+        self._where: defaultdict[str, list[int]] = defaultdict(list)  # the open elements of each name
+        self._part = 0
         self._skipped_at = -1  # where in the stack the element stands whose content is left out
         self._heading = 0
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT:
-            return True
-        if not attrs or tag in ("html", "body"):
-            return False
-        given = {k: v or "" for k, v in attrs}
-        return (given.get("role", "").lower() in LEFT_OUT_ROLES or "hidden" in given
-                or _named_left_out(given.get("class", "") + " " + given.get("id", "")))
-
     def end_block(self) -> None:
-        if self._text:
-            if text := " ".join("".join(self._text).split()):
-                place = "article" if self._open["article"] else "main" if self._open["main"] else ""
-                self.found[place].append(text)
+        if self.parts[self._part].inline:  # only if the part stays
+            self._text.append((None, self._part))
+        elif self._text:
+            self.blocks.append((self._open["article"] > 0, self._open["main"] > 0, self._text))
             self._text = []
 
+    def end_page(self) -> None:
+        self._end(0)
+        self.end_block()
+
     def _end(self, at: int) -> None:
         """End the open element at ``at`` of the stack and all inside it."""
         for i in range(len(self._stack) - 1, at - 1, -1):
             tag = self._stack.pop()
+            if not tag:
+                continue
+            self._where[tag].pop()
+            if i == self.parts[self._part].at:
+                self._part = self.parts[self._part].parent
             if i == self._skipped_at:
                 self._skipped_at = -1
             elif self._skipped_at < 0:
@@ -106,14 +139,10 @@ class _Blocks(HTMLParser):
         elif tag in HEADINGS:
             self._heading += by
 
-    def _last(self, tags: frozenset[str], within: frozenset[str]) -> int:
+    def _last(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> int:
         """Where the innermost open element of ``tags`` stands, or -1; not beyond one of ``within``."""
-        for i in range(len(self._stack) - 1, -1, -1):
-            if self._stack[i] in tags:
-                return i
-            if self._stack[i] in within:
-                break
-        return -1
+        at = max((self._where[t][-1] for t in tags if self._where[t]), default=-1)
+        return at if at < 0 or all(not self._where[t] or self._where[t][-1] <= at for t in within) else -1
 
     def _end_implied(self, tag: str) -> None:
         if self._stack and self._stack[-1] == "head" and tag not in IN_HEAD:
@@ -121,7 +150,7 @@ class _Blocks(HTMLParser):
         for ended in _ENDS.get(tag, ()):
             at = self._last(*ended)
             # A block inside an advert that stands in a paragraph still belongs to the advert.
-            if at >= 0 and (ended is not _P or at >= self._skipped_at):
+            if at >= 0 and (ended is not _P or at >= max(self._skipped_at, self.parts[self._part].at)):
                 self._end(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -130,19 +159,31 @@ class _Blocks(HTMLParser):
             if tag in BLOCKS:
                 self.end_block()
             elif tag in ("br", "td", "th"):
-                self._text.append(" ")
+                self._text.append((" ", self._part))
         if tag in VOID:
             return
+        self._where[tag].append(len(self._stack))
         self._stack.append(tag)
-        if self._skipped_at < 0:
-            if self._left_out(tag, attrs):
-                self._skipped_at = len(self._stack) - 1
-            else:
-                self._count(tag, 1)
+        if self._skipped_at >= 0:
+            return
+        given = {k: v or "" for k, v in attrs}
+        if tag in LEFT_OUT or tag not in ("html", "body", "main") and (
+                given.get("role", "").lower() in LEFT_OUT_ROLES or "hidden" in given):
+            self._skipped_at = len(self._stack) - 1
+            return
+        self._count(tag, 1)
+        if tag in ("main", "h1"):
+            self.parts[self._part].leading = True
+        elif attrs and tag not in HEADINGS and tag not in ("html", "body"):
+            hinted, clear = _hints(given.get("class", "") + " " + given.get("id", ""))
+            if hinted:
+                inline = self.parts[self._part].inline or tag not in _WHOLE
+                self.parts.append(_Part(self._part, len(self._stack) - 1, clear, inline))
+                self._part = len(self.parts) - 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only drawings and formulas have empty elements of this form; elsewhere the slash means nothing.
-        if tag not in FOREIGN and FOREIGN.isdisjoint(self._stack):
+        if tag not in FOREIGN and not any(self._where[t] for t in FOREIGN):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
@@ -155,15 +196,18 @@ class _Blocks(HTMLParser):
             return
         within = frozenset(("table",)) if tag in _ROWS else _ENDS["li"][0][1] if tag == "li" else _SCOPE
         at = self._last(frozenset((tag,)), within)
-        if at < 0 <= self._skipped_at and self._stack[self._skipped_at:].count(tag) == 1:
-            at = self._skipped_at if self._stack[self._skipped_at] == tag else -1
+        left = max(self._skipped_at, self.parts[self._part].at)
+        if at < 0 <= left and self._stack[left] == tag and self._where[tag][-1] == left:
+            at = left
         if at < 0:
             return
-        if tag in _WHOLE or at == self._skipped_at or _WHOLE.isdisjoint(self._stack[at:]):
+        if tag in _WHOLE or at == left or self._last(_WHOLE) < at:
             self._end(at)
-        else:
-            del self._stack[at]
-            self._skipped_at -= at < self._skipped_at
+        else:  # its blocks outlast it
+            self._where[tag].pop()
+            self._stack[at] = ""
+            if self._skipped_at < 0:
+                self._count(tag, -1)
 
     def handle_data(self, data: str) -> None:
         if self._stack and self._stack[-1] == "head" and data.strip():
@@ -171,20 +215,51 @@ class _Blocks(HTMLParser):
         # Of a header, only the headings of an article belong to it.
         if self._skipped_at >= 0 or self._open["header"] and not (self._open["article"] and self._heading):
             return
-        self._text.append(data)
+        self._text.append((data, self._part))
+        part, size = self.parts[self._part], len("".join(data.split()))
+        part.chars += size
+        part.link_chars += size * (self._open["a"] > 0)
+        part.article_chars += size * (self._open["article"] + self._open["main"] > 0)
+
+    def judge_parts(self) -> None:
+        """Decide which suspect parts are left out."""
+        for part in reversed(self.parts[1:]):  # parents come first
+            above = self.parts[part.parent]
+            above.chars += part.chars
+            above.link_chars += part.link_chars
+            above.article_chars += part.article_chars
+            above.leading |= part.leading
+        page = self.parts[0]
+        for part in self.parts[1:]:
+            most = 2 * part.chars > page.chars and part.article_chars == page.article_chars
+            part.left_out = self.parts[part.parent].left_out or (
+                not part.leading and not most and (part.clear or 2 * part.link_chars > part.chars))
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, joined by an empty line.
 
-    A page without an article gives its main part, or else all text that is
-    not left out. Null, empty and text-free pages give the empty string.
+    Articles in the main part come first, unless most of its text stands
+    outside them; then the main part, then articles anywhere, and at last all
+    text that is not left out. Null, empty and text-free pages give the empty
+    string.
     """
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return "\n\n".join(next((b for b in parser.found.values() if b), []))
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.end_page()
+    page.judge_parts()
+    blocks = []
+    for in_article, in_main, pieces in page.blocks:
+        kept = [t for t, part in pieces if not page.parts[part].left_out]
+        for ended, lines in groupby(kept, lambda t: t is None):
+            if not ended and (text := " ".join("".join(lines).split())):
+                blocks.append((in_article, in_main, text))
+    main = [b for b in blocks if b[1]]
+    articles = [b for b in main or blocks if b[0]]
+    if main and 2 * sum(len(b[2]) for b in articles) < sum(len(b[2]) for b in main):
+        articles = main
+    return "\n\n".join(b[2] for b in articles or main or blocks)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
