@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.render import render_event
+from tidemark.sinks.rolling import DEFAULT_MAX_BYTES, RollingText
 
-# A part file holds at most this many lines; with the streaming trigger
-# interval this bounds file size and age (Spark closes files at every trigger).
+# A part file of a batch table holds at most this many lines.
 DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 
 # Marker for null fields in CSV tables, distinct from the empty string.
@@ -68,19 +68,17 @@ def write_text_parts(lines: DataFrame, path: str,
 
 
 def stream_text_parts(lines: DataFrame, path: str, checkpoint: str,
-                      roll_interval: str = "5 minutes",
-                      max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+                      roll_interval: str = "5 minutes", max_bytes: int = DEFAULT_MAX_BYTES,
                       available_now: bool = False):
-    """Continuously write ``line`` as text part files.
+    """Continuously write ``line`` as text part files of at most ``max_bytes`` bytes.
 
     Each trigger (every ``roll_interval``) finishes its files, so no file
-    stays open longer than the interval; files become visible to Spark
-    readers only once committed to the sink log, and the checkpoint makes a
-    restart neither lose nor repeat lines.
+    stays open longer than the interval. Readers see only finished files, and a
+    restart neither loses nor repeats lines (see :mod:`tidemark.sinks.rolling`).
     """
-    writer = (lines.select("line").writeStream.format("text")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", max_records_per_file))
+    lines.sparkSession.dataSource.register(RollingText)
+    writer = (lines.select("line").writeStream.format("rolling_text")
+              .option("path", path).option("checkpointLocation", checkpoint).option("maxBytes", max_bytes))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=roll_interval))
     return writer.start()
@@ -88,7 +86,8 @@ def stream_text_parts(lines: DataFrame, path: str, checkpoint: str,
 
 def read_text_parts(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the finished part files under ``path``."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .withColumnRenamed("value", "line"))
 
 
 def stream_csv_table(df: DataFrame, path: str, checkpoint: str, schema: str,
