@@ -5,7 +5,8 @@ each other on every direction, others on few. Vectors are sorted into cells by
 groups of directions; in a cell, a pair collides on a direction when one lies
 in the window around the other. Pairs that collide often enough are verified by
 their cosine. A window on one direction alone would hold a third of all
-vectors, so candidates come from whole groups of directions.
+vectors, so candidates come from whole groups of directions. Equal vectors are
+one vector with a number of copies in all of this.
 
 The number of groups and the least count follow from the chosen recall for a
 pair exactly at the threshold; closer pairs are found more surely.
@@ -13,6 +14,7 @@ pair exactly at the threshold; closer pairs are found more surely.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +28,7 @@ from pyspark.sql.types import DoubleType
 
 from tidemark.llm.cells import compare_in_cells, smallest_linked
 from tidemark.llm.components import connected_components
+from tidemark.operators.skew import spread_heavy_keys
 
 _CELL_WIDTH = 2.0
 _COUNTED = 24
@@ -93,26 +96,37 @@ def _unit(values: np.ndarray) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
+def _pack(dtype: str):
+    """Rows of (vec_id, key, vector): a digest and the bytes of the vector; null if it can't have links."""
+    def packed(values: pa.ListScalar) -> bytes | None:
+        if not values.is_valid or values.values.null_count or not len(values.values):
+            return None
+        raw = values.values.to_numpy(zero_copy_only=False)
+        return None if _unit(raw) is None else raw.astype(dtype).tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [packed(values) for values in batch["embedding"]]
+            keys = [None if v is None else hashlib.sha256(v).digest()[:16] for v in found]
+            yield pa.record_batch({"vec_id": batch["vec_id"].cast(pa.int64()), "key": pa.array(keys, pa.binary()),
+                                   "vector": pa.array(found, pa.binary())})
+    return run
+
+
 def _place(plan: Plan, dtype: str):
-    """Rows of (vec_id, cell, packed vector): one for each group of directions."""
+    """Rows of (vec_id, copies, cell, vector): one for each group of directions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_length: dict[int, list[tuple[int, bytes, np.ndarray]]] = {}
-            for vec_id, values in zip(batch["vec_id"].to_pylist(), batch["embedding"]):
-                if not values.is_valid or values.values.null_count or not len(values.values):
-                    continue
-                raw = values.values.to_numpy(zero_copy_only=False)
-                if (unit := _unit(raw)) is not None:
-                    by_length.setdefault(len(unit), []).append((vec_id, raw.astype(dtype).tobytes(), unit))
+            by_length: dict[int, list[int]] = {}
+            for row, vector in enumerate(batch["vector"]):
+                by_length.setdefault(len(vector.as_py()), []).append(row)
             for found in by_length.values():
                 for i in range(0, len(found), 1000):
-                    part = found[i:i + 1000]
-                    cells = plan.cells(np.stack([u for _, _, u in part]))
+                    part = batch.take(pa.array(found[i:i + 1000]))
+                    cells = plan.cells(np.stack([_unit(np.frombuffer(v.as_py(), dtype)) for v in part["vector"]]))
                     for group in cells.T:
-                        yield pa.record_batch({
-                            "vec_id": pa.array([v for v, _, _ in part], pa.int64()),
-                            "cell": pa.array(np.ascontiguousarray(group)),
-                            "vector": pa.array([b for _, b, _ in part], pa.binary())})
+                        yield pa.record_batch({"vec_id": part["vec_id"], "copies": part["copies"],
+                                               "cell": pa.array(np.ascontiguousarray(group)), "vector": part["vector"]})
     return run
 
 
@@ -147,11 +161,13 @@ def _compare(plan: Plan, dtype: str):
         for k in range(number):
             earlier |= cells[left, k] == cells[right, k]
         left, right = left[~earlier], right[~earlier]
-        links = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
+        links, copies = np.zeros(len(ids), dtype=np.int64), rows["copies"].to_numpy()
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
         label = smallest_linked(ids, left, right)
         some = links > 0
         return pa.record_batch({"a": pa.array(ids[some]), "b": pa.array(label[some]),
-                                "n": pa.array(links[some].astype(np.int64))})
+                                "n": pa.array(links[some])})
     return run
 
 
@@ -169,14 +185,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     """
     element = vectors.schema["embedding"].dataType.elementType
     dtype = "<f8" if isinstance(element, DoubleType) else "<f4"
-    plan = Plan.fit(vectors.count(), threshold, recall)
-    placed = vectors.select("vec_id", "embedding").mapInArrow(
-        _place(plan, dtype), "vec_id long, cell long, vector binary")
+    packed = vectors.select("vec_id", "embedding").mapInArrow(_pack(dtype), "vec_id long, key binary, vector binary")
+    distinct = (packed.where(F.col("key").isNotNull()).groupBy("key", "vector")
+                .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint())
+    plan = Plan.fit(distinct.count(), threshold, recall)
+    placed = distinct.select("vec_id", "copies", "vector").mapInArrow(
+        _place(plan, dtype), "vec_id long, copies long, cell long, vector binary")
     found = compare_in_cells(placed, "vec_id", block_rows, _compare(plan, dtype),
                              "a long, b long, n long").checkpoint()
-    links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
     components = connected_components(found).withColumnRenamed("id", "vec_id")
-    component = F.coalesce("component_id", "vec_id")
-    return (vectors.select("vec_id").join(links, "vec_id", "left").join(components, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+    groups = (distinct.select("key", "vec_id", "copies").join(links, "vec_id", "left")
+              .join(components, "vec_id", "left")
+              .select("key", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+                      F.coalesce("component_id", "vec_id").alias("component_id")))
+    slim = packed.select("vec_id", "key")
+    members, groups, keys = spread_heavy_keys(slim.where(F.col("key").isNotNull()), groups, ["key"],
+                                              "vec_id", "component_id")
+    alone = slim.where(F.col("key").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                                     F.col("vec_id").alias("component_id"))
+    return (members.join(groups, keys).select("vec_id", "n_links", "component_id").unionByName(alone)
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
