@@ -1,10 +1,12 @@
 """Exact deduplication by Grace hashing.
 
-Records are dealt to buckets by the hash of their content, with more and more
-buckets until the distinct content of each fits the table of one task. Each
-bucket then goes through one open-addressing table (a ``dict``) that compares
-complete content. Copies that meet in a reading task are merged there, so a
-text of any number of copies reaches its bucket as a few rows.
+Records are dealt to buckets by the hash of their content. A bucket whose
+distinct content doesn't fit the table of one task is split by another hash,
+and its parts again, until all fit; other buckets stay as they are. A task
+takes its buckets one after the other, each through an open-addressing table
+(a ``dict``) that compares complete content. Copies that meet in a reading task
+are merged there, so a text of any number of copies reaches its bucket as a
+few rows.
 """
 
 from __future__ import annotations
@@ -70,31 +72,49 @@ def _combine(limit: int):
     return run
 
 
-def _dedupe_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dedupe_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge equal contents; rows of a bucket are neighbours."""
     table: dict[bytes, list[int]] = {}
+    last = None
     for batch in batches:
-        for content, keep_id, size in zip(batch["content"], batch["keep_id"].to_pylist(),
-                                          batch["group_size"].to_pylist()):
+        for bucket, content, keep_id, size in zip(batch["bucket"].to_pylist(), batch["content"],
+                                                  batch["keep_id"].to_pylist(), batch["group_size"].to_pylist()):
+            if bucket != last:
+                yield from _emit(table, False)
+                table, last = {}, bucket
             _merge(table, content.as_py(), keep_id, size)
     yield from _emit(table, False)
 
 
-def _bucket_count(digests: DataFrame, bucket_bytes: int) -> int:
-    """Double the number of buckets until none holds more than ``bucket_bytes``.
+def _with_bucket(rows: DataFrame, first: int, splits: list[DataFrame], bucket_bytes: int) -> DataFrame:
+    """Add ``bucket`` to rows with ``digest`` and ``n_bytes``.
 
-    A bucket with a single content can't be split further and ends the search.
+    Each table of ``splits`` says into how many parts some buckets of the
+    level before are cut. Content above half a bucket gets one of its own.
     """
-    contents = digests.groupBy("digest").agg(F.first("n_bytes").alias("n_bytes"))
-    contents = contents.select(F.xxhash64("digest").alias("key"), "n_bytes").checkpoint()
+    hashed = F.pmod(F.xxhash64("digest"), F.lit(first)).cast("string")
+    rows = rows.withColumn("bucket", F.when(F.col("n_bytes") > bucket_bytes // 2, F.hex("digest")).otherwise(hashed))
+    for level, split in enumerate(splits):
+        part = F.concat_ws(".", "bucket", F.pmod(F.xxhash64("digest", F.lit(level)), F.col("parts")))
+        # At most one row for each ``bucket_bytes`` of distinct content.
+        rows = (rows.join(F.broadcast(split), "bucket", "left")
+                .withColumn("bucket", F.when(F.col("parts").isNull(), F.col("bucket")).otherwise(part)).drop("parts"))
+    return rows
+
+
+def plan_buckets(digests: DataFrame, bucket_bytes: int) -> tuple[int, list[DataFrame]]:
+    """The number of first buckets, and for each further level which buckets are split."""
+    contents = digests.groupBy("digest").agg(F.first("n_bytes").alias("n_bytes")).checkpoint()
     total = contents.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = 1 << max(0, (2 * total // bucket_bytes).bit_length())
+    first, splits = 2 * total // bucket_bytes + 1, []
     while True:
-        over = (contents.groupBy(F.pmod("key", F.lit(buckets)))
-                .agg(F.sum("n_bytes").alias("held"), F.count("*").alias("n"))
-                .where((F.col("held") > bucket_bytes) & (F.col("n") > 1)))
+        held = _with_bucket(contents, first, splits, bucket_bytes).groupBy("bucket").agg(
+            F.sum("n_bytes").alias("held"), F.count(F.lit(1)).alias("n"))
+        over = held.where((F.col("held") > bucket_bytes) & (F.col("n") > 1)).select(
+            "bucket", F.ceil(2 * F.col("held") / bucket_bytes).cast("long").alias("parts")).checkpoint()
         if over.isEmpty():
-            return buckets
-        buckets *= 2
+            return first, splits
+        splits.append(over)
 
 
 def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -108,11 +128,11 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     """
     slim = docs.select("doc_id", "text")
     digests = slim.mapInArrow(_digests, "doc_id long, digest binary, n_bytes long").checkpoint()
-    buckets = _bucket_count(digests, bucket_bytes)
-    groups = (slim.mapInArrow(_combine(bucket_bytes), _GROUPS)
-              .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)))
-              .repartition(buckets, "bucket").drop("bucket")
-              .mapInArrow(_dedupe_bucket, _GROUPS).drop("content"))
+    first, splits = plan_buckets(digests, bucket_bytes)
+    merged = slim.mapInArrow(_combine(bucket_bytes), _GROUPS).withColumn("n_bytes", F.octet_length("content"))
+    groups = (_with_bucket(merged, first, splits, bucket_bytes)
+              .repartition("bucket").sortWithinPartitions("bucket")
+              .mapInArrow(_dedupe_buckets, _GROUPS).drop("content"))
     return (digests.join(groups, "digest")
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
