@@ -7,6 +7,7 @@ extra column whose name clashes with one that the operators use inside.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -191,6 +192,29 @@ def test_archive_round_trip(spark, tmp_path):
         "<urn:page:1>": "<urn:page:2>", "<urn:page:3>": "<urn:page:4>"}
 
 
+def test_archive_with_repeated_pages(spark, tmp_path):
+    rows = [(1, "u", "same"), (1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (2, "u", "same")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w")
+    got = [(r.record_id, r.type, r.refers_to) for r in warc.read_archive(spark, f"{tmp_path}/w").collect()]
+    one, two = "<urn:page:1>", "<urn:page:2>"
+    assert sorted(got, key=str) == sorted([(one, "revisit", two)] * 2 + [(one, "response", None)]
+                                          + [(two, "response", None)] * 2, key=str)
+
+
+def test_archive_of_an_older_version(spark, tmp_path):
+    # A small archive made up for this test, with a plain HTTP message and a description of the crawl.
+    def record(kind: str, name: str, block: bytes) -> bytes:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n\xff\x00a"
+    whole = record("warcinfo", "info", b"software: x\r\n") + record("response", "a", page) + record("response", "b", page)
+    (tmp_path / "old.warc").write_bytes(whole)
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(whole))
+    got = warc.read_archive(spark, f"{tmp_path}/old.warc*", version="1.0").collect()
+    assert sorted((r.record_id, bytes(r.payload)) for r in got) == [
+        (f"<urn:{name}>", b"\xff\x00a") for name in ("a", "a", "b", "b")]
+
+
 def test_pieces_match_the_model(docs, empty):
     import sentencepiece
 

@@ -114,6 +114,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
              .select(F.col("doc_id").alias("_id"),
                      (F.col("finish") + (F.col("_turn") - 1) * F.col("source_size") / F.col("target"))
                      .alias("_finish")))
-    return (docs.join(turns, F.col("doc_id") == F.col("_id"))
-            .repartitionByRange("_finish", "_id").sortWithinPartitions("_finish", "_id")
-            .select(*[docs[c] for c in docs.columns]))
+    order = ["turns._finish", "turns._id"]
+    return (docs.alias("docs").join(turns.alias("turns"), F.col("docs.doc_id") == F.col("turns._id"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("docs.*"))

@@ -199,8 +199,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     return ToxicityModel(*contents, weights)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` added: 0 to 1, higher for toxic texts.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column`` added: 0 to 1, higher for toxic texts.
 
     Whole texts are scored; null counts as empty, and a text without words gets
     the score of one without toxic wording. A column of that name is replaced.
@@ -211,12 +211,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for start, stop, texts in utf8_slices(batch["text"]):
                 part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score(texts))],
-                                                 names=[*part.schema.names, "toxicity"])
-    docs = docs.drop("toxicity")
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+                                                 names=[*part.schema.names, column])
+    docs = docs.drop(column)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = LEAST_TOXIC) -> DataFrame:
     """``docs`` without the texts that score ``least`` or more."""
     columns = docs.columns
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < least).select(*columns)
+    score = "toxicity_" + max(columns, key=len)  # longer than any column, so none is replaced
+    return score_toxicity(docs, fit_toxicity(docs, labels), score).where(F.col(score) < least).select(*columns)

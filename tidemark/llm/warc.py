@@ -1,4 +1,4 @@
-r"""Web archives in WARC 1.1: writing pages and reading them back.
+r"""Web archives: writing pages as WARC 1.1, reading them and archives of other versions back.
 
 Archives are written and read as Spark text files, split at the
 version line of the records, so they live wherever Spark can write, and a lost
@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A separator that begins with a repeated line end is missed now and then where a read buffer ends.
-BOUNDARY = "WARC/1.1\r\n"
 _CHUNK_CHARS = 16_384
 _SEGMENT_CHARS = 65_536
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -57,7 +55,8 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0,
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the largest page_id is written in full and the others as revisits
     of it. Null html is an empty payload; a null url has no target header.
-    page_id must be unique and not null.
+    page_id must not be null. Rows that repeat a page_id each get a record, but
+    those cut into segments must have ids of their own, by which segments meet.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"),
@@ -65,8 +64,8 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0,
     known = rows.where(F.octet_length("payload") >= least_revisit_bytes).select("page_id", "digest")
     full = known.groupBy("digest").agg(F.max("page_id").alias("full_id"), F.count("*").alias("n"))
     revisits = (known.join(full.where("n > 1").drop("n"), "digest").where("page_id < full_id")
-                .select("page_id", "full_id"))
-    rows = rows.join(revisits, "page_id", "left")
+                .select("page_id", "digest", "full_id").distinct())
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
 
     revisit = F.col("full_id").isNotNull()
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n")
@@ -163,15 +162,18 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "payload_bytes": pa.array([n for _, n in decoded], pa.int64())})
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, version: str = "1.1") -> DataFrame:
     """``record_id, type, uri, refers_to, digest, payload, payload_bytes`` of all HTTP records.
 
+    ``version`` is the one that the archives' records state. Records that hold
+    no HTTP message, such as descriptions of the crawl, are left out.
     Revisits have an empty payload and the length that their headers state. A
     record cut short, or one whose segments don't add up to the stated total
     length, fails the read. No archives give an empty result.
     """
-    # Nothing stands before the first version line of a file.
-    raw = spark.read.option("lineSep", BOUNDARY).text(path).where("value <> ''").select(
+    # Nothing stands before the first version line of a file. A separator that began with the
+    # line ends before it would be missed now and then where a read buffer ends.
+    raw = spark.read.option("lineSep", f"WARC/{version}\r\n").text(path).where("value <> ''").select(
         F.col("value").cast("binary").alias("value"),
         F.substring_index("value", "\r\n\r\n", 1).contains("\r\nWARC-Segment-Number:").alias("cut"))
     whole = raw.where("NOT cut").select("value").mapInArrow(_parse, _RECORD)
@@ -186,6 +188,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     joined = joined.withColumn("block", F.when(complete, F.col("block")).otherwise(F.raise_error(
         F.concat(F.lit("WARC segments missing of "), F.col("record_id"))).cast("binary")))
     columns = ["record_id", "type", "uri", "refers_to", "digest", "block"]
-    return whole.select(*columns).union(joined.select(*columns)).mapInArrow(
+    http = F.col("type").isin("response", "revisit", "request")
+    return whole.select(*columns).union(joined.select(*columns)).where(http).mapInArrow(
         _decode, "record_id string, type string, uri string, refers_to string, digest string, "
                  "payload binary, payload_bytes long")
