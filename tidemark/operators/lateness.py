@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import max_of, prefix_scan, sum_of
+from tidemark.operators.prefix import count_of, max_of, prefix_scan
 from tidemark.operators.windows import tumble_start
+from tidemark.session import shared_dir
 
 
 def with_prior_max(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "seq") -> DataFrame:
@@ -74,30 +75,33 @@ def late_data_url_count(tagged: DataFrame) -> DataFrame:
 def late_corrections(counts: DataFrame, late: DataFrame) -> DataFrame:
     """One corrected count per late row: the rows counted in its window so far.
 
-    ``counts`` holds ``url, window_start_ms, window_end_ms, cnt`` and
-    ``last_seq``, a seq below every late row of that window; ``late`` holds the
-    late clicks. Both enter one running sum per (URL, window), so a page with
-    very many late clicks is split over tasks.
+    ``counts`` holds ``url, window_start_ms, window_end_ms, cnt`` as they were
+    before the first of these clicks; ``late`` holds the late clicks. Only these are
+    ordered, in a running count per (URL, window) that splits very busy ones
+    over tasks; the earlier count of the window is then added.
     """
     window = ["url", "window_start_ms", "window_end_ms"]
-    steps = (counts.select(*window, F.col("last_seq").alias("_at"),
-                           F.lit(None).cast("bigint").alias("late_seq"), F.col("cnt").alias("_n"))
-             .unionByName(late.select(*window, F.col("seq").alias("_at"),
-                                      F.col("seq").alias("late_seq"),
-                                      F.lit(1).cast("bigint").alias("_n"))))
-    summed = prefix_scan(steps, ["url", "window_start_ms"], ["_at"], {"cnt": sum_of("_n")})
-    return summed.where(F.col("late_seq").isNotNull()).select(*window, "late_seq", "cnt")
+    running = prefix_scan(late.select(*window, F.col("seq").alias("late_seq")), ["url", "window_start_ms"],
+                          ["late_seq"], {"_late": count_of()}).alias("late")
+    same = F.expr("late.url <=> counted.url AND late.window_start_ms = counted.window_start_ms")
+    return (running.join(counts.select(*window, "cnt").alias("counted"), same, "left")
+            .select(*[f"late.{c}" for c in window], "late_seq",
+                    (F.col("_late") + F.coalesce("cnt", F.lit(0))).alias("cnt")))
 
 
 def url_count_updates(tagged: DataFrame) -> DataFrame:
     """Every count a window publishes: the first when it closes, then one per late click.
 
     ``late_seq`` is null for the first count. A window closes once and for
-    all, so its late clicks all have a greater seq than its timely ones.
+    all, so each late click comes after all of its timely ones. The tags are
+    stored once, since the first counts and the corrections both need them.
     """
+    shared_dir(tagged.sparkSession)
+    tagged = (tagged.where(F.col("tag") != "too_late")
+              .select("seq", "url", "window_start_ms", "window_end_ms", "tag").checkpoint())
     first = (tagged.where(F.col("tag") == "on_time")
              .groupBy("url", "window_start_ms", "window_end_ms")
-             .agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("last_seq")))
+             .agg(F.count(F.lit(1)).alias("cnt")))
     published = first.select("url", "window_start_ms", "window_end_ms",
                              F.lit(None).cast("bigint").alias("late_seq"), "cnt")
     return published.unionByName(late_corrections(first, tagged.where(F.col("tag") == "late")))

@@ -44,7 +44,7 @@ def fold_clicks(batch: DataFrame, batch_id: int, checkpoint: str, size_ms: int,
     before = (spark.read.schema(_WINDOWS_SCHEMA).parquet(f"{folder}/batch={batch_id - 1}") if batch_id
               else spark.createDataFrame([], _WINDOWS_SCHEMA))
     earlier_max = before.agg(F.max("max_ts_ms")).first()[0]
-    batch_max, first_seq = batch.agg(F.max("ts_ms"), F.min("seq")).first()
+    batch_max = batch.agg(F.max("ts_ms")).first()[0]
     seen = [t for t in (earlier_max, batch_max) if t is not None]
     end = F.col("window_end_ms")
 
@@ -68,8 +68,7 @@ def fold_clicks(batch: DataFrame, batch_id: int, checkpoint: str, size_ms: int,
     after = spark.read.schema(_WINDOWS_SCHEMA).parquet(f"{folder}/batch={batch_id}")
     first = after.where(F.col("published") & ~closed).select(
         *WINDOW, F.lit(None).cast("bigint").alias("late_seq"), "cnt")
-    counted = still_open.select(*WINDOW, "cnt", F.lit((first_seq or 0) - 1).alias("last_seq"))
-    corrected = late_corrections(counted, clicks.where(closed & ~expired))
+    corrected = late_corrections(still_open, clicks.where(closed & ~expired))
     return first.unionByName(corrected), clicks.where(expired)
 
 
