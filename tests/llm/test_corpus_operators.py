@@ -72,7 +72,7 @@ def test_simhash_groups(docs, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
-def test_repeated_passages(docs, empty):
+def _without_repeats() -> dict[int, tuple[str, int, int]]:
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in _texts()]
     first: dict[tuple, int] = {}
     want = {}
@@ -82,11 +82,38 @@ def test_repeated_passages(docs, empty):
             if first.setdefault(tuple(own[k:k + 13]), i) < i:
                 gone.update(range(k, k + 13))
         want[i] = (" ".join(w for k, w in enumerate(own) if k not in gone), len(own), len(gone))
-    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in substrings.remove_repeated_passages(docs).collect()}
-    assert got == want
+    return want
+
+
+def _left(docs) -> dict[int, tuple[str, int, int]]:
+    return {r.doc_id: (r.text, r.n_words, r.n_removed) for r in substrings.remove_repeated_passages(docs).collect()}
+
+
+def test_repeated_passages(docs, empty):
+    assert _left(docs) == _without_repeats()
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_despite_equal_hashes(spark, docs, monkeypatch):
+    # With a base of 0, a window's hash is that of its last word.
+    monkeypatch.setattr(substrings, "_FULL_BASE", 0)
+    assert _left(docs) == _without_repeats()
+    monkeypatch.setattr(substrings, "_SECOND_BASE", 0)
+    assert _left(docs) != _without_repeats()
+
+
+def test_passage_in_very_many_documents(spark):
+    # Small batches, so that the rows of the common windows come in many.
+    shared = " ".join(f"s{k}" for k in range(20))
+    rows = [(i, f"a{i} {shared} b{i}") for i in range(3000)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        left = _left(spark.createDataFrame(rows, "doc_id long, text string").repartition(64))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert left == {i: (t if i == 0 else f"a{i} b{i}", 22, 20 * (i > 0)) for i, t in rows}
+
+
 def test_source_mix(docs, empty):
     rows = mixing.mix_sources(docs, rows_per_chunk=5).collect()
     assert len(rows) == len(_texts()) and all(0 <= r.taken <= 2 * r.size for r in rows)
@@ -151,6 +178,41 @@ def test_personal_data_before_capitals_and_digits(spark):
         assert after != card or found == [("card", card), (kind, span)]
 
 
+@pytest.mark.parametrize("number", ["020 7946 0958", "(555) 010-9999", "555-010-9999", "030/1234567", "01 23 45 67 89"])
+def test_context_decides_on_national_phone_numbers(spark, number):
+    # The numbers are made up for this test.
+    texts = [f"é Tel: {number}.", f"é order {number}.", f"the hotel has {number} rows", f"call 12{number}",
+             f"phone {'x' * 60} {number}", f"fax +44 20 7946 0958, {number}"]
+    rows = pii.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][int(s.split(":")[1]):int(s.split(":")[2])] for s in r.spans.split(",") if s]
+             for r in rows}
+    assert found == {0: [number], 1: [], 2: [], 3: [], 4: [], 5: ["+44 20 7946 0958", number]}
+    assert all(r.n_phone == (r.doc_id == 5) for r in rows)
+
+
+def test_base_spans_equal_plain_matching(spark):
+    # Texts are put together from made-up pieces of addresses and numbers.
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    rng = random.Random(2)
+    parts = ["a.b", "@", "@c-d.org", ".", "..", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "4111111111111111", "-", " ",
+             "+", "+1 (555) 010-9999", "(", ")", "é😀", "\n", "5", "0", "tel ", "%", "+44", "1234-5678"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(3000)]
+    for row in pii.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        want = [(k, m.start(), m.end()) for k, pattern, valid in kinds
+                for m in re.finditer(pattern, texts[row.doc_id]) if valid(m[0])]
+        spans = [f"{k}:{a}:{b}" for k, a, b in want]
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest(), texts[row.doc_id]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(w[0] == k[0] for w in want) for k in kinds)
+        assert set(spans) <= set(row.spans.split(",")) | {""}
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='side-bar ad'>buy<div>now</div></div>"
             "<header>site</header><article><header><h1>A &amp; B</h1><p>by</p></header><p>one<br>two\n three<p>"

@@ -11,6 +11,9 @@ validator accepts; the narrow one then finds both parts in their usual forms.
 Phone numbers and accounts end where the length that their country gives them
 is reached, so digits and capitals that follow don't join them.
 
+Phone numbers in national form look like any other number, so their score
+reaches the threshold only where a word before them speaks of a phone.
+
 Everything is built from SQL functions. Possessive quantifiers keep the
 patterns linear on long runs and free of recursion.
 """
@@ -58,14 +61,20 @@ NARROW = {
     "phone": (_PHONE, "+"),
     "iban": (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", None),
 }
+#: Phone numbers without a calling code: with an area code in brackets or after 0, or in groups of 3, 3 and 4.
+NATIONAL_PHONE = (r"(?<![0-9A-Za-z+.,:/-])(?:\([0-9]{2,5}\)[ -]?[0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}"
+                  r"|0[0-9]{1,4}[ /-]?[0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}|0[1-9](?:[ .-][0-9]{2}){4}"
+                  r"|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4})(?![0-9]|[.,:/-][0-9])")
 #: Words that name a kind, in the languages of the corpus.
 CONTEXT = {
     "email": "mail|contact|kontakt|correo|courriel",
     "ip": r"\bip\b|address|server|host|adresse|direcci",
     "card": "card|visa|master|credit|karte|tarjeta|carte",
-    "phone": "phone|tel|call|fax|mobil|anruf|llam",
+    "phone": r"phone|t[eé]l[eé]fon|\bt[eé]l\b|\bcall\b|\bfax\b|\bmobile?\b|\banruf|\bll[aá]m",
     "iban": "iban|account|bank|konto|cuenta|compte",
 }
+#: What a match scores by itself, by the pattern that finds it.
+WIDE_SCORE, NARROW_SCORE, NATIONAL_SCORE = 0.6, 0.5, 0.3
 LEAST_SCORE = 0.5
 _NEAR = 40
 _SPAN = "struct<start:int,end:int,score:double>"
@@ -108,7 +117,7 @@ def _valid(kind: str, match: Column) -> Column:
     return F.when(F.char_length(digits).between(16, 19), luhn_valid(digits)).otherwise(F.lit(False))
 
 
-def _spans(kind: str, pattern: str, needs: str | None, wide: bool) -> Column:
+def _spans(kind: str, pattern: str, needs: str | None, score: float) -> Column:
     """Valid matches of one pattern in ``text``, in order, with their scores."""
     text = F.col("text")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -130,8 +139,8 @@ def _spans(kind: str, pattern: str, needs: str | None, wide: bool) -> Column:
     before = lambda s: F.lower(F.substring(text, F.greatest(s["start"] - _NEAR, F.lit(0)) + 1,
                                            F.least(s["start"], F.lit(_NEAR))))
     scored = F.transform(F.filter(located, lambda s: _valid(kind, s["match"])), lambda s: F.struct(
-        s["start"], s["end"], (F.lit((0.6 if wide else 0.5) + checked)
-                               + F.when(before(s).rlike(CONTEXT[kind]), 0.1).otherwise(0.0)).alias("score")))
+        s["start"], s["end"], (F.lit(score + checked)
+                               + F.when(before(s).rlike(CONTEXT[kind]), 0.2).otherwise(0.0)).alias("score")))
     found = text.rlike(pattern) if needs is None else text.contains(needs) & text.rlike(pattern)
     return F.when(found, scored.cast(f"array<{_SPAN}>")).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
@@ -140,23 +149,27 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and, for each kind, an array column of spans (``start, end, score``).
 
     Columns named after a kind hold what its wide pattern finds, leftmost and
-    without overlap; those ending in ``_more`` what only the narrow one finds.
+    without overlap; those ending in ``_more`` what only the others find.
     Offsets are code points, the end exclusive. Spans under ``LEAST_SCORE``
     are left out. Null text counts as empty; each row of ``docs`` (``doc_id,
     text``) gives a row.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select(
-        "doc_id", *[_spans(k, *WIDE[k], True).alias(k) for k in WIDE],
-        *[_spans(k, *NARROW[k], False).alias(f"{k}_more") for k in NARROW])
-
-    def more(kind: str) -> Column:
-        spans = F.filter(f"{kind}_more", lambda s: s["score"] >= LEAST_SCORE)
-        if kind not in WIDE:
-            return spans
-        return F.filter(spans, lambda s: ~F.exists(
-            kind, lambda w: (w["start"] < s["end"]) & (s["start"] < w["end"])))
-    return rows.select("doc_id", *WIDE, *[more(k).alias(f"{k}_more") for k in NARROW])
+        "doc_id", *[_spans(k, *WIDE[k], WIDE_SCORE).alias(k) for k in WIDE],
+        *[_spans(k, *NARROW[k], NARROW_SCORE).alias(f"{k}_more") for k in NARROW],
+        _spans("phone", NATIONAL_PHONE, None, NATIONAL_SCORE).alias("national"))
+
+    def more(found: str, known: list[str]) -> Column:
+        """Spans with a sufficient score that overlap none of the ``known`` columns."""
+        spans = F.filter(found, lambda s: s["score"] >= LEAST_SCORE)
+        for column in known:
+            spans = F.filter(spans, lambda s: ~F.exists(
+                column, lambda w: (w["start"] < s["end"]) & (s["start"] < w["end"])))
+        return spans
+    others = {k: more(f"{k}_more", [k] if k in WIDE else []) for k in NARROW}
+    others["phone"] = F.concat(others["phone"], more("national", [*WIDE, *[f"{k}_more" for k in NARROW]]))
+    return rows.select("doc_id", *WIDE, *[others[k].alias(f"{k}_more") for k in NARROW])
 
 
 def _listed(kind: str, spans: Column) -> Column:

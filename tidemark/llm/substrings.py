@@ -9,6 +9,10 @@ equally, and a fraction of the short windows covers every full one.
 At both levels, a task first settles what it can among its own documents and
 sends one question for each distinct window it holds. A passage that a third
 of all documents share therefore costs a few rows per task.
+
+Short windows only choose where to look. Full ones count as equal if two
+64-bit hashes of their words agree, as one alone would match different windows
+by chance in a very large corpus.
 """
 
 from __future__ import annotations
@@ -24,9 +28,10 @@ from tidemark.llm.text import Powers, mix, utf8_slices, window_hashes, word_hash
 
 _HELD = 1 << 20
 _FULL_BASE = 0xD6E8FEB86659FD93
+_SECOND_BASE = 0xA0761D6478BD642F
 #: A window at ``start`` and the ``more`` that follow it, of one document. A settled
-#: row is an answer already; of the others, those with equal hashes are compared.
-_FACTS = "hash long, doc_id long, start int, more int, settled boolean"
+#: row is an answer already; of the others, those with both hashes equal are compared.
+_FACTS = "hash long, second long, doc_id long, start int, more int, settled boolean"
 
 
 class _Windows:
@@ -46,23 +51,27 @@ class _Windows:
         self.inside = self.doc[:n] == self.doc[length - 1:] if n else np.zeros(0, dtype=bool)
 
 
-def _facts(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, more: np.ndarray,
+def _facts(hashes: np.ndarray, second: np.ndarray, docs: np.ndarray, starts: np.ndarray, more: np.ndarray,
            settled: bool) -> Iterator[pa.RecordBatch]:
     for i in range(0, len(hashes), 1 << 16):
         part = slice(i, i + (1 << 16))
         yield pa.record_batch({
-            "hash": pa.array(hashes[part].view(np.int64)), "doc_id": pa.array(docs[part]),
+            "hash": pa.array(hashes[part].view(np.int64)), "second": pa.array(second[part].view(np.int64)),
+            "doc_id": pa.array(docs[part]),
             "start": pa.array(starts[part].astype(np.int32)), "more": pa.array(more[part].astype(np.int32)),
             "settled": pa.array(np.full(len(hashes[part]), settled))})
 
 
-def _groups(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by hash and document, and per ordered row its group's smallest and largest document."""
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, int)
+def _groups(hashes: np.ndarray, second: np.ndarray,
+            docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order by both hashes and document; per ordered row whether it begins a group, and its
+    group's smallest and largest document."""
+    order = np.lexsort((docs, second, hashes))
+    hashes, second, docs = hashes[order], second[order], docs[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (second[1:] != second[:-1])][:len(hashes)]
+    first = np.flatnonzero(new)
     sizes = np.diff(np.r_[first, len(hashes)])
-    return order, np.repeat(docs[first], sizes), np.repeat(docs[first + sizes - 1], sizes)
+    return order, new, np.repeat(docs[first], sizes), np.repeat(docs[first + sizes - 1], sizes)
 
 
 def _spans(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,13 +110,12 @@ def _ask_short(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, docs in _held_back(slices(batches)):
-            order, least, most = _groups(hashes, docs)
+            none = np.zeros(len(hashes), dtype=np.int64)
+            order, first, least, most = _groups(hashes, none, docs)
             hashes, docs = hashes[order], docs[order]
-            none = np.zeros(len(hashes), dtype=np.int32)
             shared = least != most
-            yield from _facts(hashes[shared], docs[shared], none[shared], none[shared], True)
-            first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-            yield from _facts(hashes[first], docs[first], none[first], none[first], False)
+            for rows, settled in ((shared, True), (first, False)):
+                yield from _facts(hashes[rows], none[rows], docs[rows], none[rows], none[rows], settled)
     return run
 
 
@@ -128,17 +136,19 @@ def _ask_full(length: int):
                 asked = windows.inside & np.isin(windows.speaker ^ of_doc[windows.doc[:n]], known)
                 at = np.flatnonzero(asked)
                 doc = windows.doc[at]
-                yield (window_hashes(windows.words, length, _FULL_BASE)[at] if n else windows.speaker,
-                       ids[start:stop][doc], at - windows.first[doc])
+                hashes = [window_hashes(windows.words, length, base)[at] if n else windows.speaker
+                          for base in (_FULL_BASE, _SECOND_BASE)]
+                yield *hashes, ids[start:stop][doc], at - windows.first[doc]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, docs, starts in _held_back(slices(batches)):
-            order, least, _ = _groups(hashes, docs)
-            hashes, docs, starts = hashes[order], docs[order], starts[order]
+        for hashes, second, docs, starts in _held_back(slices(batches)):
+            order, _, least, _ = _groups(hashes, second, docs)
+            hashes, second, docs, starts = hashes[order], second[order], docs[order], starts[order]
             later = docs != least
             found, start, more = _spans(docs[later], starts[later])
-            yield from _facts(np.zeros(len(found), dtype=np.uint64), found, start, more, True)
-            yield from _facts(hashes[~later], docs[~later], starts[~later], np.zeros(len(hashes))[~later], False)
+            none = np.zeros(len(hashes), dtype=np.int64)
+            yield from _facts(none[:len(found)], none[:len(found)], found, start, more, True)
+            yield from _facts(hashes[~later], second[~later], docs[~later], starts[~later], none[~later], False)
     return run
 
 
@@ -149,28 +159,32 @@ def _settle(keep_first: bool):
     the smallest document's own unless ``keep_first``.
     """
     def answer(rows: pa.Table) -> pa.RecordBatch:
-        hashes, docs = rows["hash"].to_numpy(), rows["doc_id"].to_numpy()
-        _, least, most = _groups(hashes, docs)
-        rows = rows.filter(pa.array((least != most) if keep_first else (docs != least)))
+        order, _, least, most = _groups(*(rows[c].to_numpy() for c in ("hash", "second", "doc_id")))
+        asked = (least != most) if keep_first else (rows["doc_id"].to_numpy()[order] != least)
+        rows = rows.take(pa.array(order[asked]))
         return rows.combine_chunks().to_batches()[0] if rows.num_rows else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held: list[pa.Table] = []  # rows of the last hash
+        last = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             settled = table["settled"].to_numpy()
             if settled.any():
                 yield from table.filter(table["settled"]).combine_chunks().to_batches()
                 table = table.filter(pa.array(~settled))
-            table = pa.concat_tables([held, table]).combine_chunks() if held is not None else table
             if not table.num_rows:
                 continue
             hashes = table["hash"].to_numpy()
-            cut = int(np.searchsorted(hashes, hashes[-1]))
-            if cut and (found := answer(table.slice(0, cut))) is not None:
+            if held and hashes[-1] == last:
+                held.append(table)
+                continue
+            last = hashes[-1]
+            cut = int(np.searchsorted(hashes, last))
+            if (found := answer(pa.concat_tables([*held, table.slice(0, cut)]))) is not None:
                 yield found
-            held = table.slice(cut)
-        if held is not None and held.num_rows and (found := answer(held)) is not None:
+            held = [table.slice(cut)]
+        if held and (found := answer(pa.concat_tables(held))) is not None:
             yield found
     return run
 
