@@ -11,8 +11,8 @@ sends one question for each distinct window it holds. A passage that a third
 of all documents share therefore costs a few rows per task.
 
 Short windows only choose where to look. Full ones count as equal if two
-64-bit hashes of their words agree, as one alone would match different windows
-by chance in a very large corpus.
+hashes of their words agree, of 64 and 32 bits, as the first alone would match
+different windows by chance in a very large corpus.
 """
 
 from __future__ import annotations
@@ -136,9 +136,9 @@ def _ask_full(length: int):
                 asked = windows.inside & np.isin(windows.speaker ^ of_doc[windows.doc[:n]], known)
                 at = np.flatnonzero(asked)
                 doc = windows.doc[at]
-                hashes = [window_hashes(windows.words, length, base)[at] if n else windows.speaker
-                          for base in (_FULL_BASE, _SECOND_BASE)]
-                yield *hashes, ids[start:stop][doc], at - windows.first[doc]
+                full, second = [window_hashes(windows.words, length, base)[at] if n else windows.speaker
+                                for base in (_FULL_BASE, _SECOND_BASE)]
+                yield full, second >> np.uint64(32), ids[start:stop][doc], at - windows.first[doc]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, second, docs, starts in _held_back(slices(batches)):
