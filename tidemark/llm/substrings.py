@@ -31,7 +31,8 @@ _FULL_BASE = 0xD6E8FEB86659FD93
 _SECOND_BASE = 0xA0761D6478BD642F
 #: A window at ``start`` and the ``more`` that follow it, of one document. A settled
 #: row is an answer already; of the others, those with both hashes equal are compared.
-_FACTS = "hash long, second long, doc_id long, start int, more int, settled boolean"
+#: The columns that are often 0 stand side by side, which makes the shuffled rows compress well.
+_FACTS = "hash long, doc_id long, second long, start int, more int, settled boolean"
 
 
 class _Windows:
@@ -56,8 +57,8 @@ def _facts(hashes: np.ndarray, second: np.ndarray, docs: np.ndarray, starts: np.
     for i in range(0, len(hashes), 1 << 16):
         part = slice(i, i + (1 << 16))
         yield pa.record_batch({
-            "hash": pa.array(hashes[part].view(np.int64)), "second": pa.array(second[part].view(np.int64)),
-            "doc_id": pa.array(docs[part]),
+            "hash": pa.array(hashes[part].view(np.int64)), "doc_id": pa.array(docs[part]),
+            "second": pa.array(second[part].view(np.int64)),
             "start": pa.array(starts[part].astype(np.int32)), "more": pa.array(more[part].astype(np.int32)),
             "settled": pa.array(np.full(len(hashes[part]), settled))})
 
