@@ -51,6 +51,10 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
     any further shuffle, into the ticks until the next change. The large
     output (users x ticks) is generated in place; only the small per-tick
     table is shuffled, and a hot user brings at most one row per tick.
+
+    Users whose first clicks lie a whole number of periods apart have the same
+    tick times. They are put side by side, so that files of the output, which
+    is far larger than the input, compress well.
     """
     base = clicks.select("user_name", "seq", "ts_ms")
     if horizon_ms is None:
@@ -64,8 +68,10 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
                 .select(per_ms["user_name"], "ts_ms", "_n", "_f")
                 .withColumn("_k", F.greatest(F.lit(1).cast("bigint"), F.ceil(
                     (F.col("ts_ms") - F.col("_f")) / F.lit(period_ms)).cast("bigint")))
-                .groupBy("user_name", "_f", "_k").agg(F.sum("_n").alias("_n")))
-    w = Window.partitionBy("user_name").orderBy("_k")
+                .groupBy("user_name", "_f", "_k").agg(F.sum("_n").alias("_n"))
+                .withColumn("_phase", F.pmod(F.col("_f"), F.lit(period_ms)))
+                .repartitionByRange("_phase", "user_name"))
+    w = Window.partitionBy("_phase", "user_name").orderBy("_k")
     last_k = F.floor((F.lit(horizon_ms) - F.col("_f")) / F.lit(period_ms)).cast("bigint")
     segments = (per_tick
                 .withColumn("_pv", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
