@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from tidemark.operators import timers
+from tidemark.operators import timers, windows
+
+
+def test_sessions_use_more_tasks_for_more_clicks(spark):
+    clicks = spark.range(2_000).selectExpr("concat('user', id % 500) AS user_name", "id * 1500 AS ts_ms")
+    sessions = windows.session_user_count(clicks, 2_000, rows_per_chunk=100)
+    assert sessions.rdd.getNumPartitions() >= 20
+    assert sessions.selectExpr("sum(cnt)").first()[0] == 2_000
 
 
 def test_users_with_the_same_tick_times_stand_side_by_side(spark):

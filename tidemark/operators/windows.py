@@ -195,9 +195,15 @@ def session_user_count(clicks: DataFrame, gap_ms: int = 2_000,
     range's first and last fragment can go on in another range, so only these
     are merged, at most two per range. All others are whole sessions and stay
     spread over the tasks. ``session_end_ms`` is the last click plus the gap.
+
+    A task sorts all its clicks, so the number of tasks grows with the table:
+    large ones are dealt to four tasks per range.
     """
-    base, keys, _ = assign_chunks(clicks.select("user_name", "ts_ms"), ["user_name"], "ts_ms",
-                                  rows_per_chunk=rows_per_chunk)
+    base, keys, ranges = assign_chunks(clicks.select("user_name", "ts_ms"), ["user_name"], "ts_ms",
+                                       rows_per_chunk=rows_per_chunk)
+
+    def dealt(df: DataFrame, part: list[str]) -> DataFrame:
+        return df.repartition(4 * ranges, *part) if ranges > 1 else df
 
     def numbered(df: DataFrame, part: list[str], start: str, latest: Column) -> DataFrame:
         """Number the sessions within ``part``; one begins where ``start`` is over the gap past ``latest``."""
@@ -208,15 +214,16 @@ def session_user_count(clicks: DataFrame, gap_ms: int = 2_000,
             order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     inside = [*keys, "_chunk"]
-    clicks_in = numbered(base, inside, "ts_ms", F.max("ts_ms")).withColumn(
+    clicks_in = numbered(dealt(base, inside), inside, "ts_ms", F.max("ts_ms")).withColumn(
         "_last", F.lead("ts_ms").over(Window.partitionBy(*inside).orderBy("ts_ms")).isNull())
     fragments = clicks_in.groupBy(*inside, "_hot", F.col("_session").alias("_fragment")).agg(
         F.first("user_name").alias("user_name"), F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"),
         F.count(F.lit(1)).alias("_n"), F.max("_last").alias("_last"))
     open_ended = F.col("_hot") & ((F.col("_fragment") == 1) | F.col("_last"))
-    merged = numbered(fragments.withColumn("_part", F.when(open_ended, -1).otherwise(F.col("_chunk"))),
-                      [*keys, "_part"], "_lo", F.max("_hi"))
-    return (merged.groupBy(*keys, "_part", "_session")
+    outside = [*keys, "_part"]
+    merged = numbered(dealt(fragments.withColumn("_part", F.when(open_ended, -1).otherwise(F.col("_chunk"))), outside),
+                      outside, "_lo", F.max("_hi"))
+    return (merged.groupBy(*outside, "_session")
             .agg(F.first("user_name").alias("user_name"), F.min("_lo").alias("session_start_ms"),
                  (F.max("_hi") + F.lit(gap_ms)).alias("session_end_ms"), F.sum("_n").alias("cnt"))
             .select("user_name", "session_start_ms", "session_end_ms", "cnt"))
