@@ -114,6 +114,29 @@ def test_passage_in_very_many_documents(spark):
     assert left == {i: (t if i == 0 else f"a{i} b{i}", 22, 20 * (i > 0)) for i, t in rows}
 
 
+def test_whole_copies_ask_no_questions(spark, monkeypatch):
+    def none_asked(length):
+        def run(batches):
+            for batch in batches:
+                assert batch["shared"].null_count == len(batch)
+                yield from ()
+        return run
+
+    monkeypatch.setattr(substrings, "_ask_full", none_asked)
+    long, short = " ".join(f"w{k}" for k in range(40)), "too short for a run"
+    rows = [(i, long if i % 2 else short) for i in range(60)]
+    left = _left(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert left == {i: ("", 40, 40) if i % 2 and i > 1 else (t, len(t.split()), 0) for i, t in rows}
+
+
+def test_rows_of_one_document_lose_the_words_found_in_either(spark):
+    words = [f"w{k}" for k in range(40)]
+    rows = [(1, " ".join(words)), (2, "new " + " ".join(words)), (2, "another short text")]
+    got = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in got) == [
+        (1, " ".join(words), 0), (2, "another", 2), (2, "new", 40)]
+
+
 def test_source_mix(docs, empty):
     rows = mixing.mix_sources(docs, rows_per_chunk=5).collect()
     assert len(rows) == len(_texts()) and all(0 <= r.taken <= 2 * r.size for r in rows)
