@@ -56,3 +56,11 @@ def test_rank_one_updates():
         if k % 10 == 0:
             assert np.allclose(found.basis * found.values @ found.basis.T, total, atol=1e-11 * np.trace(total))
             assert np.allclose(found.basis.T @ found.basis, np.eye(20), atol=1e-11)
+
+
+def test_eigenvalues_very_close_to_a_pole():
+    for tiny in 10.0 ** -np.arange(6, 16):
+        d, z = np.array([0.0, 1.0, 3.0]), np.array([tiny, 0.5, tiny])
+        values, turn = whitening._secular(d, z)
+        assert np.allclose(turn * values @ turn.T, np.diag(d) + np.outer(z, z), atol=1e-14)
+        assert np.allclose(turn.T @ turn, np.eye(3), atol=1e-14)

@@ -118,6 +118,7 @@ def _secular(d: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         with np.errstate(divide="ignore", invalid="ignore"):
             step = np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
         new = at + step
+        new = np.where(new == 0, at * np.finfo(float).eps, new)  # rounded onto the pole beside the eigenvalue
         new = np.where((new >= low) & (new <= high), new, (low + high) / 2)
         done, at = np.all(np.abs(new - at) <= 1e-8 * np.abs(new)), new  # steps converge quadratically
         if done:
