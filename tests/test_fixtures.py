@@ -235,6 +235,14 @@ def test_page_flow_counts_redelivered_clicks_once(spark):
     assert got == {("/x", "/y"): 2, ("/y", "/y"): 1}
 
 
+def test_page_flow_drops_copies_among_clicks_of_the_same_time(spark):
+    clicks = clicks_of(spark, [("a", "/x", 1), ("a", "/y", 1), ("a", "/x", 1), ("a", "/z", 2)])
+    twice = clicks.union(clicks)
+    got = {(r["from_url"], r["to_url"]): r["moves"] for r in journeys.page_flow(twice).collect()}
+    assert got == {("/x", "/y"): 1, ("/y", "/z"): 1}
+    assert journeys.page_flow(clicks.limit(0)).collect() == []
+
+
 def test_click_copies_and_union_watermark(spark):
     log = spark.createDataFrame([("a", "/x", 9000), ("a", "/x", 9000), (None, "", 1)],
                                 "user_name string, url string, ts_ms long")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import layout, timers, windows
+from tidemark.operators import journeys, layout, timers, windows
+from tidemark.operators.prefix import ROWS_PER_CHUNK_CONF
 
 
 def test_sessions_use_more_tasks_for_more_clicks(spark):
@@ -23,14 +24,14 @@ def test_users_with_the_same_tick_times_stand_side_by_side(spark):
     assert phases == sorted(phases)
 
 
-def _moved_bytes(df) -> int:
+def _moved(df, metric: str = "shuffleBytesWritten") -> int:
     """Runs ``df`` and returns what its exchanges wrote."""
     df.collect()
     nodes, total = [df._jdf.queryExecution().executedPlan()], 0
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "Exchange":
-            total += node.metrics().get("shuffleBytesWritten").get().value()
+            total += node.metrics().get(metric).get().value()
         nodes += [node.children().apply(i) for i in range(node.children().size())]
     return total
 
@@ -42,7 +43,7 @@ def test_rows_move_to_their_partition_in_little_space(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         placed = layout.place_by(clicks, 4, F.pmod(F.col("seq"), F.lit(4)))
-        assert _moved_bytes(placed) < 16 * 100_000
+        assert _moved(placed) < 16 * 100_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
@@ -62,3 +63,16 @@ def test_placed_rows_keep_their_values_and_types(spark):
     assert layout.place_by(rows.limit(0), 5, rule).collect() == []
     months = layout.place_by(rows.selectExpr("id", "interval 2 month AS due"), 5, rule)
     assert [len(part) for part in months.select("id").rdd.glom().collect()] == [1, 20, 20, 19, 0]
+
+
+def test_page_flow_finds_busy_users_without_moving_all_clicks(spark):
+    clicks = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS seq", "concat('user', id % 50) AS user_name", "concat('./p', id % 7) AS url", "id * 10 AS ts_ms")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set(ROWS_PER_CHUNK_CONF, "1000")
+    try:
+        # Once to drop copies, once to put each user's clicks in order.
+        assert _moved(journeys.page_flow(clicks), "shuffleRecordsWritten") < 2.5 * 20_000
+    finally:
+        spark.conf.unset(ROWS_PER_CHUNK_CONF)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -46,7 +46,7 @@ def page_flow(clicks: DataFrame) -> DataFrame:
     once = named.groupBy("user_name", "url", "ts_ms").agg(F.min("seq").alias("seq"))
     moves = prefix_scan(once, ["user_name"], ["ts_ms", "seq"],
                         {"_before": max_of(F.struct("ts_ms", "seq", "url"))},
-                        inclusive=False, bounds=equal_ranges(named, "ts_ms"))
+                        inclusive=False, bounds=equal_ranges(named, "ts_ms"), counted=named)
     return (moves.where(F.col("_before").isNotNull())
             .groupBy(F.col("_before.url").alias("from_url"), F.col("url").alias("to_url"))
             .agg(F.count(F.lit(1)).alias("moves")))

@@ -148,14 +148,17 @@ def range_of(lead: Column, bounds: tuple[int, ...]) -> Column:
 
 
 def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
-                  rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None):
+                  rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None,
+                  counted: DataFrame | None = None):
     """Add null-safe key stand-ins, a ``_hot`` flag and a ``_chunk`` number.
 
     Rows of keys with more than ``rows_per_chunk`` rows (all rows when
     ``keys`` is empty) get the number of the range of ``lead`` they fall in;
     other keys get chunk 0. ``bounds`` are the boundaries where they are known,
     from ``df`` itself or from a table that holds its rows (see
-    :func:`equal_ranges`). Returns the frame, the names of the key stand-in
+    :func:`equal_ranges`). Rows per key are counted in ``counted``, by default
+    ``df``: where ``df`` is costly to compute, a table that holds its rows saves
+    computing it twice. Returns the frame, the names of the key stand-in
     columns and the number of chunks.
     """
     rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
@@ -166,7 +169,8 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
     if not bounds:
         return base.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0)), knames, 1
     if keys:
-        hot = (base.groupBy(*knames).count()
+        rows = base if counted is None else counted.select(*kcols)
+        hot = (rows.groupBy(*knames).count()
                .where(F.col("count") > rows_per_chunk)
                .select(*knames, F.lit(True).alias("_hot")))
         # At most count / rows_per_chunk rows: safe to broadcast.
@@ -181,7 +185,8 @@ def assign_chunks(df: DataFrame, keys: list[str], lead: str, *,
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 aggs: dict[str, Running], *, inclusive: bool = True,
-                rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None) -> DataFrame:
+                rows_per_chunk: int | None = None, bounds: tuple[int, ...] | None = None,
+                counted: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: its value over the key's rows so far.
 
     ``order`` lists the order columns; the first must be integral and is
@@ -190,9 +195,11 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
     rows do (a count is then 0 and other aggregates null for a key's first
     row). ``keys`` may be empty for a prefix over the whole input. Key
     columns are compared null-safely: null is its own key. ``bounds`` are known
-    boundaries of the first order column (see :func:`equal_ranges`).
+    boundaries of the first order column (see :func:`equal_ranges`), ``counted`` a
+    cheaper table with the rows of ``df`` (see :func:`assign_chunks`).
     """
-    base, knames, _ = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk, bounds=bounds)
+    base, knames, _ = assign_chunks(df, keys, order[0], rows_per_chunk=rows_per_chunk, bounds=bounds,
+                                    counted=counted)
     part = knames + ["_chunk"]
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order)
