@@ -349,6 +349,15 @@ def test_empty_inputs(spark):
     assert timers.periodic_pv(empty).count() == 0
 
 
+def test_periodic_page_views_count_copies_and_clicks_without_user(spark):
+    clicks = clicks_of(spark, [("a", "/x", 5_000), ("a", "/x", 5_000), ("a", None, 1_000), ("a", "/y", 15_001),
+                               (None, "/x", 0), (None, "/x", 10_000), ("", "/x", 9_000), ("late", "/x", 26_000)])
+    want = {("a", 15_000): 3, ("a", 25_000): 4, (None, 10_000): 2, (None, 20_000): 2, ("", 19_000): 1}
+    for rows, times in [(clicks, 1), (clicks.union(clicks), 2)]:
+        got = [((r["user_name"], r["tick_ms"]), r["pv"]) for r in timers.periodic_pv(rows).collect()]
+        assert len(got) == len(want) and dict(got) == {tick: pv * times for tick, pv in want.items()}
+
+
 def test_ties_and_few_keys(spark):
     clicks = clicks_of(spark, [("u1", "./b", 1000), ("u2", "./a", 2000), ("u3", "./c", 3000),
                                ("u4", None, 3500)])

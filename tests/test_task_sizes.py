@@ -76,3 +76,16 @@ def test_page_flow_finds_busy_users_without_moving_all_clicks(spark):
     finally:
         spark.conf.unset(ROWS_PER_CHUNK_CONF)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_periodic_page_views_deal_out_each_click_once(spark):
+    clicks = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS seq", "concat('user', id % 50) AS user_name", "id * 10 AS ts_ms")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    # As with more users than fit a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _moved(timers.periodic_pv(clicks), "shuffleRecordsWritten") < 1.5 * 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

periodic_pv: shuffle the clicks once instead of twice

Symptom: periodic_pv wrote 199 MB of shuffle for 3.6 million clicks (0.06 GB).
Evidence: Clicks were first combined per user and millisecond (65 MB of shuffle), which left 3.56 of 3.6 million rows, and then shuffled again by user (57 MB) to join each user's first click.
Fix: The clicks join the first clicks directly and are counted per user and tick right after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1220 s, shuffle 2.28 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 81 -> 84 s, peak JVM execution memory of a task 573 -> 235 MB; at 6 GB of input CPU 8096 -> 6042 s, shuffle 14.68 -> 10.63 GB, spill 0.09 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 157 -> 118 s, peak JVM execution memory of a task 1008 -> 369 MB; with hot keys, at 1 GB of input CPU 1308 -> 994 s, shuffle 2.05 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 84 -> 68 s, peak JVM execution memory of a task 508 -> 235 MB.

@@ -45,12 +45,13 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
     Ticks are ``f + k * period`` (k >= 1) up to the horizon (default: the
     greatest ts_ms), where ``f`` is the ts_ms of the user's first click by seq.
 
-    Clicks are combined per (user, ts_ms), then per (user, first tick k that
-    includes them); a running sum over those few rows per user gives the
-    count at each k where it changes. Each such row then expands, without
+    Each click learns its user's ``f`` in a join and is counted at the first
+    tick k that includes it; a running sum over those few rows per user gives
+    the count at each k where it changes. Each such row then expands, without
     any further shuffle, into the ticks until the next change. The large
-    output (users x ticks) is generated in place; only the small per-tick
-    table is shuffled, and a hot user brings at most one row per tick.
+    output (users x ticks) is generated in place; the clicks are shuffled once
+    for the join, where Spark can split a hot user, and after it a hot user
+    brings at most one row per tick.
 
     Users whose first clicks lie a whole number of periods apart have the same
     tick times. They are put side by side, so that files of the output, which
@@ -61,14 +62,12 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
         horizon_ms = base.agg(F.max("ts_ms")).first()[0]
     if horizon_ms is None:
         return clicks.sparkSession.createDataFrame([], "user_name string, tick_ms bigint, pv bigint")
-    first = base.groupBy("user_name").agg(F.min_by("ts_ms", "seq").alias("_f"))
-    per_ms = base.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("_n"))
+    first = base.groupBy(F.col("user_name").alias("_user")).agg(F.min_by("ts_ms", "seq").alias("_f"))
     # One row per user on the right side; joined on the null-safe user key.
-    per_tick = (per_ms.join(first, per_ms["user_name"].eqNullSafe(first["user_name"]))
-                .select(per_ms["user_name"], "ts_ms", "_n", "_f")
+    per_tick = (base.join(first, F.col("user_name").eqNullSafe(F.col("_user")))
                 .withColumn("_k", F.greatest(F.lit(1).cast("bigint"), F.ceil(
                     (F.col("ts_ms") - F.col("_f")) / F.lit(period_ms)).cast("bigint")))
-                .groupBy("user_name", "_f", "_k").agg(F.sum("_n").alias("_n"))
+                .groupBy("user_name", "_f", "_k").agg(F.count(F.lit(1)).alias("_n"))
                 .withColumn("_phase", F.pmod(F.col("_f"), F.lit(period_ms)))
                 .repartitionByRange("_phase", "user_name"))
     w = Window.partitionBy("_phase", "user_name").orderBy("_k")
