periodic_pv: join first clicks by hash instead of sorting all clicks

Symptom: On 36 million clicks, six tasks of the join with each user's first click spilled 59 MB (four tasks and 43 MB before the clicks were joined directly).
Evidence: A sort merge join sorted every click, only to meet one row per user.
Fix: The side with one row per user is hashed per partition, so the clicks need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1220 s, shuffle 2.28 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 81 -> 84 s, peak JVM execution memory of a task 573 -> 235 MB; at 6 GB of input CPU 8096 -> 6042 s, shuffle 14.68 -> 10.63 GB, spill 0.09 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 157 -> 118 s, peak JVM execution memory of a task 1008 -> 369 MB; with hot keys, at 1 GB of input CPU 1308 -> 994 s, shuffle 2.05 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 84 -> 68 s, peak JVM execution memory of a task 508 -> 235 MB.

@@ -63,8 +63,9 @@ def periodic_pv(clicks: DataFrame, period_ms: int = 10_000, horizon_ms: int | No
     if horizon_ms is None:
         return clicks.sparkSession.createDataFrame([], "user_name string, tick_ms bigint, pv bigint")
     first = base.groupBy(F.col("user_name").alias("_user")).agg(F.min_by("ts_ms", "seq").alias("_f"))
-    # One row per user on the right side; joined on the null-safe user key.
-    per_tick = (base.join(first, F.col("user_name").eqNullSafe(F.col("_user")))
+    # One row per user on the right side, so its hash table stays small beside the
+    # clicks, which then need no sort; joined on the null-safe user key.
+    per_tick = (base.join(first.hint("shuffle_hash"), F.col("user_name").eqNullSafe(F.col("_user")))
                 .withColumn("_k", F.greatest(F.lit(1).cast("bigint"), F.ceil(
                     (F.col("ts_ms") - F.col("_f")) / F.lit(period_ms)).cast("bigint")))
                 .groupBy("user_name", "_f", "_k").agg(F.count(F.lit(1)).alias("_n"))
